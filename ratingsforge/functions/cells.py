@@ -96,6 +96,16 @@ def round_half_away(x: Column | str, digits: int = 1) -> Column:
     return F.when(c < 0, down).otherwise(up)
 
 
+def mean_rounded(x: Column | str, digits: int = 1) -> Column:
+    """Aggregate: NULL-skipping mean rounded half away from zero.
+
+    The mean is taken in decimal arithmetic, so a mean that lies exactly on
+    a half (60.05) rounds the same way whatever order the values are summed
+    in; a floating-point mean could land on either side of the half.
+    """
+    return F.round(F.avg(_col(x).cast("decimal(38,12)")), digits).cast("double")
+
+
 def share_to_percent(share: Column | str, digits: int = 1) -> Column:
     """A 0-1 share as a percent rounded half away from zero."""
     return round_half_away(_col(share) * 100, digits)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratingsforge.functions.cells import round_half_away, share_to_percent
+from ratingsforge.functions.cells import mean_rounded, share_to_percent
 
 REPORT_YEAR = 2024
 HIGH_RISK_K = 10
@@ -163,9 +163,10 @@ def _as_text(c: Column) -> Column:
     return c.cast("bigint").cast("string")
 
 
-def _one_decimal(mean: Column, suffix: str = "") -> Column:
+def _one_decimal(values: str, suffix: str = "") -> Column:
+    mean = mean_rounded(values)
     return F.when(mean.isNull(), F.lit("nan")).otherwise(
-        F.format_string("%.1f" + suffix.replace("%", "%%"), round_half_away(mean))
+        F.format_string("%.1f" + suffix.replace("%", "%%"), mean)
     )
 
 
@@ -183,8 +184,8 @@ def summary_stats(schools: DataFrame, anomalies: DataFrame, equity: DataFrame) -
         _as_text(F.count_if(tier == "Improvement")).alias("Schools - Improvement Plan"),
         _as_text(F.count_if(tier == "Priority Improvement")).alias("Schools - Priority Improvement"),
         _as_text(F.count_if(tier == "Turnaround")).alias("Schools - Turnaround"),
-        _one_decimal(F.avg("composite_score"), "%").alias("Avg composite score"),
-        _one_decimal(F.avg("gro_median_sgp")).alias("Avg MGP (growth)"),
+        _one_decimal("composite_score", "%").alias("Avg composite score"),
+        _one_decimal("gro_median_sgp").alias("Avg MGP (growth)"),
     )
     a = anomalies.agg(_as_text(F.count(F.lit(1))).alias("Anomalies flagged (2022-2024)"))
     e = equity.agg(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingsforge.functions.cells import round_half_away, share_to_percent
+from ratingsforge.functions.cells import mean_rounded, round_half_away, share_to_percent
 from ratingsforge.functions.tiers import (
     achievement_without_growth,
     contains_ci,
@@ -135,10 +135,10 @@ def district_summary(fact_district: DataFrame, dim_district: DataFrame, fact_sch
             F.count_if(contains_ci(r, "Priority Improvement")).alias("n_priority_improvement"),
             F.count_if(contains_ci(r, "Improvement") & ~contains_ci(r, "Priority")).alias("n_improvement"),
             F.count_if(contains_ci(r, "Performance")).alias("n_performance"),
-            F.avg("ach_pct_pts_earned").alias("avg_ach_pct"),
-            F.avg("gro_median_sgp").alias("avg_mgp"),
-            F.avg("grad_rate_4yr").alias("avg_grad_rate"),
-            F.avg("pct_pts_earned_wtd").alias("avg_school_composite"),
+            mean_rounded("ach_pct_pts_earned").alias("avg_ach_pct"),
+            mean_rounded("gro_median_sgp").alias("avg_mgp"),
+            mean_rounded("grad_rate_4yr").alias("avg_grad_rate"),
+            mean_rounded("pct_pts_earned_wtd").alias("avg_school_composite"),
         )
     )
     base = fact_district.join(dim_district.select("district_code", "district_name"), "district_code")
@@ -155,10 +155,7 @@ def district_summary(fact_district: DataFrame, dim_district: DataFrame, fact_sch
         share_to_percent("pct_el").alias("pct_el"),
         share_to_percent("pct_iep").alias("pct_iep"),
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
-        round_half_away("avg_ach_pct").alias("avg_ach_pct"),
-        round_half_away("avg_mgp").alias("avg_mgp"),
-        round_half_away("avg_grad_rate").alias("avg_grad_rate"),
-        round_half_away("avg_school_composite").alias("avg_school_composite"),
+        "avg_ach_pct", "avg_mgp", "avg_grad_rate", "avg_school_composite",
         round_half_away(
             F.when(total > 0, F.col("n_performance") * 100.0 / total)
         ).alias("pct_schools_at_performance"),
