@@ -22,7 +22,6 @@ _SPACE_OR_PERCENT = r"[\s\u00a0%]"
 _EDGE_SPACE = r"^[\s\u00a0]+|[\s\u00a0]+$"
 
 
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
