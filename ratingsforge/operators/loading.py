@@ -173,19 +173,20 @@ def district_totals(totals: DataFrame) -> DataFrame:
 # School performance
 
 
-def school_indicators(school_rows: DataFrame) -> DataFrame:
-    """One row per school that has an ACH All Students row, with the measures
-    of its latest ACH and GRO All Students rows and latest PWR 4 YEAR row.
+def indicator_picks(school_rows: DataFrame) -> DataFrame:
+    """Per school, its latest ACH and GRO All Students rows and latest PWR
+    4 YEAR row (raw cells, each with its source order).
 
     A single aggregation by school picks all three rows (instead of three
-    slices joined back together), so the detail sheet is shuffled once.
-    Cells are parsed after the pick, on the kept rows only.
+    slices joined back together), so the detail sheet is shuffled once. The
+    aggregate is order-insensitive and unaffected by copies of a row, so it
+    can also run incrementally as a streaming aggregation.
     """
     ind, sub = F.col("INDICATOR"), F.col("SUBCATEGORY")
     is_ach = (ind == "ACH") & (sub == ALL_STUDENTS)
     is_gro = (ind == "GRO") & (sub == ALL_STUDENTS)
     is_pwr = (ind == "PWR") & (sub == "4 YEAR")
-    picked = (
+    return (
         school_rows.filter(is_ach | is_gro | is_pwr)
         .groupBy(F.col("SCH_NUMBER").alias("school_code"))
         .agg(
@@ -193,10 +194,15 @@ def school_indicators(school_rows: DataFrame) -> DataFrame:
             latest(F.struct("GRO_MEDIAN_SGP", "GRO_N_VALID"), is_gro).alias("gro"),
             latest(F.struct("PWR_GRAD_RATE_4YR", "PWR_GRAD_RATE_5YR", "PWR_RATE", "PWR_DROPOUT_RATE"), is_pwr).alias("pwr"),
         )
-        .filter(F.col("ach").isNotNull())
     )
+
+
+def indicators_from_picks(picked: DataFrame) -> DataFrame:
+    """Parsed measures of the picked rows; schools without an ACH All
+    Students row are left out. Cells are parsed after the pick, on the kept
+    rows only."""
     ach_n = parse_number("ach.ACH_N_VALID")
-    return picked.select(
+    return picked.filter(F.col("ach").isNotNull()).select(
         "school_code",
         F.col("ach.DIST_NUMBER").alias("district_code"),
         parse_percent("ach.PCT_PTS_EARN").alias("ach_pct_pts_earned"),
@@ -213,6 +219,12 @@ def school_indicators(school_rows: DataFrame) -> DataFrame:
     )
 
 
+def school_indicators(school_rows: DataFrame) -> DataFrame:
+    """One row per school that has an ACH All Students row, with the measures
+    of its latest ACH and GRO All Students rows and latest PWR 4 YEAR row."""
+    return indicators_from_picks(indicator_picks(school_rows))
+
+
 FACT_PERFORMANCE_COLUMNS = [
     "school_code", "academic_year", "district_code", "ach_pct_pts_earned", "ach_mean_ss",
     "ach_percentile", "ach_n_valid", "gro_median_sgp", "gro_n_valid", "grad_rate_4yr",

@@ -1,7 +1,5 @@
 """Operators on small tables built here, covering the edge cases of each rule."""
 
-import datetime as dt
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,29 +14,8 @@ from ratingsforge.sources.sheets import (
     RawSheets,
     district_wide_schema,
 )
+from tests.rows import STAMP, detail_row, num, row, txt
 
-STAMP = dt.datetime(2024, 9, 1)
-
-
-def _row(schema, **values):
-    """A sheet row with every column not given left blank."""
-    return tuple(values.get(f.name) for f in schema.fields)
-
-
-def _num(x):
-    return {"num": float(x), "txt": None}
-
-
-def _txt(x):
-    return {"num": None, "txt": x}
-
-
-def _detail_row(row, file="results.xlsx", **kw):
-    base = dict(SRC_FILE=file, SRC_ROW=row, SRC_MODIFIED_AT=STAMP, DIST_NUMBER="0000001", DIST_NAME="North",
-                SCH_NUMBER="00000011", SCH_NAME="Hill School", EMH_TYPE="E", CHARTER_YN="N", ONLINE_YN="N",
-                AEC_YN="N", SUBCATEGORY="All Students")
-    base.update(kw)
-    return _row(DETAIL_SCHEMA, **base)
 
 
 def _model(spark, detail_rows, wide_rows=(), totals_rows=()):
@@ -54,12 +31,12 @@ def _model(spark, detail_rows, wide_rows=(), totals_rows=()):
 
 def test_school_fact_keeps_last_and_subgroup_fact_keeps_first(spark):
     rows = [
-        _detail_row(5, INDICATOR="ACH", CONTENT="ELA", PCT_PTS_EARN=_num(40), ACH_N_VALID=_num(30)),
-        _detail_row(9, INDICATOR="ACH", CONTENT="Math", PCT_PTS_EARN=_num(60), ACH_N_VALID=_num(31)),
+        detail_row(5, INDICATOR="ACH", CONTENT="ELA", PCT_PTS_EARN=num(40), ACH_N_VALID=num(30)),
+        detail_row(9, INDICATOR="ACH", CONTENT="Math", PCT_PTS_EARN=num(60), ACH_N_VALID=num(31)),
         # A copy of row 9, delivered twice.
-        _detail_row(9, INDICATOR="ACH", CONTENT="Math", PCT_PTS_EARN=_num(60), ACH_N_VALID=_num(31)),
-        _detail_row(12, INDICATOR="PWR", SUBCATEGORY="4 YEAR", PWR_GRAD_RATE_4YR=_txt(" 88 %")),
-        _detail_row(14, INDICATOR="GRO", CONTENT="ELA", GRO_N_VALID=_num(50), GRO_MEDIAN_SGP=_num(61)),
+        detail_row(9, INDICATOR="ACH", CONTENT="Math", PCT_PTS_EARN=num(60), ACH_N_VALID=num(31)),
+        detail_row(12, INDICATOR="PWR", SUBCATEGORY="4 YEAR", PWR_GRAD_RATE_4YR=txt(" 88 %")),
+        detail_row(14, INDICATOR="GRO", CONTENT="ELA", GRO_N_VALID=num(50), GRO_MEDIAN_SGP=num(61)),
     ]
     m = _model(spark, rows)
     fact = m.fact_performance.collect()
@@ -75,19 +52,19 @@ def test_school_fact_keeps_last_and_subgroup_fact_keeps_first(spark):
 
 def test_amended_file_replaces_earlier_rows(spark):
     rows = [
-        _detail_row(3, file="results_rev2.xlsx", INDICATOR="ACH", PCT_PTS_EARN=_num(70)),
-        _detail_row(3, INDICATOR="ACH", PCT_PTS_EARN=_num(55)),
+        detail_row(3, file="results_rev2.xlsx", INDICATOR="ACH", PCT_PTS_EARN=num(70)),
+        detail_row(3, INDICATOR="ACH", PCT_PTS_EARN=num(55)),
     ]
     assert _model(spark, rows).fact_performance.first().ach_pct_pts_earned == 70.0
 
 
 def test_rejected_rows_are_quarantined_with_a_reason(spark):
     rows = [
-        _detail_row(1, INDICATOR="ACH", SCH_NUMBER=None),
-        _detail_row(2, INDICATOR="ACH", DIST_NUMBER=None),
-        _detail_row(3, INDICATOR="ACH", SCH_NAME=None),
-        _detail_row(4, INDICATOR="ACH", SCH_NUMBER="ALL", SCH_NAME=None),
-        _detail_row(5, INDICATOR="ACH"),
+        detail_row(1, INDICATOR="ACH", SCH_NUMBER=None),
+        detail_row(2, INDICATOR="ACH", DIST_NUMBER=None),
+        detail_row(3, INDICATOR="ACH", SCH_NAME=None),
+        detail_row(4, INDICATOR="ACH", SCH_NUMBER="ALL", SCH_NAME=None),
+        detail_row(5, INDICATOR="ACH"),
     ]
     q = sorted((r.src_row, r.reason) for r in _model(spark, rows).quarantine.collect())
     assert q == [(1, "missing school code"), (2, "missing district code"), (3, "missing school name")]
@@ -189,10 +166,10 @@ def test_equity_gaps_missing_groups(spark):
 
 def test_school_history_pads_codes_and_scales_typed_fractions(spark):
     wide = spark.createDataFrame([
-        _row(SCHOOL_WIDE_SCHEMA, SRC_FILE="spf.xlsx", SRC_ROW=2, SRC_MODIFIED_AT=STAMP, DISTRICT_NUMBER="1",
+        row(SCHOOL_WIDE_SCHEMA, SRC_FILE="spf.xlsx", SRC_ROW=2, SRC_MODIFIED_AT=STAMP, DISTRICT_NUMBER="1",
              DISTRICT_NAME="North", SCHOOL_NUMBER="11", SCHOOL_NAME="Hill", FINAL_RATING_2023="Performance Plan",
-             FINAL_RATING_2024="Improvement Plan", PERCENT_POINTS_EARNED_2023=_num(0.582),
-             PERCENT_POINTS_EARNED_2024=_txt("61.5"), PERCENT_POINTS_EARNED_2022=_num(40)),
+             FINAL_RATING_2024="Improvement Plan", PERCENT_POINTS_EARNED_2023=num(0.582),
+             PERCENT_POINTS_EARNED_2024=txt("61.5"), PERCENT_POINTS_EARNED_2022=num(40)),
     ], SCHOOL_WIDE_SCHEMA)
     rows = sorted(hi.school_history(wide).collect(), key=lambda r: r.academic_year)
     assert [(r.district_code, r.school_code, r.academic_year) for r in rows] == [
