@@ -1,4 +1,6 @@
 import os
+import tempfile
+import zipfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -10,6 +12,18 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"].rstrip("/")
 
 
+def _package_zip() -> str:
+    """The library as a zip, for Python workers that do not have it installed."""
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    path = os.path.join(tempfile.mkdtemp(prefix="ratingsforge-code-"), "ratingsforge.zip")
+    with zipfile.ZipFile(path, "w") as zf:
+        for root, _, files in os.walk(os.path.join(repo, "ratingsforge")):
+            for f in files:
+                if f.endswith(".py"):
+                    zf.write(os.path.join(root, f), os.path.relpath(os.path.join(root, f), repo))
+    return path
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = (
@@ -21,9 +35,8 @@ def spark() -> SparkSession:
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        import tempfile
-
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ratingsforge-tests-"))
+    session.sparkContext.addPyFile(_package_zip())
     yield session
     session.stop()
 
