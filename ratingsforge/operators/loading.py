@@ -117,23 +117,30 @@ def _sum_or_zero(value: Column) -> Column:
     return F.coalesce(F.sum(value), F.lit(0.0))
 
 
-def _total_rows(totals: DataFrame, district_rows: bool) -> DataFrame:
+def _total_rows(totals: DataFrame, district_rows: bool, key: str, values: Sequence[Column]) -> DataFrame:
+    """TOTAL rows of schools or districts reduced to ``key``, source order
+    and the parsed ``values``, one row per source row.
+
+    Cells are parsed first, so only numbers move when copies are removed.
+    Copies are removed by source row (a well spread key); the aggregation by
+    ``key`` that follows is partial on every map task, so a key holding a
+    large share of the rows is reduced before it is shuffled.
+    """
     sch = F.col("SCH_NUMBER")
     level = (sch == DISTRICT_ROW) if district_rows else (sch.isNotNull() & (sch != DISTRICT_ROW))
-    return distinct_rows(
-        totals.filter((F.col("SUBINDICATOR") == "TOTAL") & F.col("DIST_NUMBER").isNotNull() & level)
-    )
+    rows = totals.filter((F.col("SUBINDICATOR") == "TOTAL") & F.col("DIST_NUMBER").isNotNull() & level)
+    narrow = rows.select(F.col(key), "SRC_FILE", "SRC_ROW", *values)
+    return narrow.dropDuplicates(["SRC_FILE", "SRC_ROW"])
 
 
 def school_totals(totals: DataFrame) -> DataFrame:
     """Per school: first non-null plain and weighted percents, summed weighted points."""
-    rows = _total_rows(totals, district_rows=False).select(
-        "SCH_NUMBER", "SRC_FILE", "SRC_ROW",
+    rows = _total_rows(totals, False, "SCH_NUMBER", [
         parse_percent("PCT_PTS_EARN").alias("p"),
         parse_percent("PCT_PTS_EARN_WEIGHTED").alias("pw"),
         parse_number("PTS_EARN_WEIGHTED").alias("e"),
         parse_number("PTS_ELIG_WEIGHTED").alias("g"),
-    )
+    ])
     return rows.groupBy(F.col("SCH_NUMBER").alias("school_code")).agg(
         _first_non_null(F.col("p")).alias("pct_pts_earned"),
         _first_non_null(F.col("pw")).alias("pct_pts_earned_wtd"),
@@ -144,8 +151,7 @@ def school_totals(totals: DataFrame) -> DataFrame:
 
 def district_totals(totals: DataFrame) -> DataFrame:
     """Per district: first non-null percents, enrollment and shares; summed points."""
-    rows = _total_rows(totals, district_rows=True).select(
-        "DIST_NUMBER", "SRC_FILE", "SRC_ROW",
+    rows = _total_rows(totals, True, "DIST_NUMBER", [
         parse_percent("PCT_PTS_EARN").alias("p"),
         parse_percent("PCT_PTS_EARN_WEIGHTED").alias("pw"),
         parse_number("PTS_EARN_WEIGHTED").alias("e"),
@@ -155,7 +161,7 @@ def district_totals(totals: DataFrame) -> DataFrame:
         parse_number("PCT_MINORITY_2024").alias("mino"),
         parse_number("PCT_EL_2024").alias("el"),
         parse_number("PCT_IEP_2024").alias("iep"),
-    )
+    ])
     return rows.groupBy(F.col("DIST_NUMBER").alias("district_code")).agg(
         _first_non_null(F.col("p")).alias("pct_pts_earned"),
         _first_non_null(F.col("pw")).alias("pct_pts_earned_wtd"),
@@ -303,8 +309,12 @@ def fact_subgroup(school_rows: DataFrame, year: int, subgroups: Sequence[str] =
 
 
 def detail_cells_clean(detail: DataFrame) -> DataFrame:
-    """Every detail source row with each raw cell parsed to a number."""
-    return distinct_rows(detail).select(
+    """Every detail source row with each raw cell parsed to a number.
+
+    Cells are parsed before copies of a row are removed, so the shuffle that
+    removes them carries numbers instead of the raw cell text.
+    """
+    parsed = detail.select(
         F.col("SRC_FILE").alias("src_file"),
         F.col("SRC_ROW").alias("src_row"),
         parse_percent("PCT_PTS_EARN").alias("pct_pts_earn"),
@@ -319,3 +329,4 @@ def detail_cells_clean(detail: DataFrame) -> DataFrame:
         parse_number("GRO_MEDIAN_SGP").alias("gro_median_sgp"),
         parse_number("K12_ENROLLMENT_2024").alias("enrollment"),
     )
+    return parsed.dropDuplicates(["src_file", "src_row"])

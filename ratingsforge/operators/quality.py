@@ -29,30 +29,48 @@ def _text_parser(column: str):
     return percent_from_text if column in PERCENT_CELLS else number_from_text
 
 
+# Kinds of raw cell counted by the parse report.
+_BLANK, _NUMBER, _NAN, _TEXT, _UNPARSED = range(5)
+
+
+def _cell_kind(column: str):
+    cell = F.col(column)
+    num, txt = cell.getField("num"), cell.getField("txt")
+    return (
+        F.when(cell.isNull() | (num.isNull() & txt.isNull()), _BLANK)
+        .when(num.isNotNull() & F.isnan(num), _NAN)
+        .when(num.isNotNull(), _NUMBER)
+        .when(_text_parser(column)(txt).isNull(), _UNPARSED)
+        .otherwise(_TEXT)
+        .cast("tinyint")
+    )
+
+
 def cell_parse_report(sheets: Sequence[tuple[str, DataFrame]]) -> DataFrame:
     """Per raw cell column: blank, typed, NaN, text and unparseable counts.
 
-    Each sheet is scanned once: all counters of all its cell columns are one
-    global aggregation over its distinct rows, then turned into rows.
+    Each sheet is scanned once. Every cell is first reduced to a one-byte
+    kind, copies of a source row are removed on those narrow rows, and one
+    global aggregation counts all columns' kinds; the counts are then turned
+    into rows.
     """
     out = None
     for table, df in sheets:
         cols = _cell_columns(df)
         if not cols:
             continue
+        kinds = distinct_rows(df.select("SRC_FILE", "SRC_ROW", *[_cell_kind(c).alias(c) for c in cols]))
         aggs = [F.count(F.lit(1)).alias("n_rows")]
         for c in cols:
-            cell = F.col(c)
-            num, txt = cell.getField("num"), cell.getField("txt")
-            blank = cell.isNull() | (num.isNull() & txt.isNull())
+            k = F.col(c)
             aggs += [
-                F.count_if(blank).alias(f"{c}__blank"),
-                F.count_if(num.isNotNull()).alias(f"{c}__number"),
-                F.count_if(num.isNotNull() & F.isnan(num)).alias(f"{c}__nan"),
-                F.count_if(num.isNull() & txt.isNotNull()).alias(f"{c}__text"),
-                F.count_if(num.isNull() & txt.isNotNull() & _text_parser(c)(txt).isNull()).alias(f"{c}__unparsed"),
+                F.count_if(k == _BLANK).alias(f"{c}__blank"),
+                F.count_if((k == _NUMBER) | (k == _NAN)).alias(f"{c}__number"),
+                F.count_if(k == _NAN).alias(f"{c}__nan"),
+                F.count_if((k == _TEXT) | (k == _UNPARSED)).alias(f"{c}__text"),
+                F.count_if(k == _UNPARSED).alias(f"{c}__unparsed"),
             ]
-        one = distinct_rows(df).agg(*aggs)
+        one = kinds.agg(*aggs)
         rows = F.array(
             *[
                 F.struct(
