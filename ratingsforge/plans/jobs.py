@@ -22,7 +22,7 @@ from ratingsforge.operators import anomalies as an
 from ratingsforge.operators import equity as eq
 from ratingsforge.operators import trends as tr
 from ratingsforge.plans.model import AccountabilityModel
-from ratingsforge.plans.storage import job_dir, read_table, write_table
+from ratingsforge.plans.storage import job_dir, read_table, shared_root, write_table
 from ratingsforge.sources.csv import SCHOOLS_2024_SCHEMA, read_csv_dataset, write_csv_dataset
 
 # Star tables written by the load, with the column each is partitioned by.
@@ -41,6 +41,7 @@ _DATASET_SCHEMA = T.StructType([T.StructField("dataset", T.StringType()), T.Stru
 
 
 def _out(spark: SparkSession, job: str, folder: str, out_dir: str | None) -> str:
+    shared_root(spark)  # also sets the checkpoint folder the jobs' checkpoints use
     return (out_dir or job_dir(spark, job, folder)).rstrip("/")
 
 

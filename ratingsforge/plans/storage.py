@@ -1,9 +1,10 @@
 """Where jobs write, and how tables are written and read back.
 
-Jobs write under a folder every executor can reach. By default that is the
-session's checkpoint folder (``spark.checkpoint.dir``), which a cluster sets
-to shared storage. Only a local session without one gets a fresh temporary
-folder, made for it here.
+Jobs write under a folder every executor can reach: the session's
+``spark.checkpoint.dir``, which a cluster sets to shared storage. Outputs go
+to a stable folder per job and input below it, so a rerun in a later session
+finds (and replaces, or resumes from) what an earlier run wrote. Only a local
+session without that setting gets a fresh temporary folder, made for it here.
 """
 
 from __future__ import annotations
@@ -15,21 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared work folder (its checkpoint folder)."""
+    """The session's shared work folder (its configured checkpoint folder).
+
+    ``DataFrame.checkpoint`` also needs the folder set on the context; that
+    is done here when it is not (Spark then uses a subfolder of its own).
+    """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured:
-            sc.setCheckpointDir(configured)
-        elif sc.master.startswith("local"):
-            sc.setCheckpointDir(tempfile.mkdtemp(prefix="ratingsforge-"))
-        else:
+        if not sc.master.startswith("local"):
             raise RuntimeError(
-                "set spark.checkpoint.dir to a folder that every executor can reach; "
-                "jobs write their tables there"
+                "set spark.checkpoint.dir to a folder that every executor can reach; jobs write there"
             )
-        root = sc.getCheckpointDir()
+        root = tempfile.mkdtemp(prefix="ratingsforge-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -59,6 +59,9 @@ def column_index(ref: str) -> int:
     return n - 1
 
 
+_DIGITS = "0123456789"
+
+
 # Characters that XML cannot carry are written as ``_xHHHH_`` (``_x005F_``
 # stands for an underscore that starts such a sequence).
 _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
@@ -98,24 +101,33 @@ def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     return out
 
 
+_V, _IS = f"{MAIN_NS}v", f"{MAIN_NS}is"
+
+
 def _cell_value(el, strings: list[str]):
     """(number, text) of a ``<c>`` element; (None, None) when it is blank."""
     kind = el.get("t", "n")
+    v = is_el = None
+    for child in el:
+        if child.tag == _V:
+            v = child.text
+        elif child.tag == _IS:
+            is_el = child
     if kind == "inlineStr":
-        is_el = el.find(f"{MAIN_NS}is")
         return (None, _text_of(is_el)) if is_el is not None else (None, None)
-    v = el.find(f"{MAIN_NS}v")
-    if v is None or v.text is None:
+    if v is None:
         return None, None
+    if kind == "n":
+        return float(v), None
     if kind == "s":
-        return None, strings[int(v.text)]
+        return None, strings[int(v)]
     if kind in ("str", "d"):
-        return None, v.text
+        return None, v
     if kind == "e":
         return float("nan"), None
     if kind == "b":
-        return float(v.text == "1"), None
-    return float(v.text), None
+        return float(v == "1"), None
+    return float(v), None
 
 
 def sheet_rows(content: bytes, sheet: str) -> Iterator[tuple[int, dict[int, tuple]]]:
@@ -124,15 +136,24 @@ def sheet_rows(content: bytes, sheet: str) -> Iterator[tuple[int, dict[int, tupl
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         strings = _shared_strings(zf)
         with zf.open(_sheet_path(zf, sheet)) as fh:
+            row_tag, cell_tag = f"{MAIN_NS}row", f"{MAIN_NS}c"
+            columns: dict[str, int] = {}
             row_no = 0
             for _, el in iterparse(fh):
-                if el.tag != f"{MAIN_NS}row":
+                if el.tag != row_tag:
                     continue
-                row_no = int(el.get("r")) if el.get("r") else row_no + 1
+                r = el.get("r")
+                row_no = int(r) if r else row_no + 1
                 cells, col = {}, -1
-                for c in el.iter(f"{MAIN_NS}c"):
+                for c in el.iter(cell_tag):
                     ref = c.get("r")
-                    col = column_index(ref) if ref else col + 1
+                    if ref:
+                        letters = ref.rstrip(_DIGITS)
+                        col = columns.get(letters)
+                        if col is None:
+                            col = columns[letters] = column_index(letters)
+                    else:
+                        col += 1
                     value = _cell_value(c, strings)
                     if value != (None, None):
                         cells[col] = value

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratingsforge.operators import history as hi
 from ratingsforge.operators import loading as ld
+from ratingsforge.plans.storage import shared_root
 from ratingsforge.sources.sheets import DETAIL_SCHEMA
 
 UPSERT_KEY = ("school_code", "academic_year")
@@ -59,6 +60,7 @@ def start_performance_upserts(
     """
     out = out_dir.rstrip("/")
     picks = ld.indicator_picks(ld.school_detail(detail_file_stream(spark, incoming, files_per_batch)))
+    shared_root(spark)  # the checkpoint folder for the two static inputs below
     school_totals = ld.school_totals(totals).checkpoint()
     history = hi.school_history(school_wide).checkpoint()
 
