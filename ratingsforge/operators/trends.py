@@ -105,3 +105,35 @@ def report_ratings(history: DataFrame, min_year: int = MIN_TREND_YEAR) -> DataFr
         "entity_type", "district_code", "school_code", "entity_name", "academic_year",
         "final_rating", "pct_pts_earned", tier_label_coarse("final_rating").alias("tier"),
     )
+
+
+# Consecutive rated years on a plan at which the state must act.
+CLOCK_LIMIT = 5
+
+
+def accountability_clock(history: DataFrame, limit: int = CLOCK_LIMIT) -> DataFrame:
+    """Per school and rated year: how many consecutive rated years the school
+    has been on a Priority Improvement or Turnaround plan, ending that year.
+
+    A year without a rating (no row) pauses the count; a rated year off
+    those plans resets it to 0. A school listed under several districts in
+    one year counts once, with the rating of its lowest district code.
+    ``at_limit`` marks counts of ``limit`` years or more.
+    """
+    yearly = (
+        history.filter(F.col("entity_type") == "SCHOOL")
+        .groupBy("school_code", "academic_year")
+        .agg(F.min_by("final_rating", "district_code").alias("final_rating"))
+        .withColumn("on_plan", tier_rank("final_rating").isin(1, 2).cast("int"))
+    )
+    w = Window.partitionBy("school_code").orderBy("academic_year").rowsBetween(Window.unboundedPreceding, 0)
+    counted = yearly.withColumn("_on_so_far", F.sum("on_plan").over(w))
+    reset = F.coalesce(F.max(F.when(F.col("on_plan") == 0, F.col("_on_so_far"))).over(w), F.lit(0))
+    clock = F.when(F.col("on_plan") == 1, F.col("_on_so_far") - reset).otherwise(F.lit(0)).cast("int")
+    return counted.select(
+        "school_code", "academic_year", "final_rating",
+        tier_label_coarse("final_rating").alias("performance_tier"),
+        "on_plan",
+        clock.alias("clock_years"),
+        (clock >= limit).cast("int").alias("at_limit"),
+    )

@@ -150,6 +150,10 @@ def report_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return tr.report_ratings(_m(spark, folder).fact_ratings_over_time)
 
 
+def accountability_clock(spark: SparkSession, folder: str) -> DataFrame:
+    return tr.accountability_clock(_m(spark, folder).fact_ratings_over_time)
+
+
 def district_tier_counts(spark: SparkSession, folder: str) -> DataFrame:
     return tr.tier_counts(_m(spark, folder).fact_ratings_over_time, entity_type="DISTRICT")
 

@@ -198,3 +198,21 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     )
     again = sorted(map(tuple, AccountabilityModel(shuffled).fact_performance.collect()), key=str)
     assert base == again
+
+
+def test_accountability_clock_pauses_and_resets(spark):
+    from ratingsforge.operators import trends as tr
+
+    plan, ok = "Priority Improvement Plan", "Performance Plan"
+    h = _history(spark, [
+        ("A", 2017, "Turnaround Plan", None), ("A", 2018, plan, None), ("A", 2019, plan, None),
+        # 2020 and 2021 unrated: the count pauses.
+        ("A", 2022, plan, None), ("A", 2023, plan, None), ("A", 2024, ok, None),
+        ("B", 2022, plan, None), ("B", 2023, ok, None), ("B", 2024, "Turnaround Plan", None),
+    ])
+    # The same school listed under a second district in 2024 counts once.
+    h = h.unionByName(spark.createDataFrame(
+        [("SCHOOL", "0000009", "B", "S", 2024, "Performance Plan", None)], h.schema))
+    got = {(r.school_code, r.academic_year): (r.clock_years, r.at_limit) for r in tr.accountability_clock(h).collect()}
+    assert [got[("A", y)] for y in (2017, 2018, 2019, 2022, 2023, 2024)] == [(1, 0), (2, 0), (3, 0), (4, 0), (5, 1), (0, 0)]
+    assert [got[("B", y)] for y in (2022, 2023, 2024)] == [(1, 0), (0, 0), (1, 0)]
