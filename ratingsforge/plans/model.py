@@ -19,7 +19,6 @@ from ratingsforge.operators import anomalies as an
 from ratingsforge.operators import equity as eq
 from ratingsforge.operators import history as hi
 from ratingsforge.operators import loading as ld
-from ratingsforge.operators import quality as qa
 from ratingsforge.operators import reports as rp
 from ratingsforge.operators import scoring as sc
 from ratingsforge.operators import trends as tr
