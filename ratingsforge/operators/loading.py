@@ -88,21 +88,29 @@ def dim_district(school_rows: DataFrame) -> DataFrame:
     )
 
 
+SCHOOL_ATTRIBUTES = ["school_name", "district_code", "emh_type", "charter_yn", "online_yn", "aec_yn"]
+
+
+def _first_row_attributes() -> Column:
+    return earliest(
+        F.struct(
+            F.col("SCH_NAME").alias("school_name"),
+            F.col("DIST_NUMBER").alias("district_code"),
+            F.col("EMH_TYPE").alias("emh_type"),
+            F.col("CHARTER_YN").alias("charter_yn"),
+            F.col("ONLINE_YN").alias("online_yn"),
+            F.col("AEC_YN").alias("aec_yn"),
+        )
+    )
+
+
 def dim_school(school_rows: DataFrame) -> DataFrame:
     """One row per school code; attributes of its earliest row."""
-    attrs = F.struct(
-        F.col("SCH_NAME").alias("school_name"),
-        F.col("DIST_NUMBER").alias("district_code"),
-        F.col("EMH_TYPE").alias("emh_type"),
-        F.col("CHARTER_YN").alias("charter_yn"),
-        F.col("ONLINE_YN").alias("online_yn"),
-        F.col("AEC_YN").alias("aec_yn"),
-    )
-    return (
-        school_rows.groupBy(F.col("SCH_NUMBER").alias("school_code"))
-        .agg(earliest(attrs).alias("a"))
-        .select("school_code", "a.*")
-    )
+    return dim_school_from_rollup(school_rollup(school_rows))
+
+
+def dim_school_from_rollup(rollup: DataFrame) -> DataFrame:
+    return rollup.select("school_code", *[F.col(f"first.{c}").alias(c) for c in SCHOOL_ATTRIBUTES])
 
 
 # --------------------------------------------------------------------------
@@ -179,37 +187,63 @@ def district_totals(totals: DataFrame) -> DataFrame:
 # School performance
 
 
+def _is_ach() -> Column:
+    return (F.col("INDICATOR") == "ACH") & (F.col("SUBCATEGORY") == ALL_STUDENTS)
+
+
+def _is_gro() -> Column:
+    return (F.col("INDICATOR") == "GRO") & (F.col("SUBCATEGORY") == ALL_STUDENTS)
+
+
+def _is_pwr() -> Column:
+    return (F.col("INDICATOR") == "PWR") & (F.col("SUBCATEGORY") == "4 YEAR")
+
+
+def _indicator_pick_columns() -> list[Column]:
+    return [
+        latest(F.struct("DIST_NUMBER", "PCT_PTS_EARN", "ACH_MEAN_SS", "ACH_PERCENTILE", "ACH_N_VALID"), _is_ach()).alias("ach"),
+        latest(F.struct("GRO_MEDIAN_SGP", "GRO_N_VALID"), _is_gro()).alias("gro"),
+        latest(F.struct("PWR_GRAD_RATE_4YR", "PWR_GRAD_RATE_5YR", "PWR_RATE", "PWR_DROPOUT_RATE"), _is_pwr()).alias("pwr"),
+    ]
+
+
 def indicator_picks(school_rows: DataFrame) -> DataFrame:
     """Per school, its latest ACH and GRO All Students rows and latest PWR
-    4 YEAR row (raw cells, each with its source order).
+    4 YEAR row (raw cells).
 
     A single aggregation by school picks all three rows (instead of three
     slices joined back together), so the detail sheet is shuffled once. The
     aggregate is order-insensitive and unaffected by copies of a row, so it
     can also run incrementally as a streaming aggregation.
     """
-    ind, sub = F.col("INDICATOR"), F.col("SUBCATEGORY")
-    is_ach = (ind == "ACH") & (sub == ALL_STUDENTS)
-    is_gro = (ind == "GRO") & (sub == ALL_STUDENTS)
-    is_pwr = (ind == "PWR") & (sub == "4 YEAR")
     return (
-        school_rows.filter(is_ach | is_gro | is_pwr)
+        school_rows.filter(_is_ach() | _is_gro() | _is_pwr())
         .groupBy(F.col("SCH_NUMBER").alias("school_code"))
-        .agg(
-            latest(F.struct("DIST_NUMBER", "PCT_PTS_EARN", "ACH_MEAN_SS", "ACH_PERCENTILE", "ACH_N_VALID"), is_ach).alias("ach"),
-            latest(F.struct("GRO_MEDIAN_SGP", "GRO_N_VALID"), is_gro).alias("gro"),
-            latest(F.struct("PWR_GRAD_RATE_4YR", "PWR_GRAD_RATE_5YR", "PWR_RATE", "PWR_DROPOUT_RATE"), is_pwr).alias("pwr"),
-        )
+        .agg(*_indicator_pick_columns())
+    )
+
+
+def school_rollup(school_rows: DataFrame) -> DataFrame:
+    """Per school, in one aggregation: the attributes of its earliest row
+    (``first``, the school dimension) and the indicator picks of
+    :func:`indicator_picks` (the fact).
+
+    Views that need both read and shuffle the detail rows once; a plan that
+    needs only one side keeps only its aggregates (unused ones are pruned).
+    """
+    return school_rows.groupBy(F.col("SCH_NUMBER").alias("school_code")).agg(
+        _first_row_attributes().alias("first"), *_indicator_pick_columns()
     )
 
 
-def indicators_from_picks(picked: DataFrame) -> DataFrame:
-    """Parsed measures of the picked rows; schools without an ACH All
-    Students row are left out. Cells are parsed after the pick, on the kept
-    rows only."""
+def indicators_from_picks(picked: DataFrame, keep: Sequence[Column] = ()) -> DataFrame:
+    """Parsed measures of the picked rows (plus the ``keep`` columns); schools
+    without an ACH All Students row are left out. Cells are parsed after the
+    pick, on the kept rows only."""
     ach_n = parse_number("ach.ACH_N_VALID")
     return picked.filter(F.col("ach").isNotNull()).select(
         "school_code",
+        *keep,
         F.col("ach.DIST_NUMBER").alias("district_code"),
         parse_percent("ach.PCT_PTS_EARN").alias("ach_pct_pts_earned"),
         parse_number("ach.ACH_MEAN_SS").alias("ach_mean_ss"),

@@ -59,16 +59,6 @@ def write_star_schema(model: AccountabilityModel, out_dir: str) -> list[tuple[st
     return counts
 
 
-def adopt_star_schema(model: AccountabilityModel, out_dir: str) -> AccountabilityModel:
-    """Point ``model``'s star tables at their written copies, so views and
-    reports built from it read the stored tables."""
-    spark = model.sheets.detail.sparkSession
-    for name, _ in STAR_TABLES:
-        columns = getattr(model, name).columns
-        model.__dict__[name] = read_table(spark, f"{out_dir}/{name}", columns)
-    return model
-
-
 def load_star_schema(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Ingest job: raw sheets -> dimension tables, fact tables (partitioned by
     academic year) and the quarantine. Returns (table_name, row_count)."""

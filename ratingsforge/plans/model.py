@@ -56,9 +56,13 @@ class AccountabilityModel:
     def dim_district(self) -> DataFrame:
         return ld.dim_district(self.school_rows)
 
+    @cached_property
+    def school_rollup(self) -> DataFrame:
+        return ld.school_rollup(self.school_rows)
+
     @cached_property
     def dim_school(self) -> DataFrame:
-        return ld.dim_school(self.school_rows)
+        return ld.dim_school_from_rollup(self.school_rollup)
 
     @cached_property
     def school_totals(self) -> DataFrame:
@@ -78,7 +82,10 @@ class AccountabilityModel:
 
     @cached_property
     def school_performance_wide(self) -> DataFrame:
-        indicators = ld.school_indicators(self.school_rows)
+        """School indicators with totals and rating, carrying the school's
+        dimension attributes from the same per-school aggregation."""
+        attrs = [F.col(f"first.{c}").alias(c) for c in vw.SCHOOL_NAME_COLUMNS]
+        indicators = ld.indicators_from_picks(self.school_rollup, keep=attrs)
         return ld.school_performance_wide(indicators, self.school_totals, self.school_history, self.year)
 
     @cached_property
@@ -146,7 +153,7 @@ class AccountabilityModel:
     # --------------------------------------------------------------- views
     @cached_property
     def enriched(self) -> DataFrame:
-        return vw.star_enrich(self.fact_performance, self.dim_school, self.dim_district)
+        return vw.enrich_with_district(self.school_performance_wide, self.dim_district)
 
     @cached_property
     def school_performance(self) -> DataFrame:
