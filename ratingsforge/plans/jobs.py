@@ -107,10 +107,19 @@ def dashboard_datasets(model: AccountabilityModel) -> dict[str, DataFrame]:
     }
 
 
+# Parts several dashboard datasets read, in dependency order: each is
+# checkpointed before the parts built on it are first used.
+SHARED_PARTS = (
+    "dim_district", "school_rollup", "fact_ratings_over_time", "zscores_detail", "enriched", "equity_gaps",
+)
+
+
 def _share_parts(model: AccountabilityModel) -> AccountabilityModel:
-    """Checkpoint the parts that several datasets read: the rating history,
-    the scored changes, the equity gaps and the school performance view."""
-    for name in ("fact_ratings_over_time", "zscores_detail", "equity_gaps", "school_performance"):
+    """Checkpoint the parts that several datasets read: the district
+    dimension, the per-school aggregation of the detail rows, the rating
+    history, the scored changes, the enriched school fact and the equity
+    gaps. Each raw sheet is then read by at most a few of them."""
+    for name in SHARED_PARTS:
         model.__dict__[name] = getattr(model, name).checkpoint()
     return model
 
