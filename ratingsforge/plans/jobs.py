@@ -63,7 +63,12 @@ def load_star_schema(spark: SparkSession, folder: str, out_dir: str | None = Non
     """Ingest job: raw sheets -> dimension tables, fact tables (partitioned by
     academic year) and the quarantine. Returns (table_name, row_count)."""
     out = _out(spark, "star", folder, out_dir)
-    counts = write_star_schema(AccountabilityModel.from_dir(spark, folder), out)
+    model = AccountabilityModel.from_dir(spark, folder)
+    # Read by two or more of the tables: the school dimension and fact share
+    # the per-school aggregation; facts and the rating table share the histories.
+    for name in ("school_rollup", "school_history", "district_history"):
+        model.__dict__[name] = getattr(model, name).checkpoint()
+    counts = write_star_schema(model, out)
     return spark.createDataFrame(counts, _COUNT_SCHEMA)
 
 
