@@ -18,6 +18,7 @@ row. The result equals the batch build of the fact over all rows read.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -82,7 +83,7 @@ def start_performance_upserts(
 def read_performance_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The upserted table: the latest change of each key."""
     changes = spark.read.parquet(f"{out_dir.rstrip('/')}/changes")
-    cols = [c for c in ld.FACT_PERFORMANCE_COLUMNS]
+    cols = list(ld.FACT_PERFORMANCE_COLUMNS)
     return (
         changes.groupBy(*UPSERT_KEY)
         .agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("r"))
@@ -105,4 +106,11 @@ def merge_detail_files(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return read_performance_table(spark, out_dir)
+    try:
+        return read_performance_table(spark, out_dir)
+    except AnalysisException:
+        # No file has arrived yet, so no batch has written: the table is empty.
+        no_rows = ld.indicator_picks(ld.school_detail(spark.createDataFrame([], DETAIL_SCHEMA)))
+        wide = ld.school_performance_wide(ld.indicators_from_picks(no_rows), ld.school_totals(totals),
+                                          hi.school_history(school_wide), year)
+        return ld.fact_performance(wide)

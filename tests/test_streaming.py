@@ -68,3 +68,14 @@ def test_stream_equals_batch_and_survives_repeats(spark, scratch):
     _write(spark, f"{incoming}/3", later)
     got = merge_detail_files(spark, incoming, totals, wide, out)
     assert Counter(map(tuple, got.collect())) == _batch_fact(spark, original + amended + later, totals, wide)
+
+
+def test_stream_without_files_gives_an_empty_table(spark, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/incoming")
+    totals = spark.createDataFrame([], TOTALS_SCHEMA)
+    wide = spark.createDataFrame([], SCHOOL_WIDE_SCHEMA)
+    got = merge_detail_files(spark, f"{scratch}/incoming", totals, wide, f"{scratch}/table")
+    assert got.count() == 0
+    assert got.columns == ld.FACT_PERFORMANCE_COLUMNS
