@@ -8,6 +8,7 @@ from ratingsforge.functions.cells import (
     parse_percent,
     parse_score,
     percent_from_text,
+    unscaled_percent_from_text,
     round_half_away,
     share_to_percent,
     small_n_flag,
@@ -40,6 +41,7 @@ __all__ = [
     "parse_percent",
     "parse_score",
     "percent_from_text",
+    "unscaled_percent_from_text",
     "round_half_away",
     "share_to_percent",
     "small_n_flag",

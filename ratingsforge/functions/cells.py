@@ -42,17 +42,29 @@ def number_from_text(txt: Column | str) -> Column:
     return decimal_from_text(F.regexp_replace(_col(txt), _EDGE_SPACE, ""))
 
 
+def unscaled_percent_from_text(txt: Column | str) -> Column:
+    """Text without white space and ``%`` as a plain decimal, not yet scaled;
+    NULL exactly when :func:`percent_from_text` is."""
+    return decimal_from_text(F.regexp_replace(_col(txt), _SPACE_OR_PERCENT, ""))
+
+
 def percent_from_text(txt: Column | str) -> Column:
     """Text without white space and ``%``; a value <= 1 is a fraction, x100."""
-    v = decimal_from_text(F.regexp_replace(_col(txt), _SPACE_OR_PERCENT, ""))
+    v = unscaled_percent_from_text(txt)
     return F.when(v <= 1, v * 100).otherwise(v)
 
 
 def parse_percent(cell: Column | str) -> Column:
-    """Percent cell: numbers as typed (0.45 stays 0.45), text per ``percent_from_text``."""
+    """Percent cell: numbers as typed (0.45 stays 0.45), text per ``percent_from_text``.
+
+    The value is written once, as the first condition of the outer ``when``,
+    so Spark evaluates it (and its regular expressions) once per cell and
+    reuses it in the branches.
+    """
     c = _col(cell)
     num = c.getField("num")
-    return F.when(num.isNotNull(), finite(num)).otherwise(percent_from_text(c.getField("txt")))
+    value = F.when(num.isNotNull(), finite(num)).otherwise(unscaled_percent_from_text(c.getField("txt")))
+    return F.when(num.isNull() & (value <= 1), value * 100).otherwise(value)
 
 
 def parse_number(cell: Column | str) -> Column:

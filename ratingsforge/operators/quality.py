@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ratingsforge.functions.cells import number_from_text, pad_code, parse_percent, percent_from_text
+from ratingsforge.functions.cells import number_from_text, pad_code, parse_percent, unscaled_percent_from_text
 from ratingsforge.operators.history import DISTRICT_CODE_WIDTH, SCHOOL_CODE_WIDTH, district_rating_listings
 from ratingsforge.operators.loading import earliest, latest
 from ratingsforge.sources.sheets import distinct_rows
@@ -26,7 +26,8 @@ def _cell_columns(df: DataFrame) -> list[str]:
 
 
 def _text_parser(column: str):
-    return percent_from_text if column in PERCENT_CELLS else number_from_text
+    # Only whether text parses matters here, so percents are left unscaled.
+    return unscaled_percent_from_text if column in PERCENT_CELLS else number_from_text
 
 
 # Kinds of raw cell counted by the parse report.
