@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with a DuckDB reference query."""
+"""Helpers to compare a Spark result with a DuckDB query stating the expected result."""
 
 from __future__ import annotations
 
@@ -68,5 +68,5 @@ def diff(spark_rows, ref_rows, show: int = 5) -> str:
     only_b = list((cb - ca).elements())[:show]
     return (
         f"spark={len(a)} ref={len(b)}\n"
-        f"only in spark: {only_a}\nonly in reference: {only_b}"
+        f"only in spark: {only_a}\nonly in SQL: {only_b}"
     )
