@@ -23,6 +23,7 @@ def _write(spark, folder, rows):
 
 
 def test_stream_equals_batch_and_survives_repeats(spark, scratch):
+    # Schools, files and measures below are made up for the test.
     totals = spark.createDataFrame([
         row(TOTALS_SCHEMA, SRC_FILE="t.xlsx", SRC_ROW=2, SRC_MODIFIED_AT=STAMP, DIST_NUMBER="0000001",
             SCH_NUMBER="00000011", EMH_TYPE="E", SUBINDICATOR="TOTAL", PCT_PTS_EARN=num(55),

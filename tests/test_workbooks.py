@@ -15,6 +15,7 @@ MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 PKG = "http://schemas.openxmlformats.org/package/2006/relationships"
 
+# The workbook, its codes and its texts are made up for the test.
 SHEET = f"""<?xml version="1.0" encoding="UTF-8"?>
 <worksheet xmlns="{MAIN}"><sheetData>
 <row r="1"><c r="A1" t="s"><v>5</v></c></row>
