@@ -16,6 +16,7 @@ from ratingsforge.operators import reports as rp
 from ratingsforge.operators import scoring as sc
 from ratingsforge.operators import trends as tr
 from ratingsforge.operators import views as vw
+from ratingsforge.plans import jobs
 from ratingsforge.plans.model import AccountabilityModel
 
 
@@ -296,3 +297,8 @@ def orphan_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return qa.table_row_counts(_m(spark, folder).star_tables())
+
+
+def sql_views(spark: SparkSession, folder: str) -> DataFrame:
+    """The default question answered over the published tables and views."""
+    return jobs.sql_views(spark, folder)
