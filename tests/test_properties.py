@@ -69,3 +69,61 @@ def test_histogram_counts_every_value_once(spark, values):
         inside = [v for v in values if b.lo <= v < b.hi or (b.bin == 39 and v == hi)]
         if lo != hi:
             assert b.n == len(inside)
+
+
+school_years = st.lists(
+    st.tuples(st.sampled_from(["A", "B", "C"]), st.sampled_from([2021, 2022, 2023, 2024]),
+              st.one_of(st.none(), st.integers(0, 100).map(float)),
+              st.one_of(st.none(), st.integers(1, 99).map(float))),
+    min_size=1, max_size=25, unique_by=lambda r: (r[0], r[1]),
+)
+
+
+def _brute_indicator_anomalies(rows):
+    """Per school and indicator, each valued year against the previous valued
+    year; z within indicator and year (population deviation)."""
+    out = []
+    for ind, pos in (("achievement", 2), ("growth", 3)):
+        by_school = defaultdict(list)
+        for r in rows:
+            if r[pos] is not None:
+                by_school[r[0]].append((r[1], r[pos]))
+        changes = []
+        for school, vals in by_school.items():
+            vals.sort()
+            for (y0, v0), (y1, v1) in zip(vals, vals[1:]):
+                changes.append((school, ind, y0, y1, v0, v1, v1 - v0))
+        by_year = defaultdict(list)
+        for c in changes:
+            by_year[c[3]].append(c[6])
+        for c in changes:
+            vals = by_year[c[3]]
+            mean = sum(vals) / len(vals)
+            sd = math.sqrt(sum((v - mean) ** 2 for v in vals) / len(vals))
+            z = (c[6] - mean) / sd if sd > 0 else None
+            flagged = int(z is not None and abs(z) >= 2.0)
+            out.append((*c, z, flagged))
+    return out
+
+
+@settings(max_examples=10, deadline=None)
+@given(school_years)
+def test_indicator_anomalies_match_brute_force(spark, rows):
+    df = spark.createDataFrame(
+        [(s, "0000001", y, a, g, None, None, None) for s, y, a, g in rows],
+        "school_code string, district_code string, academic_year int, ach_pct_pts_earned double, "
+        "gro_median_sgp double, grad_rate_4yr double, dropout_rate double, pwr_rate double",
+    )
+    got = sorted(
+        (r.school_code, r.indicator, r.year_from, r.year_to, r.value_from, r.value_to, r.yoy_change,
+         r.zscore, r.is_anomaly)
+        for r in an.indicator_anomalies(df).collect()
+    )
+    want = sorted(_brute_indicator_anomalies(rows))
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert g[:7] == w[:7]
+        assert (g[7] is None and w[7] is None) or abs(g[7] - w[7]) < 1e-9
+        # The flag is compared away from the threshold, where rounding cannot decide it.
+        if w[7] is None or abs(abs(w[7]) - 2.0) > 1e-9:
+            assert g[8] == w[8]
