@@ -80,10 +80,26 @@ def start_performance_upserts(
     )
 
 
+def _latest_snapshot(spark: SparkSession, out: str) -> int | None:
+    """Batch id covered by the newest complete snapshot, if any. A snapshot
+    counts only once its marker exists; the marker is written after it."""
+    try:
+        marks = spark.read.schema("upto long").json(f"{out}/snapshots_done")
+    except AnalysisException:
+        return None
+    return marks.agg(F.max("upto")).first()[0]
+
+
 def read_performance_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The upserted table: the latest change of each key."""
-    changes = spark.read.parquet(f"{out_dir.rstrip('/')}/changes")
+    """The upserted table: the latest change of each key, starting from the
+    newest complete snapshot and reading only the change sets after it."""
+    out = out_dir.rstrip("/")
     cols = list(ld.FACT_PERFORMANCE_COLUMNS)
+    changes = spark.read.parquet(f"{out}/changes")
+    upto = _latest_snapshot(spark, out)
+    if upto is not None:
+        base = spark.read.parquet(f"{out}/snapshots/upto={upto}").select(*cols, F.lit(upto).alias("batch_id"))
+        changes = changes.filter(F.col("batch_id") > upto).select(*cols, "batch_id").unionByName(base)
     return (
         changes.groupBy(*UPSERT_KEY)
         .agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("r"))
@@ -91,6 +107,25 @@ def read_performance_table(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
+def snapshot_performance_table(spark: SparkSession, out_dir: str) -> int | None:
+    """Write the table as it stands as a snapshot covering every change set
+    written so far, then its marker; return the batch id it covers.
+
+    Reads after it skip the change sets it covers (they are pruned by their
+    ``batch_id`` folder), so read cost stays bounded as batches accumulate.
+    Rerunning it, or running it again after a stop, rewrites the same
+    snapshot; an unfinished snapshot has no marker and is never read.
+    """
+    out = out_dir.rstrip("/")
+    upto = spark.read.parquet(f"{out}/changes").agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    table = read_performance_table(spark, out)
+    table.write.mode("overwrite").parquet(f"{out}/snapshots/upto={upto}")
+    spark.createDataFrame([(upto,)], "upto long").write.mode("overwrite").json(f"{out}/snapshots_done/upto={upto}")
+    return upto
+
+
 def merge_detail_files(
     spark: SparkSession,
     incoming: str,

@@ -7,7 +7,7 @@ from collections import Counter
 from ratingsforge.operators import history as hi
 from ratingsforge.operators import loading as ld
 from ratingsforge.sources.sheets import DETAIL_SCHEMA, SCHOOL_WIDE_SCHEMA, TOTALS_SCHEMA
-from ratingsforge.streaming.upserts import merge_detail_files
+from ratingsforge.streaming.upserts import merge_detail_files, read_performance_table, snapshot_performance_table
 from tests.rows import STAMP, detail_row, num, row
 
 
@@ -68,7 +68,18 @@ def test_stream_equals_batch_and_survives_repeats(spark, scratch):
                         PCT_PTS_EARN=num(70), ACH_N_VALID=num(40))]
     _write(spark, f"{incoming}/3", later)
     got = merge_detail_files(spark, incoming, totals, wide, out)
-    assert Counter(map(tuple, got.collect())) == _batch_fact(spark, original + amended + later, totals, wide)
+    final = _batch_fact(spark, original + amended + later, totals, wide)
+    assert Counter(map(tuple, got.collect())) == final
+
+    # A snapshot leaves the table as it is, and later files apply on top of it.
+    covered = snapshot_performance_table(spark, out)
+    assert covered is not None
+    assert Counter(map(tuple, read_performance_table(spark, out).collect())) == final
+    newest = [detail_row(8, file="r_rev4.xlsx", INDICATOR="ACH", PCT_PTS_EARN=num(47), ACH_N_VALID=num(27))]
+    _write(spark, f"{incoming}/4", newest)
+    got = merge_detail_files(spark, incoming, totals, wide, out)
+    assert Counter(map(tuple, got.collect())) == _batch_fact(spark, original + amended + later + newest, totals, wide)
+    assert snapshot_performance_table(spark, out) > covered
 
 
 def test_stream_without_files_gives_an_empty_table(spark, scratch):
