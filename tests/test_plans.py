@@ -20,3 +20,38 @@ def test_plan_stays_in_the_jvm_and_windows_are_partitioned(spark, data_root, nam
         assert node not in plan, f"{name}: {node}"
     for args in re.findall(r"\(\d+\) Window\n(?:.*\n)*?Arguments: (.*)", plan):
         assert "], [], [" not in args, f"{name}: unpartitioned window"
+
+
+REDUCING_NODES = ("HashAggregate", "SortAggregate", "ObjectHashAggregate", "WindowGroupLimit")
+
+
+def _exchanges(plan: str):
+    """(node id, partitioning arguments, child node name) of each shuffle."""
+    tree, _, details = plan.partition("\n\n")
+    lines = tree.splitlines()
+    out = []
+    for i, line in enumerate(lines):
+        m = re.search(r"\+- Exchange \((\d+)\)", line)
+        if m and i + 1 < len(lines):
+            child = re.search(r"\+- (\w+)", lines[i + 1])
+            args = re.search(rf"\({m.group(1)}\) Exchange\n(?:.*\n)*?Arguments: (.*)", details)
+            out.append((m.group(1), args.group(1) if args else "", child.group(1) if child else ""))
+    return out
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_district_shuffles_are_reduced_first(spark, data_root, name, capsys):
+    """A district may hold a large share of the rows: every shuffle keyed on
+    a district code (and nothing finer than a year) moves rows already
+    reduced on the map side."""
+    getattr(queries, name)(spark, f"{data_root}/sf0.001").explain(mode="formatted")
+    plan = capsys.readouterr().out
+    for node, args, child in _exchanges(plan):
+        keys = re.match(r"hashpartitioning\(([^)]*)\)", args)
+        if not keys:
+            continue
+        cols = [k.split("#")[0].strip() for k in keys.group(1).split(",")[:-1]]
+        district = any(c in ("district_code", "DIST_NUMBER") for c in cols)
+        finer = any(c in ("school_code", "SCH_NUMBER", "SRC_FILE", "SRC_ROW") for c in cols)
+        if district and not finer:
+            assert child in REDUCING_NODES, f"{name}: exchange {node} on {cols} above {child}"
