@@ -66,7 +66,9 @@ def test_histogram_counts_every_value_once(spark, values):
     assert sum(b.n for b in bins) == len(values)
     lo, hi = min(values), max(values)
     for b in bins:
-        inside = [v for v in values if b.lo <= v < b.hi or (b.bin == 39 and v == hi)]
+        # The last bin takes everything from its lower edge up to the maximum,
+        # also when its computed upper edge rounds below the maximum.
+        inside = [v for v in values if b.lo <= v < b.hi or (b.bin == 39 and v >= b.lo)]
         if lo != hi:
             assert b.n == len(inside)
 
