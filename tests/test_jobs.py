@@ -83,3 +83,15 @@ def test_sql_over_published_views(spark, odd):
     assert n == queries.fact_performance(spark, odd).count()
     same = spark.sql("SELECT * FROM v_equity_gaps")
     assert _bag(same) == _bag(queries.equity_gaps(spark, odd))
+
+
+def test_star_load_replaces_leftovers_of_an_interrupted_run(spark, odd, scratch):
+    jobs.load_star_schema(spark, odd, scratch)
+    # A part file left behind by an earlier run that stopped part-way (made up for the test).
+    stray = spark.createDataFrame([("99999999", "0000001")], "school_code string, district_code string")
+    stray.write.mode("append").parquet(f"{scratch}/dim_school")
+    counts = {r.table_name: r.row_count for r in jobs.load_star_schema(spark, odd, scratch).collect()}
+    want = queries.dim_school(spark, odd)
+    got = spark.read.parquet(f"{scratch}/dim_school").select(*want.columns)
+    assert _bag(got) == _bag(want)
+    assert counts["dim_school"] == want.count()
