@@ -8,8 +8,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratingsforge.llm.contamination import contaminated_documents
+from ratingsforge.llm.licenses import license_labels
+from ratingsforge.llm.near_duplicates import near_duplicates
 from ratingsforge.llm.packing import packed_sequences
+from ratingsforge.llm.personal_data import personal_data
 from ratingsforge.llm.token_counts import with_token_counts
+from ratingsforge.plans.storage import shared_root
 from ratingsforge.shipping import ship_package
 
 SEQUENCE_TOKENS = 2048
@@ -33,3 +38,24 @@ def document_packing(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document, and which do not fit one training sequence."""
     return with_token_counts(spark, _table(spark, folder, "documents"), word_vocabulary(), SEQUENCE_TOKENS)
+
+
+def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, also re-parameterised ones."""
+    shared_root(spark)
+    return contaminated_documents(spark, _table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their five-word shingles."""
+    return near_duplicates(spark, _table(spark, folder, "documents"), percent=85, words=5)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return license_labels(spark, _table(spark, folder, "documents"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data(_table(spark, folder, "documents"))
