@@ -9,7 +9,7 @@ coordinates.
 3. Classes that meet are compared on their full signatures (collisions are
    counted), and those with ``t`` matches or more on their full shingle sets.
 4. A long posting list is never paired out. Its members are compared with its
-   most central member, the hub. Two members can be similar without being
+   hub, the most central document that has the pair. Two members can be similar without being
    similar to the hub only if they share a shingle that the hub lacks, or if both
    are nearly contained in it. So members are posted again under such shingles,
    and the same steps follow, until all lists are short.
@@ -18,6 +18,7 @@ coordinates.
 
 from __future__ import annotations
 
+import functools
 import math
 
 import numpy as np
@@ -43,15 +44,17 @@ def least_matches(coordinates: int, similarity: float, missed: float = 1e-4) ->
 
 
 def _signed(rows: DataFrame, words: int, coordinates: int) -> DataFrame:
-    """Per document: set size, digest and signature."""
+    """Per document: set size, digest, signature, and one byte of each coordinate
+    (``sketch``), which is enough to count matches."""
 
-    @F.pandas_udf("n_shingles long, digest binary, signature array<long>")
+    @F.pandas_udf("n_shingles long, digest binary, signature array<long>, sketch array<tinyint>")
     def sign(texts: pd.Series) -> pd.DataFrame:
         found = []
         for text in texts:
             shingles = shingle_set(text, words)
-            found.append((len(shingles), digest(shingles), signature(shingles, coordinates) if len(shingles) else []))
-        return pd.DataFrame(found, columns=["n_shingles", "digest", "signature"])
+            signed = signature(shingles, coordinates) if len(shingles) else np.empty(0, np.int64)
+            found.append((len(shingles), digest(shingles), signed, signed.astype(np.int8)))
+        return pd.DataFrame(found, columns=["n_shingles", "digest", "signature", "sketch"])
 
     return rows.select("id", sign("text").alias("s")).select("id", "s.*")
 
@@ -64,8 +67,9 @@ def _sets(rows: DataFrame, words: int) -> DataFrame:
     return rows.select("id", shingles("text").alias("shingles"))
 
 
-def _rarest(classes: DataFrame, coordinates: int, matches: int) -> DataFrame:
-    """Postings (key, id, signature, weight) under each class's rarest pairs.
+def _rarest(classes: DataFrame, matches: int) -> tuple[DataFrame, DataFrame]:
+    """Postings (key, id, weight, sketch) under each class's rarest pairs, and
+    the hub (key, b) of every pair that many classes have.
 
     A pair that only one class has needs no posting but takes its place in the
     prefix. ``weight`` is high for classes whose pairs are frequent.
@@ -74,22 +78,29 @@ def _rarest(classes: DataFrame, coordinates: int, matches: int) -> DataFrame:
     shared = posted.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     own = posted.join(shared, "key").groupBy("id").agg(
         F.sort_array(F.collect_list(F.struct("n", "key"))).alias("pairs"), F.sum(F.log("n")).alias("weight")
-    )
+    ).checkpoint()
+    frequent = own.select("id", "weight", F.explode(F.filter("pairs", lambda p: p.n > SHORT_LIST)).alias("pair"))
     room = F.size("pairs") - (matches - 1)  # prefix length less the pairs of this class alone
-    return (
+    postings = (
         own.where(room > 0)
-        .join(classes.select("id", "signature"), "id")
-        .select("id", "signature", "weight", F.explode(F.slice("pairs", F.lit(1), room)).alias("pair"))
-        .select(F.col("pair.key").alias("key"), "id", "signature", "weight")
+        .join(classes.select("id", "sketch"), "id")
+        .select(F.explode(F.slice("pairs", F.lit(1), room)).alias("pair"), "id", "weight", "sketch")
+        .select("pair.key", "id", "weight", "sketch")
     )
+    return postings, _central(frequent.select("pair.key", "id", "weight"))
+
+
+def _central(lists: DataFrame) -> DataFrame:
+    """The member ``b`` of greatest weight per list."""
+    return lists.groupBy("key").agg(F.max(F.struct("weight", "id")).alias("hub")).select("key", F.col("hub.id").alias("b"))
 
 
 def _paired(lists: DataFrame, matches: int) -> DataFrame:
     """Pairs (a, b) that meet in a list and agree on enough coordinates."""
-    a = lists.select("key", F.col("id").alias("a"), F.col("signature").alias("sa"))
-    b = lists.select("key", F.col("id").alias("b"), F.col("signature").alias("sb"))
-    met = a.join(b, "key").where((F.col("a") < F.col("b")) & (F.size(F.array_intersect("sa", "sb")) >= matches))
-    return met.select("a", "b").distinct()
+    a = lists.select("key", F.col("id").alias("a"), F.col("sketch").alias("sa"))
+    b = lists.select("key", F.col("id").alias("b"), F.col("sketch").alias("sb"))
+    equal = F.size(F.filter(F.zip_with("sa", "sb", lambda x, y: x == y), lambda same: same))
+    return a.join(b, "key").where((F.col("a") < F.col("b")) & (equal >= matches)).select("a", "b").distinct()
 
 
 def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -150,37 +161,34 @@ def _contained_pairs(compared: DataFrame, percent: int) -> DataFrame:
 
 def _links(rows: DataFrame, classes: DataFrame, words: int, percent: int, coordinates: int) -> DataFrame:
     matches = least_matches(coordinates, percent / 100)
-    postings = _rarest(classes, coordinates, matches).checkpoint()
+    postings, hubs = _rarest(classes, matches)
 
     def by_length(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
         lengths = postings.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-        sized = postings.join(lengths, "key")
-        return sized.where(F.col("n") <= SHORT_LIST).drop("n"), sized.where(F.col("n") > SHORT_LIST).drop("n")
+        sized = postings.join(lengths, "key").checkpoint()
+        return sized.where(F.col("n") <= SHORT_LIST), sized.where(F.col("n") > SHORT_LIST)
 
     short, long = by_length(postings)
-    pairs, long = _paired(short, matches).checkpoint(), long.checkpoint()
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).union(long.select("id")).distinct()
+    pairs, star = _paired(short, matches).checkpoint(), _star(long, hubs).checkpoint()
+    needed = pairs.union(star).select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = _sets(rows.join(needed, "id", "left_semi"), words).checkpoint()
     links = [_similar(pairs, sets, percent)]
-    while not long.isEmpty():
-        hubs = long.groupBy("key").agg(F.max_by("id", F.struct("weight", "id")).alias("b"))
-        star = long.join(hubs, "key").select(F.col("id").alias("a"), "b").distinct()
-        compared = _against_hubs(star.where("a != b"), sets, percent).checkpoint()
-        links.append(
-            compared.where(F.col("both") * 100 >= (F.col("n") + F.col("n_hub") - F.col("both")) * percent).select("a", "b")
-        )
-        links.append(_similar(_contained_pairs(compared, percent), sets, percent))
-        again = compared.select(F.col("a").alias("id"), "b", F.explode("outside").alias("shingle")).select(
-            F.xxhash64("b", "shingle").alias("key"), "id"
-        )
-        members = long.select("id", "signature", "weight").dropDuplicates(["id"])
-        short, long = by_length(again.join(members, "id"))
-        long = long.checkpoint()
-        links.append(_similar(_paired(short, matches).checkpoint(), sets, percent))
-    found = links[0]
-    for more in links[1:]:
-        found = found.union(more)
-    return found.distinct().checkpoint()
+    while not star.isEmpty():
+        compared = _against_hubs(star, sets, percent).checkpoint()
+        linked = F.col("both") * 100 >= (F.col("n") + F.col("n_hub") - F.col("both")) * percent
+        links.append(compared.where(linked).select("a", "b"))
+        members = long.groupBy("id").agg(F.max("weight").alias("weight"), F.max("sketch").alias("sketch"))
+        outside = compared.select(F.col("a").alias("id"), "b", F.explode("outside").alias("shingle"))
+        short, long = by_length(outside.select(F.xxhash64("b", "shingle").alias("key"), "id").join(members, "id"))
+        pairs = _paired(short, matches).union(_contained_pairs(compared, percent)).distinct()
+        links.append(_similar(pairs, sets, percent))
+        star = _star(long, _central(long)).checkpoint()
+    return functools.reduce(DataFrame.union, links)
+
+
+def _star(lists: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Every member ``a`` of a list with the list's hub ``b``."""
+    return lists.join(hubs, "key").where("id != b").select(F.col("id").alias("a"), "b").distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -189,7 +197,7 @@ def components(links: DataFrame) -> DataFrame:
     Each round ties every node's larger neighbours, then its smaller ones, to
     its smallest neighbour, until each component is a star around its smallest id.
     """
-    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct()
+    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct().checkpoint()
     state = None
     while True:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -223,7 +231,7 @@ def near_duplicates(
     classes = filled.groupBy("digest").agg(F.min("id").alias("first"))
     standing = filled.join(
         classes.select(F.col("first").alias("id"), "digest"), ["id", "digest"], "left_semi"
-    ).select("id", "signature")
+    ).select("id", "signature", "sketch")
     linked = components(_links(rows, standing, words, percent, coordinates))
     labels = classes.join(linked.withColumnRenamed("id", "first"), "first", "left").select(
         "digest", F.coalesce("component", "first").alias("component")

@@ -95,7 +95,7 @@ BASE_KINDS = (
     Kind(
         "phone",
         r"\+[0-9][\x20().0-9-]+[0-9]",
-        _digit_count_between(9, 15), 0.6, "phone|tel|call|mobile|fax", lambda text: text.contains("+"),
+        _digit_count_between(9, 15), 0.6, r"\b(?:phone|telephone|tel|call|mobile|fax)\b", lambda text: text.contains("+"),
     ),
 )
 MORE_KINDS = (
@@ -107,7 +107,7 @@ MORE_KINDS = (
     Kind(
         "local_phone",
         r"(?<![0-9+)-])(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
-        lambda span: F.lit(True), 0.3, "phone|tel|call|mobile|fax", lambda text: text.rlike("[0-9]{3}[ .-][0-9]{4}"),
+        lambda span: F.lit(True), 0.3, r"\b(?:phone|telephone|tel|call|mobile|fax)\b", lambda text: text.rlike("[0-9]{3}[ .-][0-9]{4}"),
     ),
 )
 
@@ -146,20 +146,30 @@ def spans(kind: Kind, text: Column) -> Column:
     return F.when(kind.hint(text), proposed).otherwise(none)
 
 
-def redacted(text: Column, kinds: tuple[Kind, ...] = BASE_KINDS + MORE_KINDS) -> Column:
-    """The text with every accepted span replaced by its kind in brackets."""
-    for kind in kinds:
+def _without(kind: Kind, text: Column) -> Column:
+    """The text with the accepted spans of one kind replaced by its name in brackets."""
+
+    def piece(before: Column, span: Column) -> Column:
+        accepted = span.isNotNull() & _accepted(kind, span, _score(kind, before))  # the last piece has no span
+        mark = F.when(accepted, F.lit(f"[{kind.name.upper()}]")).otherwise(span)
+        return F.concat(before, F.coalesce(mark, F.lit("")))
+
+    def rebuilt(matches: Column) -> Column:
+        pieces = F.zip_with(F.split(text, kind.pattern, -1), matches, piece)
+        return F.when(F.size(matches) == 0, text).otherwise(F.array_join(pieces, ""))
 
-        def rebuilt(matches: Column, text: Column = text, kind: Kind = kind) -> Column:
-            def piece(before: Column, span: Column) -> Column:
-                mark = F.when(_accepted(kind, span, _score(kind, before)), F.lit(f"[{kind.name.upper()}]")).otherwise(span)
-                return F.concat(before, F.coalesce(mark, F.lit("")))
+    found = bind(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), rebuilt)
+    return F.when(kind.hint(text), found).otherwise(text)
 
-            parts = F.zip_with(F.split(text, kind.pattern, -1), matches, piece)
-            return F.when(F.size(matches) == 0, text).otherwise(F.array_join(parts, ""))
 
-        found = bind(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), rebuilt)
-        text = F.when(kind.hint(text), found).otherwise(text)
+def _step(kind: Kind) -> Callable[[Column], Column]:
+    return lambda text: _without(kind, text)
+
+
+def redacted(text: Column, kinds: tuple[Kind, ...] = BASE_KINDS + MORE_KINDS) -> Column:
+    """The text without personal data, one kind after the other; null stays null."""
+    for kind in kinds:
+        text = bind(text, _step(kind))
     return text
 
 

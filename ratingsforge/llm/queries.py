@@ -7,17 +7,23 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratingsforge.llm.contamination import contaminated_documents
 from ratingsforge.llm.licenses import license_labels
+from ratingsforge.llm.main_text import page_texts
 from ratingsforge.llm.near_duplicates import near_duplicates
+from ratingsforge.llm.neighbours import nearest
 from ratingsforge.llm.packing import packed_sequences
 from ratingsforge.llm.personal_data import personal_data
+from ratingsforge.llm.quality import fit_quality, scored_documents
+from ratingsforge.llm.shards import shuffled_shards
 from ratingsforge.llm.token_counts import with_token_counts
 from ratingsforge.plans.storage import shared_root
 from ratingsforge.shipping import ship_package
 
 SEQUENCE_TOKENS = 2048
+SHARDS = 40
 
 
 def word_vocabulary(folder: str | None = None) -> str:
@@ -59,3 +65,33 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document."""
     return personal_data(_table(spark, folder, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding, among all embeddings."""
+    return nearest(spark, _table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learned from the labelled ones."""
+    documents = _table(spark, folder, "documents")
+    return scored_documents(documents, fit_quality(documents, _table(spark, folder, "labels")))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in 40 shuffled shards of equal row counts."""
+    text = F.coalesce("text", F.lit(""))
+    rows = _table(spark, folder, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 16).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+    )
+    placed = shuffled_shards(spark, rows, SHARDS)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_texts(_table(spark, folder, "pages"))
