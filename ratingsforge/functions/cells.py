@@ -15,11 +15,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal: optional sign, digits, optional fraction, no exponent.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
-# White space of any kind (spaces, tabs, no-break spaces) and the percent sign.
-_SPACE_OR_PERCENT = r"[\s\u00a0%]"
-_EDGE_SPACE = r"^[\s\u00a0]+|[\s\u00a0]+$"
+# White space of any kind: ASCII, no-break, typographic spaces, line and next-line separators.
+_SPACE = r"\s\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_SPACE_OR_PERCENT = rf"[{_SPACE}%]"
+_EDGE_SPACE = rf"^[{_SPACE}]+|[{_SPACE}]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -34,7 +35,7 @@ def finite(num: Column | str) -> Column:
 def decimal_from_text(txt: Column | str) -> Column:
     """Text that is exactly a plain decimal as a double, else NULL."""
     t = _col(txt)
-    return F.when(t.rlike(PLAIN_DECIMAL), t.cast("double"))
+    return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("double"))
 
 
 def number_from_text(txt: Column | str) -> Column:
@@ -112,9 +113,13 @@ def mean_rounded(x: Column | str, digits: int = 1) -> Column:
 
     The mean is taken in decimal arithmetic, so a mean that lies exactly on
     a half (60.05) rounds the same way whatever order the values are summed
-    in; a floating-point mean could land on either side of the half.
+    in; a floating-point mean could land on either side of the half. Only where
+    a value is too large for that is the mean taken in floating point.
     """
-    return F.round(F.avg(_col(x).cast("decimal(38,12)")), digits).cast("double")
+    c = _col(x)
+    exact = c.try_cast("decimal(38,12)")
+    rounded = F.round(F.avg(exact), digits).cast("double")
+    return F.when(F.count(exact) == F.count(c), rounded).otherwise(F.avg(c))
 
 
 def share_to_percent(share: Column | str, digits: int = 1) -> Column:

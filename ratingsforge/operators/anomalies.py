@@ -48,7 +48,9 @@ def yearly_zscore(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """Add ``zscore``: (value - mean) / population sd within each ``by`` group;
     NULL when the sd is 0 (one row, or equal values)."""
     stats = df.groupBy(*by).agg(
-        F.avg(value).alias("_mean"), F.stddev_pop(value).alias("_sd")
+        F.avg(value).alias("_mean"),
+        # equal values can leave a rounding error instead of 0
+        F.when(F.min(value) < F.max(value), F.stddev_pop(value)).alias("_sd"),
     )
     # One row per group (an academic year, or indicator and year): small by construction.
     joined = df.join(F.broadcast(stats), list(by), "left")
@@ -230,51 +232,32 @@ def repeat_anomalies(zscores: DataFrame) -> DataFrame:
     )
 
 
-# Indicators of the school performance table followed year over year.
-INDICATOR_COLUMNS = (
-    ("achievement", "ach_pct_pts_earned"),
-    ("growth", "gro_median_sgp"),
-    ("graduation", "grad_rate_4yr"),
-    ("dropout", "dropout_rate"),
-    ("readiness", "pwr_rate"),
-)
+# Indicators of the yearly school table followed year over year.
+INDICATORS = ("achievement", "growth", "graduation", "dropout", "readiness")
 
 
 def indicator_anomalies(
-    school_years: DataFrame,
-    indicators: Sequence[tuple[str, str]] = INDICATOR_COLUMNS,
-    threshold: float = ANOMALY_THRESHOLD,
+    school_years: DataFrame, indicators: Sequence[str] = INDICATORS, threshold: float = ANOMALY_THRESHOLD
 ) -> DataFrame:
     """Year-over-year anomalies for every indicator of a school-year table.
 
-    ``school_years`` has one row per (school_code, academic_year) with
-    ``district_code`` and the indicator columns. Each indicator is followed
-    per school across its years with a value (the previous valued year may
-    lie further back); changes are standardized within indicator and year.
+    ``school_years`` has one row per (school_code, academic_year). A row is
+    compared with the school's row of its latest earlier year, where both have the
+    indicator; changes are standardized within indicator and year.
     """
+    before = Window.partitionBy("school_code").orderBy("academic_year")
+    values = F.struct("academic_year", *indicators)
+    paired = school_years.withColumn("prior", F.lag(values).over(before)).where(F.col("prior").isNotNull())
     entries = [
-        F.struct(F.lit(name).alias("indicator"), F.col(col).cast("double").alias("value"))
-        for name, col in indicators
+        F.struct(F.lit(i).alias("indicator"), F.col(f"prior.{i}").alias("prior_value"), F.col(i).alias("current_value"))
+        for i in indicators
     ]
-    long = school_years.select(
-        "school_code", "district_code", "academic_year", F.inline(F.array(*entries))
-    ).filter(F.col("value").isNotNull())
-    w = Window.partitionBy("school_code", "indicator").orderBy("academic_year", "district_code")
-    changes = (
-        long.select(
-            "*",
-            F.lag("academic_year").over(w).alias("year_from"),
-            F.lag("value").over(w).alias("value_from"),
-        )
-        .filter(F.col("value_from").isNotNull())
-        .withColumn("yoy_change", F.col("value") - F.col("value_from"))
-    )
+    changes = paired.select(
+        "school_code", "academic_year", F.col("prior.academic_year").alias("year_from"), F.inline(F.array(*entries))
+    ).where("prior_value IS NOT NULL AND current_value IS NOT NULL")
+    changes = changes.withColumn("yoy_change", F.col("current_value") - F.col("prior_value"))
     scored = yearly_zscore(changes, "yoy_change", ["indicator", "academic_year"])
     return flag_anomalies(scored, "yoy_change", threshold).select(
-        "school_code", "district_code", "indicator",
-        F.col("year_from").cast("int").alias("year_from"),
-        F.col("academic_year").alias("year_to"),
-        "value_from",
-        F.col("value").alias("value_to"),
+        "school_code", "academic_year", "indicator", "year_from", "prior_value", "current_value",
         "yoy_change", "zscore", "is_anomaly", "anomaly_direction",
     )

@@ -187,23 +187,23 @@ def district_totals(totals: DataFrame) -> DataFrame:
 # School performance
 
 
-def _is_ach() -> Column:
+def is_ach() -> Column:
     return (F.col("INDICATOR") == "ACH") & (F.col("SUBCATEGORY") == ALL_STUDENTS)
 
 
-def _is_gro() -> Column:
+def is_gro() -> Column:
     return (F.col("INDICATOR") == "GRO") & (F.col("SUBCATEGORY") == ALL_STUDENTS)
 
 
-def _is_pwr() -> Column:
+def is_pwr() -> Column:
     return (F.col("INDICATOR") == "PWR") & (F.col("SUBCATEGORY") == "4 YEAR")
 
 
 def _indicator_pick_columns() -> list[Column]:
     return [
-        latest(F.struct("DIST_NUMBER", "PCT_PTS_EARN", "ACH_MEAN_SS", "ACH_PERCENTILE", "ACH_N_VALID"), _is_ach()).alias("ach"),
-        latest(F.struct("GRO_MEDIAN_SGP", "GRO_N_VALID"), _is_gro()).alias("gro"),
-        latest(F.struct("PWR_GRAD_RATE_4YR", "PWR_GRAD_RATE_5YR", "PWR_RATE", "PWR_DROPOUT_RATE"), _is_pwr()).alias("pwr"),
+        latest(F.struct("DIST_NUMBER", "PCT_PTS_EARN", "ACH_MEAN_SS", "ACH_PERCENTILE", "ACH_N_VALID"), is_ach()).alias("ach"),
+        latest(F.struct("GRO_MEDIAN_SGP", "GRO_N_VALID"), is_gro()).alias("gro"),
+        latest(F.struct("PWR_GRAD_RATE_4YR", "PWR_GRAD_RATE_5YR", "PWR_RATE", "PWR_DROPOUT_RATE"), is_pwr()).alias("pwr"),
     ]
 
 
@@ -217,7 +217,7 @@ def indicator_picks(school_rows: DataFrame) -> DataFrame:
     can also run incrementally as a streaming aggregation.
     """
     return (
-        school_rows.filter(_is_ach() | _is_gro() | _is_pwr())
+        school_rows.filter(is_ach() | is_gro() | is_pwr())
         .groupBy(F.col("SCH_NUMBER").alias("school_code"))
         .agg(*_indicator_pick_columns())
     )

@@ -16,13 +16,18 @@ back to the raw sheets.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratingsforge.operators import anomalies as an
 from ratingsforge.operators import equity as eq
+from ratingsforge.operators import history as hi
+from ratingsforge.operators import loading as ld
 from ratingsforge.operators import trends as tr
+from ratingsforge.operators import years as yr
 from ratingsforge.plans.model import AccountabilityModel
-from ratingsforge.plans.storage import job_dir, read_table, shared_root, write_table
+from ratingsforge.plans.storage import job_dir, read_table, shared_root, store_table, write_table
+from ratingsforge.plans.yearly import YearlySheets
 from ratingsforge.sources.csv import SCHOOLS_2024_SCHEMA, read_csv_dataset, write_csv_dataset
 
 # Star tables written by the load, with the column each is partitioned by.
@@ -48,15 +53,8 @@ def _out(spark: SparkSession, job: str, folder: str, out_dir: str | None) -> str
 def write_star_schema(model: AccountabilityModel, out_dir: str) -> list[tuple[str, int]]:
     """Write the six star tables and the quarantine under ``out_dir``,
     replacing earlier output; return (table, rows held after the run)."""
-    spark = model.sheets.detail.sparkSession
-    counts = []
-    for name, part in STAR_TABLES:
-        df = getattr(model, name)
-        path = f"{out_dir}/{name}"
-        write_table(df, path, part)
-        # Counted from the written files (Parquet footers), not by recomputing.
-        counts.append((name, spark.read.parquet(path).count()))
-    return counts
+    # Counted from the written files (Parquet footers), not by recomputing.
+    return [(name, store_table(getattr(model, name), f"{out_dir}/{name}", part).count()) for name, part in STAR_TABLES]
 
 
 def load_star_schema(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -88,14 +86,65 @@ def composite_anomaly_run(spark: SparkSession, folder: str, out_dir: str | None
     model = AccountabilityModel.from_dir(spark, folder)
     model.__dict__["zscores_detail"] = _scored_changes_stored(model)
 
-    table = f"{out}/fact_anomaly"
-    write_table(model.fact_anomaly, table, "year_to")
-    stored = read_table(spark, table, an.FACT_ANOMALY_COLUMNS)
+    stored = store_table(model.fact_anomaly, f"{out}/fact_anomaly", "year_to")
     write_csv_dataset(model.change_zscores, f"{out}/exports/anomaly_scores")
     write_csv_dataset(an.report_anomalies(stored), f"{out}/exports/anomaly_flags")
     return stored
 
 
+def _stored_fact(spark: SparkSession, folder: str, name: str, partition_by: str, out_dir: str | None) -> DataFrame:
+    out = _out(spark, name, folder, out_dir)
+    return store_table(getattr(AccountabilityModel.from_dir(spark, folder), name), f"{out}/{name}", partition_by)
+
+
+def store_fact_performance(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the school performance fact, partitioned by academic year, and return it as stored."""
+    return _stored_fact(spark, folder, "fact_performance", "academic_year", out_dir)
+
+
+def store_fact_ratings_over_time(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the rating history, partitioned by academic year, and return it as stored."""
+    return _stored_fact(spark, folder, "fact_ratings_over_time", "academic_year", out_dir)
+
+
+def store_fact_anomaly(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the anomaly fact, partitioned by the year of the change, and return it as stored."""
+    return _stored_fact(spark, folder, "fact_anomaly", "year_to", out_dir)
+
+
+def load_yearly_indicators(sheets: YearlySheets, out: str, years: list[int]) -> None:
+    """Load the given report years into the stored indicator table under
+    ``out`` and their rejected rows into its quarantine. Each year is a
+    partition that its load replaces; other years stay as they are."""
+    for year in years:
+        rows = sheets.rows.where(F.col("academic_year") == year)
+        loaded = yr.with_ratings(yr.yearly_indicators(ld.school_detail(rows)), sheets.history)
+        write_table(loaded.drop("academic_year"), f"{out}/indicators/academic_year={year}")
+        write_table(yr.rejected_rows(rows).drop("academic_year"), f"{out}/quarantine/academic_year={year}")
+
+
+def yearly_indicator_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load every report year's detail sheets, year by year, into one stored
+    table of school indicators. Returns the stored table."""
+    out = _out(spark, "yearly_indicators", folder, out_dir)
+    sheets = YearlySheets.from_dir(spark, folder)
+    years = [r.academic_year for r in sheets.rows.select("academic_year").distinct().collect()]
+    load_yearly_indicators(sheets, out, sorted(y for y in years if y is not None))
+    return read_table(spark, f"{out}/indicators", yr.INDICATOR_SCHEMA)
+
+
+def key_findings_by_year(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Store the school rating history, the anomalies and the yearly achievement
+    gaps, and answer the headline findings of every year from them alone."""
+    out = _out(spark, "key_findings", folder, out_dir)
+    sheets = YearlySheets.from_dir(spark, folder)
+    history = store_table(sheets.history, f"{out}/ratings", "academic_year")
+    changes = an.scored_changes_detail(hi.school_trend_detail(history))
+    anomalies = store_table(an.fact_anomaly(an.change_zscores_detail(changes)), f"{out}/anomalies", "year_to")
+    gaps = store_table(yr.yearly_gaps(ld.school_detail(sheets.rows)), f"{out}/gaps", "academic_year")
+    return yr.key_findings(history, anomalies, gaps)
+
+
 def dashboard_datasets(model: AccountabilityModel) -> dict[str, DataFrame]:
     """The ten dashboard datasets by their export names."""
     return {

@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratingsforge.operators import anomalies as an
 from ratingsforge.operators import equity as eq
+from ratingsforge.operators import loading as ld
 from ratingsforge.operators import quality as qa
 from ratingsforge.operators import reports as rp
 from ratingsforge.operators import scoring as sc
 from ratingsforge.operators import trends as tr
 from ratingsforge.operators import views as vw
+from ratingsforge.operators import years as yr
 from ratingsforge.plans import jobs
 from ratingsforge.plans.model import AccountabilityModel
+from ratingsforge.plans.yearly import YearlySheets
 
 
 def _m(spark: SparkSession, folder: str) -> AccountabilityModel:
@@ -123,7 +126,34 @@ def repeat_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def indicator_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    return an.indicator_anomalies(_m(spark, folder).school_performance_wide)
+    """Every indicator's changes between a school's report years, standardized and flagged."""
+    return an.indicator_anomalies(yr.yearly_indicators(_school_years(spark, folder)))
+
+
+# ------------------------------------------------------------- several years
+def _school_years(spark: SparkSession, folder: str) -> DataFrame:
+    return ld.school_detail(YearlySheets.from_dir(spark, folder).rows)
+
+
+def subgroup_gap_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """How each school's achievement gaps changed since its previous reported year."""
+    return yr.subgroup_gap_trend(yr.yearly_gaps(_school_years(spark, folder)))
+
+
+def school_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Which name, district and charter status each school had in which years."""
+    return yr.school_versions(_school_years(spark, folder))
+
+
+def district_score_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-over-year changes of district composite scores."""
+    return yr.district_score_changes(spark.read.parquet(f"{folder.rstrip('/')}/district_scores_wide.parquet"))
+
+
+def composite_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each school's composite score of the report year, compared across its sources."""
+    m = _m(spark, folder)
+    return yr.composite_reconciliation(m.school_totals, m.school_history, m.year)
 
 
 # ------------------------------------------------------------------ tiers

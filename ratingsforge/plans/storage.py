@@ -13,6 +13,7 @@ import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -42,14 +43,21 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Replace the Parquet table at ``path`` with ``df`` (a rerun overwrites)."""
-    w = df.write.mode("overwrite")
+    """Replace the Parquet table at ``path`` with ``df``: all of it, also in a
+    session that overwrites partition by partition."""
+    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(partition_by)
     w.parquet(path)
 
 
-def read_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a written table back with its columns in the given order
-    (a partition column comes back last otherwise)."""
-    return spark.read.parquet(path).select(*columns)
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a written table back with its declared columns, in their order. An
+    empty partitioned table has no file to take them from."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def store_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Replace the table at ``path`` with ``df`` and return it as stored."""
+    write_table(df, path, partition_by)
+    return read_table(df.sparkSession, path, df.schema)
