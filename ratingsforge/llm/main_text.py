@@ -2,9 +2,9 @@
 
 Every piece of text has a path of open tags from the root. Per path, the text
 outside links is summed and weighted with its punctuation: prose has much of
-both, menus and captions have little. Each path is smoothed with the whole of the
-container it lies in, so that a short heading counts like the paragraphs around
-it, and the paths above a threshold are the page's main text.
+both, menus and captions have little. The innermost container with most of the
+page's weight lends it to all paths inside, so that a short heading or list counts
+like the paragraphs around it. The paths above a threshold are the main text.
 """
 
 from __future__ import annotations
@@ -110,12 +110,12 @@ def main_text(html: str | None) -> str:
         weight[path] += plain * (1 + len(PUNCTUATION.findall(text)))
         total[path] += len(text)
         linked[path] += in_links
-    container = defaultdict(float)
+    inside = defaultdict(float)
     for path, w in weight.items():
-        for depth in range(1, len(path) + 1):
-            container[path[:depth]] += w
-    # a path's own weight, or that of the container directly above it
-    fused = {path: max(w, container[path[:-1]] if len(path) > 3 else w) for path, w in weight.items()}
+        for depth in range(1, len(path)):
+            inside[path[:depth]] += w
+    main = max((c for c, w in inside.items() if 2 * w > sum(weight.values())), key=len, default=None)
+    fused = {path: inside[main] if main and path[: len(main)] == main else w for path, w in weight.items()}
     least = LEAST_RATIO * max(fused.values(), default=0.0)
     return " ".join(
         text for path, text, _ in parser.blocks if fused[path] >= least and linked[path] <= MOST_LINKED * total[path]

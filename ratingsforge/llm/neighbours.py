@@ -130,7 +130,7 @@ def nearest(
     )
     sample = rows.select("v", F.xxhash64("id").alias("h")).orderBy("h").limit(sample_rows).select("v").collect()
     lengths = [len(r.v) for r in sample]
-    length = max(set(lengths), key=lengths.count, default=0)
+    length = max(set(lengths), key=lengths.count, default=1)
     rows = rows.where(F.size("v") == length)
     points = np.array([r.v for r in sample if len(r.v) == length], dtype=np.float32).reshape(-1, length)
     points = np.unique(points, axis=0)  # equal vectors would never split
