@@ -28,7 +28,9 @@ from ratingsforge.operators import years as yr
 from ratingsforge.plans.model import AccountabilityModel
 from ratingsforge.plans.storage import job_dir, read_table, shared_root, store_table, write_table
 from ratingsforge.plans.yearly import YearlySheets
+from ratingsforge.shipping import ship_package
 from ratingsforge.sources.csv import SCHOOLS_2024_SCHEMA, read_csv_dataset, write_csv_dataset
+from ratingsforge.sources.sheets import SHEET_TABLES, RawSheets
 
 # Star tables written by the load, with the column each is partitioned by.
 STAR_TABLES = (
@@ -61,13 +63,32 @@ def load_star_schema(spark: SparkSession, folder: str, out_dir: str | None = Non
     """Ingest job: raw sheets -> dimension tables, fact tables (partitioned by
     academic year) and the quarantine. Returns (table_name, row_count)."""
     out = _out(spark, "star", folder, out_dir)
-    model = AccountabilityModel.from_dir(spark, folder)
+    return spark.createDataFrame(_load_star(AccountabilityModel.from_dir(spark, folder), out), _COUNT_SCHEMA)
+
+
+def _load_star(model: AccountabilityModel, out: str) -> list[tuple[str, int]]:
     # Read by two or more of the tables: the school dimension and fact share
     # the per-school aggregation; facts and the rating table share the histories.
     for name in ("school_rollup", "school_history", "district_history"):
         model.__dict__[name] = getattr(model, name).checkpoint()
-    counts = write_star_schema(model, out)
-    return spark.createDataFrame(counts, _COUNT_SCHEMA)
+    return write_star_schema(model, out)
+
+
+def load_workbooks(spark: SparkSession, files: DataFrame, out_dir: str) -> DataFrame:
+    """Ingest job from published workbooks (path, mtime, content): parse each sheet
+    once into a stored table, load the star tables and the quarantine from those,
+    and return the stored school performance table."""
+    shared_root(spark)
+    ship_package(spark)
+    out = out_dir.rstrip("/")
+    parsed = RawSheets.from_workbooks(files)
+    stored = [
+        store_table(df, f"{out}/sheets/{name}")
+        for name, df in zip(SHEET_TABLES, (parsed.detail, parsed.totals, parsed.school_wide, parsed.district_wide))
+    ]
+    model = AccountabilityModel(RawSheets(*stored))
+    _load_star(model, out)
+    return read_table(spark, f"{out}/fact_performance", model.fact_performance.schema)
 
 
 def _scored_changes_stored(model: AccountabilityModel) -> DataFrame:

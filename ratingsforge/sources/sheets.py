@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ratingsforge.sources.workbooks import sheet_headers, workbook_rows
+
 CELL = T.StructType([T.StructField("num", T.DoubleType()), T.StructField("txt", T.StringType())])
 
 _SOURCE_FIELDS = [
@@ -103,6 +105,26 @@ def district_year_columns(df: DataFrame) -> list[tuple[str, int]]:
     return out
 
 
+# Sheet name and header row of each table in the published workbooks.
+WORKBOOK_SHEETS = {
+    "indicator_detail": ("INDICATOR_DETAIL", 1),
+    "indicator_totals": ("INDICATOR_TTLS_ALL_LEVELS", 1),
+    "school_ratings_wide": ("SPF Ratings 2019-2024", 1),
+    "district_ratings_wide": ("DPF Ratings 2019-2024", 2),
+}
+
+
+def published_header(column: str) -> str:
+    """The header of a column in the published workbooks: rating and score years
+    come first (``2024_FINAL_RATING``), other years follow a dot (``PCT_FRL.2024``)."""
+    column = re.sub(r"^(FINAL_RATING|PERCENT_POINTS_EARNED)_(20\d\d)$", r"\2_\1", column)
+    return re.sub(r"_(20\d\d)$", r".\1", column)
+
+
+def _without_source(schema: T.StructType) -> T.StructType:
+    return T.StructType([f for f in schema.fields if not f.name.startswith("SRC_")])
+
+
 @dataclass(frozen=True)
 class RawSheets:
     """The four raw sheets as DataFrames with declared schemas."""
@@ -126,3 +148,19 @@ class RawSheets:
             school_wide=reader.schema(SCHOOL_WIDE_SCHEMA).parquet(f"{path}/school_ratings_wide.parquet"),
             district_wide=reader.schema(district_wide_schema(district_cols)).parquet(district_path),
         )
+
+    @classmethod
+    def from_workbooks(cls, files: DataFrame) -> "RawSheets":
+        """The four sheets of the published workbooks in ``files`` (path, mtime,
+        content); a sheet's columns are found by their headers, in any order."""
+        sheet, header_row = WORKBOOK_SHEETS["district_ratings_wide"]
+        published = set(sheet_headers(files, sheet, header_row))
+        years = [f"FINAL_RATING_{y}" for y in range(2000, 2100) if published_header(f"FINAL_RATING_{y}") in published]
+        schemas = {
+            "indicator_detail": DETAIL_SCHEMA, "indicator_totals": TOTALS_SCHEMA,
+            "school_ratings_wide": SCHOOL_WIDE_SCHEMA, "district_ratings_wide": district_wide_schema([*years, "NOTES"]),
+        }
+        return cls(*(
+            workbook_rows(files, WORKBOOK_SHEETS[t][0], _without_source(schemas[t]), WORKBOOK_SHEETS[t][1], published_header)
+            for t in SHEET_TABLES
+        ))

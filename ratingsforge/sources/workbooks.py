@@ -1,15 +1,16 @@
 """Read named sheets of many XLSX workbooks on the executors.
 
-Spark lists and reads the workbook files (``binaryFile``); each file is
-parsed in a Python worker by ``mapInArrow``, which walks the sheet XML as a
-stream and yields Arrow batches of at most ``batch_rows`` rows, so a worker
-holds one compressed workbook plus one batch at a time. A workbook cannot be
-split, so the read parallelizes over files; a sheet holds at most 1,048,576
-rows by the format's own limit, which bounds the work of one task.
-
-Every output row carries ``SRC_FILE`` (file name), ``SRC_ROW`` (the sheet's
-row number, counting from 1 at the top of the sheet) and
-``SRC_MODIFIED_AT`` (the file's modification time), followed by the
+A workbook arrives as a row with its path and content, as Spark's ``binaryFile``
+source delivers files. Each is parsed in a Python worker by ``mapInArrow``, which walks
+the sheet XML as a stream and yields Arrow batches of at most ``batch_rows`` rows, so
+a worker holds one compressed workbook plus one batch at a time. A workbook cannot be
+split, so the read parallelizes over workbooks. A large sheet is therefore best
+delivered in parts: the workbooks in a folder that is itself named like a workbook
+(``results.xlsx/part-1.xlsx``) hold the rows of that one.
+
+Every output row carries ``SRC_FILE`` (the workbook's name), ``SRC_ROW`` (the sheet's
+row number, counting from 1 at the top of the sheet) and ``SRC_MODIFIED_AT`` (the
+modification time that the workbook states, else that of its file), followed by the
 declared columns, matched to the header row by name:
 
 * a ``struct<num: double, txt: string>`` column receives the cell as typed:
@@ -20,16 +21,17 @@ declared columns, matched to the header row by name:
 * a numeric column receives the number, or NULL for text.
 
 Rows with no value in any cell are skipped; a declared column missing from
-the header reads as NULL.
+the header reads as NULL. A workbook without the sheet has no rows.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from xml.etree.ElementTree import iterparse
 
 import pyarrow as pa
@@ -73,7 +75,25 @@ def _text_of(elem) -> str:
     return _ESCAPED.sub(lambda m: chr(int(m.group(1), 16)), text) if "_x" in text else text
 
 
-def _sheet_path(zf: zipfile.ZipFile, sheet: str) -> str:
+def _modified(zf: zipfile.ZipFile) -> dt.datetime | None:
+    """The modification time in the workbook's properties, in UTC."""
+    if "docProps/core.xml" not in zf.namelist():
+        return None
+    for _, el in iterparse(io.BytesIO(zf.read("docProps/core.xml"))):
+        if el.tag == "{http://purl.org/dc/terms/}modified" and el.text:
+            stated = dt.datetime.fromisoformat(el.text.strip())
+            return stated.astimezone(dt.timezone.utc).replace(tzinfo=None) if stated.tzinfo else stated
+    return None
+
+
+def _workbook_name(path: str) -> str:
+    """The file's name, or that of the folder whose parts it belongs to."""
+    above, name = posixpath.split(path)
+    folder = posixpath.basename(above)
+    return folder if folder.lower().endswith(".xlsx") else name
+
+
+def _sheet_path(zf: zipfile.ZipFile, sheet: str) -> str | None:
     book = zf.read("xl/workbook.xml")
     rel_id = None
     for _, el in iterparse(io.BytesIO(book)):
@@ -81,7 +101,7 @@ def _sheet_path(zf: zipfile.ZipFile, sheet: str) -> str:
             rel_id = el.get(f"{REL_NS}id")
             break
     if rel_id is None:
-        raise KeyError(f"sheet {sheet!r} not found")
+        return None
     for _, el in iterparse(io.BytesIO(zf.read("xl/_rels/workbook.xml.rels"))):
         if el.tag == f"{PKG_REL_NS}Relationship" and el.get("Id") == rel_id:
             target = el.get("Target")
@@ -130,36 +150,38 @@ def _cell_value(el, strings: list[str]):
     return float(v), None
 
 
-def sheet_rows(content: bytes, sheet: str) -> Iterator[tuple[int, dict[int, tuple]]]:
+def sheet_rows(zf: zipfile.ZipFile, sheet: str) -> Iterator[tuple[int, dict[int, tuple]]]:
     """(row number, {column index: (number, text)}) for each row of ``sheet``
     that has at least one non-blank cell."""
-    with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        strings = _shared_strings(zf)
-        with zf.open(_sheet_path(zf, sheet)) as fh:
-            row_tag, cell_tag = f"{MAIN_NS}row", f"{MAIN_NS}c"
-            columns: dict[str, int] = {}
-            row_no = 0
-            for _, el in iterparse(fh):
-                if el.tag != row_tag:
-                    continue
-                r = el.get("r")
-                row_no = int(r) if r else row_no + 1
-                cells, col = {}, -1
-                for c in el.iter(cell_tag):
-                    ref = c.get("r")
-                    if ref:
-                        letters = ref.rstrip(_DIGITS)
-                        col = columns.get(letters)
-                        if col is None:
-                            col = columns[letters] = column_index(letters)
-                    else:
-                        col += 1
-                    value = _cell_value(c, strings)
-                    if value != (None, None):
-                        cells[col] = value
-                el.clear()
-                if cells:
-                    yield row_no, cells
+    path = _sheet_path(zf, sheet)
+    if path is None:
+        return
+    strings = _shared_strings(zf)
+    with zf.open(path) as fh:
+        row_tag, cell_tag = f"{MAIN_NS}row", f"{MAIN_NS}c"
+        columns: dict[str, int] = {}
+        row_no = 0
+        for _, el in iterparse(fh):
+            if el.tag != row_tag:
+                continue
+            r = el.get("r")
+            row_no = int(r) if r else row_no + 1
+            cells, col = {}, -1
+            for c in el.iter(cell_tag):
+                ref = c.get("r")
+                if ref:
+                    letters = ref.rstrip(_DIGITS)
+                    col = columns.get(letters)
+                    if col is None:
+                        col = columns[letters] = column_index(letters)
+                else:
+                    col += 1
+                value = _cell_value(c, strings)
+                if value != (None, None):
+                    cells[col] = value
+            el.clear()
+            if cells:
+                yield row_no, cells
 
 
 def _as_text(value: tuple):
@@ -181,32 +203,38 @@ def _converter(dtype: T.DataType):
     return lambda v: None if v is None else v[0]
 
 
-def _batches(files: Iterator[pa.RecordBatch], sheet: str, header_row: int, schema: T.StructType,
+def _header(cells: dict[int, tuple]) -> dict[str, int]:
+    return {(_as_text(v) or "").strip(): i for i, v in cells.items()}
+
+
+def _batches(files: Iterator[pa.RecordBatch], sheet: str, header_row: int, schema: T.StructType, headers: list[str],
              arrow_schema: pa.Schema, batch_rows: int) -> Iterator[pa.RecordBatch]:
     names = [f.name for f in schema.fields]
     convert = [_converter(f.dataType) for f in schema.fields]
     for files_batch in files:
         for path, mtime, content in zip(*(files_batch.column(i).to_pylist() for i in range(3))):
-            name = posixpath.basename(path)
+            name = _workbook_name(path)
             positions: list[int | None] | None = None
             buf: dict[str, list] = {n: [] for n in ["SRC_FILE", "SRC_ROW", "SRC_MODIFIED_AT", *names]}
-            for row_no, cells in sheet_rows(content, sheet):
-                if row_no < header_row:
-                    continue
-                if row_no == header_row:
-                    header = {(_as_text(v) or "").strip(): i for i, v in cells.items()}
-                    positions = [header.get(n) for n in names]
-                    continue
-                if positions is None:
-                    raise ValueError(f"{name}: no header on row {header_row} of {sheet!r}")
-                buf["SRC_FILE"].append(name)
-                buf["SRC_ROW"].append(row_no)
-                buf["SRC_MODIFIED_AT"].append(mtime)
-                for n, pos, conv in zip(names, positions, convert):
-                    buf[n].append(conv(cells.get(pos)) if pos is not None else None)
-                if len(buf["SRC_ROW"]) >= batch_rows:
-                    yield pa.RecordBatch.from_pydict(buf, schema=arrow_schema)
-                    buf = {k: [] for k in buf}
+            with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                modified = _modified(zf) or mtime
+                for row_no, cells in sheet_rows(zf, sheet):
+                    if row_no < header_row:
+                        continue
+                    if row_no == header_row:
+                        header = _header(cells)
+                        positions = [header.get(h) for h in headers]
+                        continue
+                    if positions is None:
+                        raise ValueError(f"{name}: no header on row {header_row} of {sheet!r}")
+                    buf["SRC_FILE"].append(name)
+                    buf["SRC_ROW"].append(row_no)
+                    buf["SRC_MODIFIED_AT"].append(modified)
+                    for n, pos, conv in zip(names, positions, convert):
+                        buf[n].append(conv(cells.get(pos)) if pos is not None else None)
+                    if len(buf["SRC_ROW"]) >= batch_rows:
+                        yield pa.RecordBatch.from_pydict(buf, schema=arrow_schema)
+                        buf = {k: [] for k in buf}
             if buf["SRC_ROW"]:
                 yield pa.RecordBatch.from_pydict(buf, schema=arrow_schema)
 
@@ -220,25 +248,43 @@ def _arrow_type(dtype: T.DataType) -> pa.DataType:
     }[type(dtype)]
 
 
-def read_workbooks(
-    spark: SparkSession,
-    path: str,
-    sheet: str,
-    schema: T.StructType,
-    header_row: int = 1,
-    batch_rows: int = 10_000,
+def workbook_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``.xlsx`` file under ``path``: (path, mtime, content)."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true").load(path)
+    return files.select("path", F.col("modificationTime").cast("timestamp_ntz").alias("mtime"), "content")
+
+
+def workbook_rows(
+    files: DataFrame, sheet: str, schema: T.StructType, header_row: int = 1,
+    header_of: Callable[[str], str] = str, batch_rows: int = 10_000,
 ) -> DataFrame:
-    """Rows of ``sheet`` in every ``.xlsx`` file under ``path`` with the
-    declared ``schema`` (source columns are added in front)."""
+    """Rows of ``sheet`` in every workbook of ``files`` (path, mtime, content) with
+    the declared ``schema``; source columns are added in front. ``header_of`` gives the
+    header under which a column is published."""
     out_schema = T.StructType(SOURCE_FIELDS + list(schema.fields))
     arrow_schema = pa.schema([(f.name, _arrow_type(f.dataType)) for f in out_schema.fields])
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.xlsx")
-        .option("recursiveFileLookup", "true")
-        .load(path)
-        .select("path", F.col("modificationTime").cast("timestamp_ntz").alias("mtime"), "content")
-    )
-    return files.mapInArrow(
-        lambda it: _batches(it, sheet, header_row, schema, arrow_schema, batch_rows), out_schema
+    headers = [header_of(f.name) for f in schema.fields]
+    return files.select("path", "mtime", "content").mapInArrow(
+        lambda it: _batches(it, sheet, header_row, schema, headers, arrow_schema, batch_rows), out_schema
     )
+
+
+def sheet_headers(files: DataFrame, sheet: str, header_row: int = 1) -> list[str]:
+    """The distinct headers of ``sheet`` over all workbooks, sorted."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: set[str] = set()
+            for content in batch.column(0).to_pylist():
+                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                    found |= next((set(_header(cells)) for row_no, cells in sheet_rows(zf, sheet) if row_no == header_row), set())
+            yield pa.RecordBatch.from_pydict({"header": sorted(found)}, schema=pa.schema([("header", pa.string())]))
+
+    return sorted(r.header for r in files.select("content").mapInArrow(read, "header string").distinct().collect())
+
+
+def read_workbooks(
+    spark: SparkSession, path: str, sheet: str, schema: T.StructType, header_row: int = 1, batch_rows: int = 10_000
+) -> DataFrame:
+    """Rows of ``sheet`` in every ``.xlsx`` file under ``path``, see :func:`workbook_rows`."""
+    return workbook_rows(workbook_files(spark, path), sheet, schema, header_row, batch_rows=batch_rows)
