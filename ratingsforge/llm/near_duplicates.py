@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingsforge.llm.shingles import digest, shingle_set, signature
+from ratingsforge.llm.shingles import digest, packed, shingle_set, signature, unpacked
 from ratingsforge.plans.storage import shared_root
 
 SHORT_LIST = 128  # lists up to this length are paired out
@@ -64,7 +64,7 @@ def _signed(rows: DataFrame, words: int, coordinates: int) -> DataFrame:
 def _sets(rows: DataFrame, words: int) -> DataFrame:
     @F.pandas_udf("binary")
     def shingles(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_set(t, words).tobytes() for t in texts])
+        return pd.Series([packed(shingle_set(t, words)) for t in texts])
 
     return rows.select("id", shingles("text").alias("shingles"))
 
@@ -130,7 +130,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def similar(of_a: pd.Series, of_b: pd.Series) -> pd.Series:
         found = []
         for x, y in zip(of_a, of_b):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            x, y = unpacked(x), unpacked(y)
             both = len(np.intersect1d(x, y, assume_unique=True))
             found.append(100 * both >= percent * (len(x) + len(y) - both))
         return pd.Series(found, dtype=bool)
@@ -146,10 +146,10 @@ def _against_hubs(star: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def compare(of_a: pd.Series, of_b: pd.Series) -> pd.DataFrame:
         found = []
         for x, y in zip(of_a, of_b):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            x, y = unpacked(x), unpacked(y)
             outside = np.setdiff1d(x, y, assume_unique=True)
             prefix = len(x) - -(-percent * len(x) // 100) + 1
-            found.append((len(x), len(y), len(x) - len(outside), outside[:prefix].view(np.int64)))
+            found.append((len(x), len(y), len(x) - len(outside), outside[:prefix]))
         return pd.DataFrame(found, columns=["n", "n_hub", "both", "outside"])
 
     return _with_sets(star, sets).select("a", "b", compare("of_a", "of_b").alias("c")).select("a", "b", "c.*")
