@@ -8,12 +8,12 @@ is unchanged by a repeated row, a file read twice, files arriving out of
 order, or a batch replayed after a restart all leave the same state.
 
 Each micro-batch carries the schools whose picks changed. ``foreachBatch``
-turns them into full fact rows (joined to the school totals and the rating
-history, which are computed once and checkpointed) and writes them as the
-batch's change set, replacing any earlier attempt of the same batch. The
-table is read as the latest change per (school_code, academic_year): an
-upsert in which a row built from a later file replaces the whole earlier
-row. The result equals the batch build of the fact over all rows read.
+parses their measures and writes them as the batch's change set, replacing any
+earlier attempt of the same batch. The table is read as the latest change per
+(school_code, academic_year), an upsert in which a row built from a later file
+replaces the whole earlier row, joined to the school totals and the rating history
+as they are at that moment. The result equals the batch build of the fact over all
+rows read.
 """
 
 from __future__ import annotations
@@ -22,35 +22,40 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ratingsforge.operators import history as hi
 from ratingsforge.operators import loading as ld
-from ratingsforge.plans.storage import shared_root
+from ratingsforge.plans.storage import write_table
 from ratingsforge.sources.sheets import DETAIL_SCHEMA
 
 UPSERT_KEY = ("school_code", "academic_year")
 REPORT_YEAR = 2024
 
 
-def detail_file_stream(spark: SparkSession, incoming: str, files_per_batch: int = 1) -> DataFrame:
-    """Detail rows of the Parquet files under ``incoming`` as a stream,
-    ``files_per_batch`` files per micro-batch."""
+def detail_file_stream(spark: SparkSession, incoming: str, bytes_per_batch: int = 1 << 30) -> DataFrame:
+    """Detail rows of the Parquet files under ``incoming`` as a stream of
+    micro-batches of about ``bytes_per_batch``, however many files that takes."""
     return (
         spark.readStream.schema(DETAIL_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .option("recursiveFileLookup", "true")
         .parquet(incoming)
     )
 
 
+def _indicators(picks: DataFrame, year: int) -> DataFrame:
+    return ld.indicators_from_picks(picks).withColumn("academic_year", F.lit(year))
+
+
+def _change_schema(spark: SparkSession, year: int) -> StructType:
+    """Columns of a change set."""
+    none = spark.createDataFrame([], DETAIL_SCHEMA)
+    return _indicators(ld.indicator_picks(ld.school_detail(none)), year).schema
+
+
 def start_performance_upserts(
-    spark: SparkSession,
-    incoming: str,
-    totals: DataFrame,
-    school_wide: DataFrame,
-    out_dir: str,
-    year: int = REPORT_YEAR,
-    files_per_batch: int = 1,
+    spark: SparkSession, incoming: str, out_dir: str, year: int = REPORT_YEAR, bytes_per_batch: int = 1 << 30
 ) -> StreamingQuery:
     """Start the stream that upserts the school performance table under
     ``out_dir`` from the detail files arriving in ``incoming``.
@@ -60,16 +65,11 @@ def start_performance_upserts(
     ``out_dir/_checkpoint``, so a stopped run resumes where it left off.
     """
     out = out_dir.rstrip("/")
-    picks = ld.indicator_picks(ld.school_detail(detail_file_stream(spark, incoming, files_per_batch)))
-    shared_root(spark)  # the checkpoint folder for the two static inputs below
-    school_totals = ld.school_totals(totals).checkpoint()
-    history = hi.school_history(school_wide).checkpoint()
+    picks = ld.indicator_picks(ld.school_detail(detail_file_stream(spark, incoming, bytes_per_batch)))
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        indicators = ld.indicators_from_picks(changed)
-        rows = ld.fact_performance(ld.school_performance_wide(indicators, school_totals, history, year))
-        # Overwrite: a replay of the same batch after a stop replaces its own attempt.
-        rows.write.mode("overwrite").parquet(f"{out}/changes/batch_id={batch_id}")
+        # A replay of the same batch after a stop replaces its own attempt.
+        write_table(_indicators(changed, year), f"{out}/changes/batch_id={batch_id}")
 
     return (
         picks.writeStream.outputMode("update")
@@ -90,25 +90,32 @@ def _latest_snapshot(spark: SparkSession, out: str) -> int | None:
     return marks.agg(F.max("upto")).first()[0]
 
 
-def read_performance_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The upserted table: the latest change of each key, starting from the
-    newest complete snapshot and reading only the change sets after it."""
-    out = out_dir.rstrip("/")
-    cols = list(ld.FACT_PERFORMANCE_COLUMNS)
-    changes = spark.read.parquet(f"{out}/changes")
+def _latest_changes(spark: SparkSession, out: str, year: int) -> DataFrame:
+    """The latest change of each key, starting from the newest complete
+    snapshot and reading only the change sets after it."""
+    schema = _change_schema(spark, year)
+    try:
+        changes = spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(f"{out}/changes")
+    except AnalysisException:  # no file has arrived yet
+        return spark.createDataFrame([], schema)
     upto = _latest_snapshot(spark, out)
     if upto is not None:
-        base = spark.read.parquet(f"{out}/snapshots/upto={upto}").select(*cols, F.lit(upto).alias("batch_id"))
-        changes = changes.filter(F.col("batch_id") > upto).select(*cols, "batch_id").unionByName(base)
-    return (
-        changes.groupBy(*UPSERT_KEY)
-        .agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("r"))
-        .select("r.*")
-    )
+        base = spark.read.schema(schema).parquet(f"{out}/snapshots/upto={upto}").withColumn("batch_id", F.lit(upto))
+        changes = changes.filter(F.col("batch_id") > upto).unionByName(base)
+    latest = F.max_by(F.struct(*schema.names), F.col("batch_id")).alias("r")
+    return changes.groupBy(*UPSERT_KEY).agg(latest).select("r.*")
+
+
+def read_performance_table(
+    spark: SparkSession, out_dir: str, totals: DataFrame, school_wide: DataFrame, year: int = REPORT_YEAR
+) -> DataFrame:
+    """The upserted table with the current totals and ratings."""
+    changes = _latest_changes(spark, out_dir.rstrip("/"), year)
+    return ld.fact_performance(ld.school_performance_wide(changes, ld.school_totals(totals), hi.school_history(school_wide), year))
 
 
-def snapshot_performance_table(spark: SparkSession, out_dir: str) -> int | None:
-    """Write the table as it stands as a snapshot covering every change set
+def snapshot_performance_table(spark: SparkSession, out_dir: str, year: int = REPORT_YEAR) -> int | None:
+    """Write the measures as they stand as a snapshot covering every change set
     written so far, then its marker; return the batch id it covers.
 
     Reads after it skip the change sets it covers (they are pruned by their
@@ -120,32 +127,19 @@ def snapshot_performance_table(spark: SparkSession, out_dir: str) -> int | None:
     upto = spark.read.parquet(f"{out}/changes").agg(F.max("batch_id")).first()[0]
     if upto is None:
         return None
-    table = read_performance_table(spark, out)
-    table.write.mode("overwrite").parquet(f"{out}/snapshots/upto={upto}")
+    write_table(_latest_changes(spark, out, year), f"{out}/snapshots/upto={upto}")
     spark.createDataFrame([(upto,)], "upto long").write.mode("overwrite").json(f"{out}/snapshots_done/upto={upto}")
     return upto
 
 
 def merge_detail_files(
-    spark: SparkSession,
-    incoming: str,
-    totals: DataFrame,
-    school_wide: DataFrame,
-    out_dir: str,
-    year: int = REPORT_YEAR,
-    files_per_batch: int = 1,
+    spark: SparkSession, incoming: str, totals: DataFrame, school_wide: DataFrame, out_dir: str,
+    year: int = REPORT_YEAR, bytes_per_batch: int = 1 << 30,
 ) -> DataFrame:
     """Run the upsert stream over the files now in ``incoming`` and return
     the resulting table."""
-    query = start_performance_upserts(spark, incoming, totals, school_wide, out_dir, year, files_per_batch)
+    query = start_performance_upserts(spark, incoming, out_dir, year, bytes_per_batch)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    try:
-        return read_performance_table(spark, out_dir)
-    except AnalysisException:
-        # No file has arrived yet, so no batch has written: the table is empty.
-        no_rows = ld.indicator_picks(ld.school_detail(spark.createDataFrame([], DETAIL_SCHEMA)))
-        wide = ld.school_performance_wide(ld.indicators_from_picks(no_rows), ld.school_totals(totals),
-                                          hi.school_history(school_wide), year)
-        return ld.fact_performance(wide)
+    return read_performance_table(spark, out_dir, totals, school_wide, year)

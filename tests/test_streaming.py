@@ -4,6 +4,8 @@ a second run after more files arrive."""
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from ratingsforge.operators import history as hi
 from ratingsforge.operators import loading as ld
 from ratingsforge.sources.sheets import DETAIL_SCHEMA, SCHOOL_WIDE_SCHEMA, TOTALS_SCHEMA
@@ -74,13 +76,18 @@ def test_stream_equals_batch_and_survives_repeats(spark, scratch):
     # A snapshot leaves the table as it is, and later files apply on top of it.
     covered = snapshot_performance_table(spark, out)
     assert covered is not None
-    assert Counter(map(tuple, read_performance_table(spark, out).collect())) == final
+    assert Counter(map(tuple, read_performance_table(spark, out, totals, wide).collect())) == final
     newest = [detail_row(8, file="r_rev4.xlsx", INDICATOR="ACH", PCT_PTS_EARN=num(47), ACH_N_VALID=num(27))]
     _write(spark, f"{incoming}/4", newest)
     got = merge_detail_files(spark, incoming, totals, wide, out)
     assert Counter(map(tuple, got.collect())) == _batch_fact(spark, original + amended + later + newest, totals, wide)
     assert snapshot_performance_table(spark, out) > covered
 
+    # New totals reach rows whose detail files did not change.
+    revised = totals.withColumn("PTS_EARN_WEIGHTED", F.struct(F.lit(45.0).alias("num"), F.lit(None).cast("string").alias("txt")))
+    got = merge_detail_files(spark, incoming, revised, wide, out)
+    assert {r.school_code: r.pts_earned_wtd for r in got.collect()}["00000011"] == 45.0
+
 
 def test_stream_without_files_gives_an_empty_table(spark, scratch):
     import os
