@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratingsforge.functions.tiers import (
     COARSE_OTHER,
+    contains_ci,
     tier_label,
     tier_label_coarse,
     tier_rank,
@@ -109,19 +110,22 @@ def report_ratings(history: DataFrame, min_year: int = MIN_TREND_YEAR) -> DataFr
 
 # Consecutive rated years on a plan at which the state must act.
 CLOCK_LIMIT = 5
+# A published text that stands for no rating.
+UNRATED = "insufficient state data"
 
 
 def accountability_clock(history: DataFrame, limit: int = CLOCK_LIMIT) -> DataFrame:
     """Per school and rated year: how many consecutive rated years the school
     has been on a Priority Improvement or Turnaround plan, ending that year.
 
-    A year without a rating (no row) pauses the count; a rated year off
+    A year without a rating pauses the count and has no row; so does one for
+    which the state had too little data to rate the school. A rated year off
     those plans resets it to 0. A school listed under several districts in
     one year counts once, with the rating of its lowest district code.
     ``at_limit`` marks counts of ``limit`` years or more.
     """
     yearly = (
-        history.filter(F.col("entity_type") == "SCHOOL")
+        history.filter((F.col("entity_type") == "SCHOOL") & ~contains_ci("final_rating", UNRATED))
         .groupBy("school_code", "academic_year")
         .agg(F.min_by("final_rating", "district_code").alias("final_rating"))
         .withColumn("on_plan", tier_rank("final_rating").isin(1, 2).cast("int"))

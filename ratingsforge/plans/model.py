@@ -144,10 +144,12 @@ class AccountabilityModel:
     @cached_property
     def rating_tiers(self) -> DataFrame:
         s = self.sheets
-        school_cols = [c for c in s.school_wide.columns if c.startswith("FINAL_RATING_")]
+        school_years = [c for c in s.school_wide.columns if c.startswith("FINAL_RATING_")]
+        district_years = [c for c, _ in district_year_columns(s.district_wide)]
         sources = [s.detail.select("RATING_FINAL")]
-        sources += [s.school_wide.select(c) for c in school_cols]
-        sources += [s.district_wide.select(c) for c, _ in district_year_columns(s.district_wide)]
+        for wide, years in ((s.school_wide, school_years), (s.district_wide, district_years)):
+            if years:
+                sources.append(wide.select(F.explode(F.array(*years))))
         return tr.rating_tiers(*sources)
 
     # --------------------------------------------------------------- views

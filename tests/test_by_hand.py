@@ -1,5 +1,7 @@
 """Reports over a few made-up rows whose results are worked out by hand."""
 
+import re
+
 import pytest
 
 from ratingsforge.operators import equity as eq
@@ -167,3 +169,20 @@ def test_a_year_loaded_again_replaces_only_itself(spark, data_root, scratch):
     jobs.load_yearly_indicators(sheets, f"{scratch}", [2023])
     again = jobs.read_table(spark, f"{scratch}/indicators", yr.INDICATOR_SCHEMA)
     assert {tuple(r) for r in again.collect()} == first and {r[1] for r in first} == {2022, 2023, 2024}
+
+
+def test_a_year_the_state_could_not_rate_pauses_the_clock(spark):
+    from ratingsforge.operators.trends import accountability_clock
+
+    ratings = {2019: "Turnaround Plan", 2020: "Insufficient State Data: Low Participation", 2021: "Priority Improvement Plan", 2022: "Performance Plan"}
+    rows = [("SCHOOL", "0000001", HILL, y, r) for y, r in ratings.items()]
+    history = spark.createDataFrame(rows, "entity_type string, district_code string, school_code string, academic_year int, final_rating string")
+    assert {r.academic_year: r.clock_years for r in accountability_clock(history).collect()} == {2019: 1, 2021: 2, 2022: 0}
+
+
+def test_each_rating_sheet_is_scanned_once(spark, data_root, capsys):
+    from ratingsforge.plans import queries
+
+    queries.rating_tiers(spark, f"{data_root}/sf0.001").explain(mode="formatted")
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"\(\d+\) Scan parquet", plan)) == 3

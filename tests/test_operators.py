@@ -181,10 +181,10 @@ def test_indicator_anomalies_follow_each_indicator(spark):
     years = spark.createDataFrame(
         [("A", "0000001", y, float(v), None, None, None, None) for y, v in [(2022, 50), (2023, 55), (2024, 40)]]
         + [("B", "0000001", y, float(v), None, None, None, None) for y, v in [(2022, 50), (2024, 52)]],
-        "school_code string, district_code string, academic_year int, ach_pct_pts_earned double, "
-        "gro_median_sgp double, grad_rate_4yr double, dropout_rate double, pwr_rate double",
+        "school_code string, district_code string, academic_year int, achievement double, "
+        "growth double, graduation double, dropout double, readiness double",
     )
-    got = {(r.school_code, r.year_to): (r.year_from, r.yoy_change) for r in an.indicator_anomalies(years).collect()}
+    got = {(r.school_code, r.academic_year): (r.year_from, r.yoy_change) for r in an.indicator_anomalies(years).collect()}
     assert got == {("A", 2023): (2022, 5.0), ("A", 2024): (2023, -15.0), ("B", 2024): (2022, 2.0)}
 
 

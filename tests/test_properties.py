@@ -82,19 +82,19 @@ school_years = st.lists(
 
 
 def _brute_indicator_anomalies(rows):
-    """Per school and indicator, each valued year against the previous valued
-    year; z within indicator and year (population deviation)."""
+    """Per school and indicator, each year against the school's previous year where
+    both have a value; z within indicator and year (population deviation)."""
     out = []
     for ind, pos in (("achievement", 2), ("growth", 3)):
         by_school = defaultdict(list)
         for r in rows:
-            if r[pos] is not None:
-                by_school[r[0]].append((r[1], r[pos]))
+            by_school[r[0]].append((r[1], r[pos]))
         changes = []
         for school, vals in by_school.items():
-            vals.sort()
+            vals.sort(key=lambda v: v[0])
             for (y0, v0), (y1, v1) in zip(vals, vals[1:]):
-                changes.append((school, ind, y0, y1, v0, v1, v1 - v0))
+                if v0 is not None and v1 is not None:
+                    changes.append((school, ind, y0, y1, v0, v1, v1 - v0))
         by_year = defaultdict(list)
         for c in changes:
             by_year[c[3]].append(c[6])
@@ -102,7 +102,7 @@ def _brute_indicator_anomalies(rows):
             vals = by_year[c[3]]
             mean = sum(vals) / len(vals)
             sd = math.sqrt(sum((v - mean) ** 2 for v in vals) / len(vals))
-            z = (c[6] - mean) / sd if sd > 0 else None
+            z = (c[6] - mean) / sd if min(vals) < max(vals) else None
             flagged = int(z is not None and abs(z) >= 2.0)
             out.append((*c, z, flagged))
     return out
@@ -113,11 +113,11 @@ def _brute_indicator_anomalies(rows):
 def test_indicator_anomalies_match_brute_force(spark, rows):
     df = spark.createDataFrame(
         [(s, "0000001", y, a, g, None, None, None) for s, y, a, g in rows],
-        "school_code string, district_code string, academic_year int, ach_pct_pts_earned double, "
-        "gro_median_sgp double, grad_rate_4yr double, dropout_rate double, pwr_rate double",
+        "school_code string, district_code string, academic_year int, achievement double, "
+        "growth double, graduation double, dropout double, readiness double",
     )
     got = sorted(
-        (r.school_code, r.indicator, r.year_from, r.year_to, r.value_from, r.value_to, r.yoy_change,
+        (r.school_code, r.indicator, r.year_from, r.academic_year, r.prior_value, r.current_value, r.yoy_change,
          r.zscore, r.is_anomaly)
         for r in an.indicator_anomalies(df).collect()
     )
