@@ -137,19 +137,26 @@ def district_score_changes(scores_wide: DataFrame, years: tuple[int, ...] = (202
         typed = finite(cell["num"])
         return F.when(cell["num"].isNotNull(), F.when(typed <= 1, typed * 100).otherwise(typed)).otherwise(percent_from_text(cell["txt"]))
 
-    entries = F.array(*(F.struct(F.lit(y).alias("academic_year"), score(y).alias("value_to")) for y in years))
-    listed = scores_wide.select(
-        pad_code("DISTRICT_NUMBER", DISTRICT_CODE_WIDTH).alias("district_code"), "DISTRICT_NAME", "SRC_FILE", "SRC_ROW", F.inline(entries)
-    ).where("value_to IS NOT NULL")
-    picked = listed.groupBy("district_code", "academic_year").agg(
-        F.min_by(F.struct(F.col("DISTRICT_NAME").alias("district_name"), "value_to"), source_order()).alias("r")
-    ).select("district_code", "academic_year", "r.*")
-    before = Window.partitionBy("district_code").orderBy("academic_year")
-    prior = F.lag(F.struct("academic_year", "value_to")).over(before)
-    return picked.withColumn("prior", prior).where("prior IS NOT NULL").select(
-        "district_code", "district_name", "academic_year", F.col("prior.academic_year").alias("year_from"),
-        F.col("prior.value_to").alias("value_from"), "value_to", (F.col("value_to") - F.col("prior.value_to")).alias("yoy_change"),
-    )
+    code = pad_code("DISTRICT_NUMBER", DISTRICT_CODE_WIDTH).alias("district_code")
+    scored = scores_wide.select(code, "DISTRICT_NAME", "SRC_FILE", "SRC_ROW", *(score(y).alias(f"s{y}") for y in years))
+    picked = scored.groupBy("district_code").agg(*(
+        F.min_by(
+            F.struct(F.lit(y).alias("year"), F.col("DISTRICT_NAME").alias("name"), F.col(f"s{y}").alias("score")),
+            F.when(F.col(f"s{y}").isNotNull(), source_order()),
+        ).alias(f"y{y}")
+        for y in years
+    ))
+    changes = [
+        F.struct(
+            F.col(f"y{y}.name").alias("district_name"), F.col(f"y{y}.year").alias("academic_year"),
+            F.coalesce(*(F.col(f"y{e}.year") for e in reversed(years[:i]))).alias("year_from"),
+            F.coalesce(*(F.col(f"y{e}.score") for e in reversed(years[:i]))).alias("value_from"),
+            F.col(f"y{y}.score").alias("value_to"),
+        )
+        for i, y in enumerate(years) if i
+    ]
+    found = picked.select("district_code", F.inline(F.array(*changes))).where("value_to IS NOT NULL AND value_from IS NOT NULL")
+    return found.withColumn("yoy_change", F.col("value_to") - F.col("value_from"))
 
 
 def composite_reconciliation(totals: DataFrame, history: DataFrame, year: int) -> DataFrame:
