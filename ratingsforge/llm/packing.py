@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import functools
 import zlib
-from bisect import bisect_right, insort
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np

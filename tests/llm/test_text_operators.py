@@ -56,7 +56,7 @@ def test_token_counts_equal_the_tokenizer(spark, odd, none):
 
 def test_packing_rebuilds_every_document(spark, odd, none):
     tokenizer, size = Tokenizer.from_file(vocabulary()), 100
-    got = packed_sequences(spark, odd.where("doc_id < 10").union(odd.where("doc_id > 9")).dropDuplicates(["doc_id"]), vocabulary(), size).collect()
+    got = packed_sequences(spark, odd.dropDuplicates(["doc_id"]), vocabulary(), size).collect()
     pieces, filled = {}, {}
     for r in got:
         pieces.setdefault(r.doc_id, []).append(r)
