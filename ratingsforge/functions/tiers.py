@@ -107,7 +107,8 @@ def achievement_without_growth(mgp: Column | str, percentile: Column | str) -> C
 
 def anomaly_flag(zscore: Column | str, threshold: float = 2.0) -> Column:
     """1 when |z| >= threshold; a NULL z-score is never flagged."""
-    return flag(F.abs(_col(zscore)) >= threshold)
+    z = F.nanvl(_col(zscore).cast("double"), F.lit(None).cast("double"))  # NaN would count as large
+    return flag(F.abs(z) >= threshold)
 
 
 def anomaly_direction(is_anomaly: Column | str, change: Column | str) -> Column:

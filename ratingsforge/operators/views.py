@@ -33,19 +33,10 @@ def _enriched_columns(fact_columns: list[str]) -> list[str]:
     return ["district_code", "school_code", *rest, *SCHOOL_NAME_COLUMNS, "district_name"]
 
 
-def star_enrich(fact: DataFrame, dim_school: DataFrame, dim_district: DataFrame) -> DataFrame:
-    """Fact rows whose school and own district exist, with school and district names."""
-    return fact.join(
-        dim_school.select("school_code", *SCHOOL_NAME_COLUMNS), "school_code"
-    ).join(dim_district.select("district_code", "district_name"), "district_code").select(
-        *_enriched_columns(fact.columns)
-    )
-
-
 def enrich_with_district(fact_with_school: DataFrame, dim_district: DataFrame) -> DataFrame:
-    """As :func:`star_enrich` for fact rows that already carry their school's
-    dimension columns (built by the same per-school aggregation, so every
-    fact school is in the school dimension): only the district join remains."""
+    """Fact rows whose own district exists, with school and district names. The
+    rows already carry their school's dimension columns (built by the same per-school
+    aggregation, so every fact school is in the school dimension)."""
     fact = fact_with_school.select(*FACT_PERFORMANCE_COLUMNS, *SCHOOL_NAME_COLUMNS)
     return fact.join(dim_district.select("district_code", "district_name"), "district_code").select(
         *_enriched_columns(FACT_PERFORMANCE_COLUMNS)

@@ -9,8 +9,6 @@ in parallel.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,13 +35,6 @@ def write_csv_dataset(df: DataFrame, path: str) -> int:
     return int(obs.get["rows"])
 
 
-def write_csv_datasets(spark: SparkSession, datasets: Mapping[str, DataFrame], folder: str) -> DataFrame:
-    """Write each named dataset under ``folder``; return (dataset, row_count)."""
-    counts = [(name, write_csv_dataset(df, f"{folder.rstrip('/')}/{name}")) for name, df in datasets.items()]
-    schema = T.StructType([T.StructField("dataset", T.StringType()), T.StructField("row_count", T.LongType())])
-    return spark.createDataFrame(counts, schema)
-
-
 def read_csv_dataset(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a written dataset with its declared schema (never inferred)."""
     return (

@@ -1,6 +1,5 @@
 """Row-level expressions on small hand-made cells, including odd ones."""
 
-import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -119,6 +118,4 @@ def test_pad_code_keeps_long_codes(spark):
 
 def test_nan_never_flags(spark):
     df = spark.createDataFrame([(float("nan"),)], "z double")
-    z = F.when(~F.isnan("z"), F.col("z"))
-    assert df.select(anomaly_flag(z).alias("f")).first().f == 0
-    assert math.isnan(df.first().z)
+    assert df.select(anomaly_flag("z").alias("f")).first().f == 0
