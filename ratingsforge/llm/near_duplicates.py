@@ -9,12 +9,10 @@ coordinates.
 3. Classes that meet are compared on their full signatures (collisions are
    counted), and those with ``t`` matches or more on their full shingle sets.
 4. A long posting list is never paired out. Its members are compared with its
-   hub, the most central document that has the pair. All pairs that two members
-   of a long list have in common are frequent, so both agree with the hub on ``t``
-   coordinates as well; others are left to their own lists. Two members can then be
-   similar without being similar to the hub only if they share a shingle that the
-   hub lacks, or if both are nearly contained in it. So members are posted again
-   under such shingles, and the same steps follow, until all lists are short.
+   hub, the most central document that has the pair, however little they agree with
+   it. Two members can be similar without being similar to the hub only if they share
+   a shingle that the hub lacks, or if both are nearly contained in it. So members are
+   posted again under such shingles, and the same steps follow, until all lists are short.
 5. Links are joined to components by repeated exchanges of smallest neighbours.
 """
 
@@ -71,7 +69,7 @@ def _sets(rows: DataFrame, words: int) -> DataFrame:
 
 def _rarest(classes: DataFrame, matches: int) -> tuple[DataFrame, DataFrame]:
     """Postings (key, id, weight, sketch) under each class's rarest pairs, and
-    the hub (key, b, sb) of every pair that many classes have.
+    the hub (key, b) of every pair that many classes have.
 
     A pair that only one class has needs no posting but takes its place in the
     prefix. ``weight`` is high for classes whose pairs are frequent.
@@ -82,20 +80,19 @@ def _rarest(classes: DataFrame, matches: int) -> tuple[DataFrame, DataFrame]:
         F.sort_array(F.collect_list(F.struct("n", "key"))).alias("pairs"), F.sum(F.log("n")).alias("weight")
     )
     own = own.join(classes.select("id", "sketch"), "id").checkpoint()
-    frequent = own.select("id", "weight", "sketch", F.explode(F.filter("pairs", lambda p: p.n > SHORT_LIST)).alias("pair"))
+    frequent = own.select("id", "weight", F.explode(F.filter("pairs", lambda p: p.n > SHORT_LIST)).alias("pair"))
     room = F.size("pairs") - (matches - 1)  # prefix length less the pairs of this class alone
     postings = (
         own.where(room > 0)
         .select(F.explode(F.slice("pairs", F.lit(1), room)).alias("pair"), "id", "weight", "sketch")
         .select("pair.key", "id", "weight", "sketch")
     )
-    return postings, _central(frequent.select("pair.key", "id", "weight", "sketch"))
+    return postings, _central(frequent.select("pair.key", "id", "weight"))
 
 
 def _central(lists: DataFrame) -> DataFrame:
-    """The member ``b`` of greatest weight per list, and its sketch ``sb``."""
-    hubs = lists.groupBy("key").agg(F.max(F.struct("weight", "id", "sketch")).alias("hub"))
-    return hubs.select("key", F.col("hub.id").alias("b"), F.col("hub.sketch").alias("sb"))
+    """The member ``b`` of greatest weight per list."""
+    return lists.groupBy("key").agg(F.max(F.struct("weight", "id")).alias("hub")).select("key", F.col("hub.id").alias("b"))
 
 
 def _agreeing(a: str, b: str) -> Column:
@@ -111,10 +108,9 @@ def _paired(lists: DataFrame, matches: int) -> DataFrame:
     return met.select("a", "b").distinct()
 
 
-def _star(lists: DataFrame, hubs: DataFrame, matches: int) -> DataFrame:
-    """Members ``a`` of a list with the list's hub ``b``, where they agree on enough coordinates."""
-    met = lists.join(hubs, "key").where((F.col("id") != F.col("b")) & (_agreeing("sketch", "sb") >= matches))
-    return met.select(F.col("id").alias("a"), "b").distinct()
+def _star(lists: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Every member ``a`` of a list with the list's hub ``b``."""
+    return lists.join(hubs, "key").where("id != b").select(F.col("id").alias("a"), "b").distinct()
 
 
 def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -183,7 +179,7 @@ def _links(rows: DataFrame, classes: DataFrame, words: int, percent: int, coordi
         return sized.where(F.col("n") <= SHORT_LIST), sized.where(F.col("n") > SHORT_LIST)
 
     short, long = by_length(postings)
-    pairs, star = _paired(short, matches).checkpoint(), _star(long, hubs, matches).checkpoint()
+    pairs, star = _paired(short, matches).checkpoint(), _star(long, hubs).checkpoint()
     needed = pairs.union(star).select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = _sets(rows.join(needed, "id", "left_semi"), words).checkpoint()
     links, candidates = [], [pairs]
@@ -195,7 +191,7 @@ def _links(rows: DataFrame, classes: DataFrame, words: int, percent: int, coordi
         outside = compared.select(F.col("a").alias("id"), "b", F.explode("outside").alias("shingle"))
         short, long = by_length(outside.select(F.xxhash64("b", "shingle").alias("key"), "id").join(members, "id"))
         candidates += [_paired(short, matches), _contained_pairs(compared, percent)]
-        star = _star(long, _central(long), matches).checkpoint()
+        star = _star(long, _central(long)).checkpoint()
     every = functools.reduce(DataFrame.union, candidates).distinct()
     return functools.reduce(DataFrame.union, links, _similar(every, sets, percent))
 

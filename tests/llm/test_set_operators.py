@@ -64,6 +64,24 @@ def test_long_posting_lists_lose_no_link(spark, texts, monkeypatch):
     assert result(nd.near_duplicates(spark, docs)) == expected_groups(texts)
 
 
+def test_members_unlike_their_hub_keep_their_links(spark, monkeypatch):
+    """Texts that mix two wordings of each of 40 places: any wording is frequent, most
+    texts are about half alike, and each has one partner that differs at three places."""
+    monkeypatch.setattr(nd, "SHORT_LIST", 4)
+    rng = random.Random(3)
+    plain = [f"w{i}" for i in range(320)]
+    mixed = lambda choice: " ".join(f"{w}x" if i % 8 == 0 and choice[i // 8] else w for i, w in enumerate(plain))
+    texts = {}
+    for _ in range(40):
+        choice = [rng.random() < 0.5 for _ in range(40)]
+        partner = choice.copy()
+        for at in rng.sample(range(40), 3):
+            partner[at] = not partner[at]
+        texts |= {len(texts): mixed(choice), len(texts) + 1: mixed(partner)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert result(nd.near_duplicates(spark, docs)) == expected_groups(texts)
+
+
 def test_near_duplicates_of_nothing(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert nd.near_duplicates(spark, docs).collect() == []
