@@ -3,8 +3,9 @@
 Texts are turned into templates: numbers, capitalised names and units of measure
 become typed placeholders. Windows of template words are hashed and joined
 between documents and benchmark. A document that holds enough of an item's
-windows in a row is a candidate, and its slots are then checked: what stands for
-one value of the item must be one value in the document, too.
+windows is a candidate, and its slots are then checked: what stands for one value
+of the item must be one value in the document, too. Words may be missing or added
+between windows, so each slot is looked up where a found window covers it.
 
 A text in capitals shows no names, so items are also posted with their names as
 ordinary words.
@@ -75,6 +76,11 @@ def _slots(template: Column, words: Column) -> Column:
     )
 
 
+def _run_over(slot: Column) -> Column:
+    """The first of ``runs`` with a window over a slot, else null."""
+    return F.get(F.filter("runs", lambda r: F.exists(r.places, lambda p: p.between(slot - WINDOW + 1, slot))), F.lit(0))
+
+
 def contaminated_documents(
     spark: SparkSession, documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
     item_key: str = "item_id", item_text: str = "text",
@@ -82,7 +88,7 @@ def contaminated_documents(
     """Per document and benchmark item that it holds: both keys, ``coverage``
     (share of the item's windows found), ``first_word`` (where the item would start in
     the document), ``slots`` (placeholders of the item) and ``consistency`` (share of
-    them that agree with one replacement per value).
+    those in found windows that agree with one replacement per value).
 
     Clean documents have no row. Null texts and items with fewer than eight words match
     nothing. Rows that repeat a key count as one document; other columns are ignored.
@@ -98,22 +104,25 @@ def contaminated_documents(
     candidates = (
         posted.join(windows, "hash")
         .groupBy("id", "item", "n_windows", (F.col("at") - F.col("place")).alias("start"))
-        .agg(F.count_distinct("place").alias("found"))
+        .agg(F.collect_set("place").alias("places"))
         .groupBy("id", "item", "n_windows")
-        .agg(F.max(F.struct("found", "start")).alias("best"), F.sum("found").alias("found"))
-        .select("id", "item", F.least(F.col("found") / F.col("n_windows"), F.lit(1.0)).alias("coverage"), "best.start")
+        .agg(F.collect_list(F.struct(F.size("places").alias("found"), "start", "places")).alias("runs"), F.sum(F.size("places")).alias("found"))
+        .select("id", "item", F.least(F.col("found") / F.col("n_windows"), F.lit(1.0)).alias("coverage"),
+                F.sort_array("runs", asc=False).alias("runs"))
         .where(F.col("coverage") >= LEAST_COVERAGE)
     )
     of_items = items.select("item", _slots(template_words(F.col("words")), F.split("words", " ")).alias("slots"))
     checked = candidates.join(of_items, "item").join(rows, "id").withColumn("words", plain_words(F.col("text")))
-    # (item value, document value) for every slot that lies inside the document
+    # (item value, document value) for every slot in a found window, by the longest run of windows that covers it
     filled = checked.select(
-        "id", "item", "coverage", "start", F.size("slots").alias("slots"),
+        "id", "item", "coverage", "runs", F.col("runs")[0]["start"].alias("start"), F.size("slots").alias("slots"),
         F.explode(F.array(F.struct(F.col("slots").alias("s"), F.split("words", " ").alias("w")))).alias("x"),
     ).withColumn(
         "pairs",
         F.filter(
-            F.transform("x.s", lambda s: F.struct(s.value.alias("a"), F.lower(F.get(F.col("x.w"), s.place + F.col("start"))).alias("b"))),
+            F.transform("x.s", lambda s: F.struct(
+                s.value.alias("a"), F.lower(F.get(F.col("x.w"), s.place + _run_over(s.place)["start"])).alias("b")
+            )),
             lambda p: p.b.isNotNull(),
         ),
     )
