@@ -3,8 +3,8 @@
 A regular expression proposes spans of each kind. A checksum or range rule
 confirms them: Luhn for cards, mod 97 for bank accounts, parts up to 255 for
 network addresses. Words such as "phone" shortly before a span raise its score,
-and kinds that are weak by themselves count only with such a word. Everything
-runs inside Spark SQL.
+and kinds that are weak by themselves count only with such a word. A word before a
+list of spans holds for all of them. Everything runs inside Spark SQL.
 """
 
 from __future__ import annotations
@@ -112,9 +112,32 @@ MORE_KINDS = (
 )
 
 
-def _score(kind: Kind, before: Column) -> Column:
-    near = F.lower(F.right(before, F.lit(CONTEXT_CHARS)))
-    return F.lit(kind.score) + F.when(near.rlike(kind.context), F.lit(kind.context_score)).otherwise(F.lit(0.0))
+def _scores(kind: Kind, pieces: Column) -> Column:
+    """The score of the match after each piece of a text split at its matches.
+
+    The context is the text before the match without earlier matches and the marks
+    between them, so that long lists stay in reach of the word before them.
+    """
+    start = F.struct(F.lit("").alias("near"), F.expr("cast(array() as array<double>)").alias("scores"))
+
+    def step(state: Column, piece: Column) -> Column:
+        longer = F.right(F.concat_ws(" ", state.near, piece), F.lit(CONTEXT_CHARS))
+
+        def scored(near: Column) -> Column:
+            more = F.when(F.lower(near).rlike(kind.context), F.lit(kind.context_score)).otherwise(F.lit(0.0))
+            return F.struct(near.alias("near"), F.concat(state.scores, F.array(F.lit(kind.score) + more)).alias("scores"))
+
+        return bind(F.when(piece.rlike(r"[\p{L}\p{N}]"), longer).otherwise(state.near), scored)
+
+    return F.aggregate(pieces, start, step, lambda s: s.scores)
+
+
+def _matched(kind: Kind, text: Column, matches: Column) -> Column:
+    """The text in pieces: array<struct<before, span, score>>; the last piece has no span."""
+    return bind(
+        F.split(text, kind.pattern, -1),
+        lambda before: F.arrays_zip(before.alias("before"), matches.alias("span"), _scores(kind, before).alias("score")),
+    )
 
 
 def _accepted(kind: Kind, span: Column, score: Column) -> Column:
@@ -127,20 +150,19 @@ def spans(kind: Kind, text: Column) -> Column:
     none = F.expr("cast(array() as array<struct<kind:string,start:bigint,end:bigint,score:double>>)")
 
     def place(matches: Column) -> Column:
-        pieces = F.arrays_zip(F.split(text, kind.pattern, -1).alias("before"), matches.alias("span"))
         start = F.struct(F.lit(0).cast("long").alias("at"), none.alias("found"))
 
         def step(state: Column, piece: Column) -> Column:
             begin = state.at + F.length(piece["before"])
             end = begin + F.length(F.coalesce(piece["span"], F.lit("")))
-            score = _score(kind, piece["before"])
+            score = piece["score"]
             found = F.struct(F.lit(kind.name).alias("kind"), begin.alias("start"), end.alias("end"), score.alias("score"))
             keep = piece["span"].isNotNull() & _accepted(kind, piece["span"], score)
             return F.struct(
                 end.cast("long").alias("at"), F.when(keep, F.concat(state.found, F.array(found))).otherwise(state.found).alias("found")
             )
 
-        return F.when(F.size(matches) == 0, none).otherwise(F.aggregate(pieces, start, step, lambda s: s.found))
+        return F.when(F.size(matches) == 0, none).otherwise(F.aggregate(_matched(kind, text, matches), start, step, lambda s: s.found))
 
     proposed = bind(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), place)
     return F.when(kind.hint(text), proposed).otherwise(none)
@@ -149,13 +171,13 @@ def spans(kind: Kind, text: Column) -> Column:
 def _without(kind: Kind, text: Column) -> Column:
     """The text with the accepted spans of one kind replaced by its name in brackets."""
 
-    def piece(before: Column, span: Column) -> Column:
-        accepted = span.isNotNull() & _accepted(kind, span, _score(kind, before))  # the last piece has no span
-        mark = F.when(accepted, F.lit(f"[{kind.name.upper()}]")).otherwise(span)
-        return F.concat(before, F.coalesce(mark, F.lit("")))
+    def marked(piece: Column) -> Column:
+        accepted = piece["span"].isNotNull() & _accepted(kind, piece["span"], piece["score"])
+        mark = F.when(accepted, F.lit(f"[{kind.name.upper()}]")).otherwise(piece["span"])
+        return F.concat(piece["before"], F.coalesce(mark, F.lit("")))
 
     def rebuilt(matches: Column) -> Column:
-        pieces = F.zip_with(F.split(text, kind.pattern, -1), matches, piece)
+        pieces = F.transform(_matched(kind, text, matches), marked)
         return F.when(F.size(matches) == 0, text).otherwise(F.array_join(pieces, ""))
 
     found = bind(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), rebuilt)
