@@ -5,6 +5,9 @@ outside links is summed and weighted with its punctuation: prose has much of
 both, menus and captions have little. The innermost container with most of the
 page's weight lends it to all paths inside, so that a short heading or list counts
 like the paragraphs around it. The paths above a threshold are the main text.
+
+Elements named like a sidebar or a share box are left out, and so are forms, unless
+they wrap the page: layouts name their wrappers after what they have room for.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 LEAST_RATIO = 0.25  # of the best path's weight
 MOST_LINKED = 0.6  # share of a path's text inside links
 NEVER = frozenset(
-    "head script style noscript template svg iframe object nav header footer aside form button select textarea dialog menu".split()
+    "head script style noscript template svg iframe object nav header footer aside button select textarea dialog menu".split()
 )
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
@@ -44,21 +47,22 @@ PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 
 
 class Blocks(HTMLParser):
-    """Collects the page's blocks of text in order: (path, text, characters in links)."""
+    """Collects the page's blocks of text in order: (path, parts), each part with its
+    text, whether it is in a link, and the doubtful elements around it, outermost first."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []  # tag, and whether it or one above it is unwanted
-        self.blocks: list[tuple[tuple[str, ...], str, int]] = []
-        self.parts: list[str] = []
-        self.linked = 0
+        # tag, whether it or one above it is never text, and the doubtful ones among them by number
+        self.open: list[tuple[str, bool, tuple[int, ...]]] = []
+        self.blocks: list[tuple[tuple[str, ...], list[tuple[str, bool, tuple[int, ...]]]]] = []
+        self.parts: list[tuple[str, bool, tuple[int, ...]]] = []
         self.path: tuple[str, ...] = ()
+        self.doubtful = 0
 
     def end_block(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        if text:
-            self.blocks.append((self.path, text, self.linked))
-        self.parts, self.linked = [], 0
+        if self.parts:
+            self.blocks.append((self.path, self.parts))
+        self.parts = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -72,9 +76,12 @@ class Blocks(HTMLParser):
             if self.open[at][0] in CONTAINERS:
                 break
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        above = bool(self.open) and self.open[-1][1]
+        _, never, doubtful = self.open[-1] if self.open else ("", False, ())
         page = tag in ("html", "body", "main", "article")
-        self.open.append((tag, above or tag in NEVER or (not page and bool(names) and bool(UNWANTED.search(names)))))
+        if tag == "form" or (not page and names and UNWANTED.search(names)):
+            self.doubtful += 1
+            doubtful = (*doubtful, self.doubtful)
+        self.open.append((tag, never or tag in NEVER, doubtful))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -90,10 +97,37 @@ class Blocks(HTMLParser):
         if self.open and self.open[-1][1]:
             return
         if not self.parts:
-            self.path = tuple(t for t, _ in self.open if t not in INLINE)
-        self.parts.append(data)
-        if any(t == "a" for t, _ in self.open):
-            self.linked += len(data)
+            self.path = tuple(t for t, *_ in self.open if t not in INLINE)
+        linked = any(t == "a" for t, *_ in self.open)
+        self.parts.append((data, linked, self.open[-1][2] if self.open else ()))
+
+    def wrappers(self) -> set[int]:
+        """The doubtful elements that hold most of the page's text and leave too little
+        outside for a main text of its own."""
+        sizes: dict[tuple[int, ...], int] = defaultdict(int)
+        for _, parts in self.blocks:
+            for data, linked, doubtful in parts:
+                sizes[doubtful] += 0 if linked else len(data.strip())
+        inside: dict[int, int] = defaultdict(int)
+        for doubtful, size in sizes.items():
+            for element in doubtful:
+                inside[element] += size
+        found: set[int] = set()
+        for element in sorted(e for e, size in inside.items() if 2 * size > sum(sizes.values())):
+            outside = sum(size for d, size in sizes.items() if element not in d and found.issuperset(d))
+            if outside < LEAST_RATIO * inside[element]:
+                found.add(element)
+        return found
+
+    def wanted(self) -> list[tuple[tuple[str, ...], str, int]]:
+        """The blocks without unwanted parts: (path, text, characters in links)."""
+        wrappers, found = self.wrappers(), []
+        for path, parts in self.blocks:
+            kept = [(data, linked) for data, linked, doubtful in parts if wrappers.issuperset(doubtful)]
+            text = " ".join("".join(data for data, _ in kept).split())
+            if text:
+                found.append((path, text, sum(len(data) for data, linked in kept if linked)))
+        return found
 
 
 def main_text(html: str | None) -> str:
@@ -104,8 +138,9 @@ def main_text(html: str | None) -> str:
     parser.feed(html)
     parser.close()
     parser.end_block()
+    blocks = parser.wanted()
     weight, total, linked = defaultdict(float), defaultdict(int), defaultdict(int)
-    for path, text, in_links in parser.blocks:
+    for path, text, in_links in blocks:
         plain = max(0, len(text) - in_links)
         weight[path] += plain * (1 + len(PUNCTUATION.findall(text)))
         total[path] += len(text)
@@ -118,7 +153,7 @@ def main_text(html: str | None) -> str:
     fused = {path: inside[main] if main and path[: len(main)] == main else w for path, w in weight.items()}
     least = LEAST_RATIO * max(fused.values(), default=0.0)
     return " ".join(
-        text for path, text, _ in parser.blocks if fused[path] >= least and linked[path] <= MOST_LINKED * total[path]
+        text for path, text, _ in blocks if fused[path] >= least and linked[path] <= MOST_LINKED * total[path]
     )
 
 
