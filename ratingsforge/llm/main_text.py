@@ -3,8 +3,9 @@
 Every piece of text has a path of open tags from the root. Per path, the text
 outside links is summed and weighted with its punctuation: prose has much of
 both, menus and captions have little. The innermost container with most of the
-page's weight lends it to all paths inside, so that a short heading or list counts
-like the paragraphs around it. The paths above a threshold are the main text.
+page's weight, or the article around it, lends it to all paths inside, so that a short
+heading or list counts like the paragraphs around it. The paths above a threshold are
+the main text, with the headings and prose that stand beside that container.
 
 Elements named like a sidebar or a share box are left out, and so are forms, unless
 they wrap the page: layouts name their wrappers after what they have room for.
@@ -43,6 +44,7 @@ UNWANTED = re.compile(
     r"notice|popup|modal|newsletter|subscribe|share|sharing|social|related|recommended|comments?|disqus|respond|replies)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 
 
@@ -130,6 +132,14 @@ class Blocks(HTMLParser):
         return found
 
 
+def _article(main: tuple[str, ...]) -> tuple[str, ...]:
+    """The path of the innermost article around a container, else of the main element, else its own."""
+    for tag in ("article", "main"):
+        if tag in main:
+            return main[: len(main) - main[::-1].index(tag)]
+    return main
+
+
 def main_text(html: str | None) -> str:
     """The page's main text: its blocks joined by blanks, empty if there is none."""
     if not html:
@@ -139,22 +149,31 @@ def main_text(html: str | None) -> str:
     parser.close()
     parser.end_block()
     blocks = parser.wanted()
-    weight, total, linked = defaultdict(float), defaultdict(int), defaultdict(int)
+    weight, total, linked, marks = defaultdict(float), defaultdict(int), defaultdict(int), defaultdict(int)
     for path, text, in_links in blocks:
-        plain = max(0, len(text) - in_links)
-        weight[path] += plain * (1 + len(PUNCTUATION.findall(text)))
+        plain, found = max(0, len(text) - in_links), len(PUNCTUATION.findall(text))
+        weight[path] += plain * (1 + found)
         total[path] += len(text)
         linked[path] += in_links
+        marks[path] += found
     inside = defaultdict(float)
     for path, w in weight.items():
         for depth in range(1, len(path)):
             inside[path[:depth]] += w
-    main = max((c for c, w in inside.items() if 2 * w > sum(weight.values())), key=len, default=None)
-    fused = {path: inside[main] if main and path[: len(main)] == main else w for path, w in weight.items()}
+    main = max((c for c, w in inside.items() if 2 * w > sum(weight.values())), key=len, default=())
+    article = _article(main)
+    within = [path for path in weight if path[: len(article)] == article] if main else []
+    density = sum(marks[p] for p in within) / max(1, sum(total[p] for p in within))
+
+    def beside(path: tuple[str, ...]) -> bool:
+        """Whether a path next to the main container is a heading or as dense as prose."""
+        if article != main or len(main) < 2 or path[: len(main) - 1] != main[:-1]:
+            return False
+        return path[-1] in HEADINGS or marks[path] >= LEAST_RATIO * density * total[path] > 0
+
+    fused = {path: inside[article] if main and (path[: len(article)] == article or beside(path)) else w for path, w in weight.items()}
     least = LEAST_RATIO * max(fused.values(), default=0.0)
-    return " ".join(
-        text for path, text, _ in blocks if fused[path] >= least and linked[path] <= MOST_LINKED * total[path]
-    )
+    return " ".join(text for path, text, _ in blocks if fused[path] >= least and linked[path] <= MOST_LINKED * total[path])
 
 
 def page_texts(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:

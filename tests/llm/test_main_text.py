@@ -9,6 +9,12 @@ TEXT = " ".join(["A long paragraph of the story, with commas, and an end."] * 12
 MENU = "<ul><li><a href='/'>Home</a></li><li><a href='/b'>More</a></li></ul>"
 
 
+@pytest.mark.parametrize("outer", ["article", "main", "div"])
+def test_heading_and_lead_outside_the_body_stay(outer):
+    page = f"<body>{MENU}<{outer}><h1>Heading</h1><p>The lead, in short.</p><div>{BODY}</div></{outer}></body>"
+    assert main_text(page) == f"Heading The lead, in short. {TEXT}"
+
+
 @pytest.mark.parametrize("wrapper", ["div class='content has-sidebar'", "div class='no-sidebar'", "form id='page'"])
 def test_wrappers_named_after_their_layout_stay(wrapper):
     side = "<div class='sidebar'><p>Not this, nor that, ever.</p></div>"
