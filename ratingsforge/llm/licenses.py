@@ -5,7 +5,8 @@ pairs of all templates. A template that stands in the text puts its hits on one
 diagonal (place in the text less place in the template), so hits are counted
 per diagonal. A phrase needs all its pairs on one diagonal; for a longer notice
 the votes of neighbouring diagonals are merged, as a word may be missing or
-added, and the merged votes are held against its length.
+added, and the merged votes are held against its length. Much of a notice is common
+legal language, so the words that name its license must stand there in full.
 """
 
 from __future__ import annotations
@@ -23,9 +24,12 @@ LEAST_SHARE = 0.6  # of a notice's word pairs
 
 @dataclass(frozen=True)
 class Template:
+    """``core`` is the run of two or more of the words without which a text isn't this notice."""
+
     label: str
     words: str
     exact: bool
+    core: str = ""
 
 
 PHRASES = (
@@ -35,12 +39,18 @@ PHRASES = (
     Template("mit", "mit license", True),
 )
 NOTICES = (
-    Template("mit", "permission is hereby granted free of charge to any person obtaining a copy", False),
-    Template("apache", "licensed under the apache license version 2 0", False),
-    Template("gpl", "under the terms of the gnu general public license as published by the free software foundation", False),
-    Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted", False),
-    Template("mpl", "subject to the terms of the mozilla public license", False),
-    Template("cc-by", "licensed under a creative commons attribution international license", False),
+    Template("mit", "permission is hereby granted free of charge to any person obtaining a copy", False, "any person obtaining a copy"),
+    Template("apache", "licensed under the apache license version 2 0", False, "apache license"),
+    Template(
+        "gpl", "under the terms of the gnu general public license as published by the free software foundation", False,
+        "gnu general public license",
+    ),
+    Template(
+        "bsd", "redistribution and use in source and binary forms with or without modification are permitted", False,
+        "source and binary forms",
+    ),
+    Template("mpl", "subject to the terms of the mozilla public license", False, "mozilla public license"),
+    Template("cc-by", "licensed under a creative commons attribution international license", False, "creative commons attribution"),
 )
 
 
@@ -55,19 +65,27 @@ def _pairs(words: Column) -> Column:
     return F.zip_with(words, following, lambda a, b: F.when(b.isNull(), F.lit(0).cast("long")).otherwise(F.xxhash64(a, b)))
 
 
+def _core(template: Template) -> tuple[int, int]:
+    """The place of the core's first pair in the template, and its number of pairs."""
+    words, core = template.words.split(), template.core.split()
+    starts = [i for i in range(len(words)) if words[i : i + len(core)] == core]
+    return starts[0], max(0, len(core) - 1)
+
+
 def _template_pairs(spark: SparkSession, templates: tuple[Template, ...]) -> DataFrame:
-    """Rows (pair, template, place, label, exact, n_pairs); pair 0 marks the end of a text."""
+    """Rows (pair, template, place, label, exact, n_pairs, n_core, core); pair 0 marks the end of a text."""
     rows = spark.createDataFrame(
-        [(i, t.label, t.exact, t.words.split()) for i, t in enumerate(templates)],
-        "template int, label string, exact boolean, words array<string>",
+        [(i, t.label, t.exact, t.words.split(), *_core(t)) for i, t in enumerate(templates)],
+        "template int, label string, exact boolean, words array<string>, first int, n_core int",
     )
     pairs = rows.select(
         F.posexplode(_pairs(F.col("words"))).alias("place", "pair"), "template", "label", "exact",
-        (F.size("words") - 1).alias("n_pairs"),
-    ).where("pair != 0")
+        (F.size("words") - 1).alias("n_pairs"), "n_core", "first",
+    ).where("pair != 0").withColumn("core", F.expr("place >= first AND place < first + n_core")).drop("first")
     end = spark.range(1).select(
         F.lit(0).alias("place"), F.lit(0).cast("long").alias("pair"), F.lit(-1).alias("template"),
         F.lit(None).cast("string").alias("label"), F.lit(False).alias("exact"), F.lit(1).alias("n_pairs"),
+        F.lit(0).alias("n_core"), F.lit(False).alias("core"),
     )
     return pairs.union(end)
 
@@ -96,16 +114,17 @@ def license_labels(
     hits = found.join(F.broadcast(_template_pairs(spark, phrases + notices)), "pair")
     votes = (
         hits.repartition("row")
-        .groupBy("row", key, "blank", "template", "label", "exact", "n_pairs", (F.col("at") - F.col("place")).alias("diagonal"))
-        .agg(F.count("*").alias("votes"))
+        .groupBy("row", key, "blank", "template", "label", "exact", "n_pairs", "n_core", (F.col("at") - F.col("place")).alias("diagonal"))
+        .agg(F.count("*").alias("votes"), F.count_if("core").alias("core"))
     )
     near = Window.partitionBy("row", "template").orderBy("diagonal").rangeBetween(-NEIGHBOURS, NEIGHBOURS)
     merged = F.least(F.sum("votes").over(near) / F.col("n_pairs"), F.lit(1.0))
     share = F.when(F.col("exact"), F.col("votes") / F.col("n_pairs")).otherwise(merged)
-    judged = votes.withColumn("share", share).select(
+    named = F.max("core").over(near) == F.col("n_core")
+    judged = votes.withColumn("share", share).withColumn("named", named).select(
         "row", key, "blank", "template", "label", "diagonal", "share",
         (F.col("exact") & (F.col("share") == 1)).alias("base"),
-        ((F.col("template") >= 0) & (F.col("share") >= F.when(F.col("exact"), 1.0).otherwise(LEAST_SHARE))).alias("good"),
+        ((F.col("template") >= 0) & F.col("named") & (F.col("share") >= F.when(F.col("exact"), 1.0).otherwise(LEAST_SHARE))).alias("good"),
     )
 
     def joined(condition: Column) -> Column:
