@@ -16,9 +16,11 @@ from ratingsforge.llm.near_duplicates import near_duplicates
 from ratingsforge.llm.neighbours import nearest
 from ratingsforge.llm.packing import packed_sequences
 from ratingsforge.llm.personal_data import personal_data
+from ratingsforge.llm.phrases import collocations
 from ratingsforge.llm.quality import fit_quality, scored_documents
 from ratingsforge.llm.shards import shuffled_shards
 from ratingsforge.llm.token_counts import with_token_counts
+from ratingsforge.llm.whitening import whitened
 from ratingsforge.plans.storage import shared_root
 from ratingsforge.shipping import ship_package
 
@@ -95,3 +97,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return page_texts(_table(spark, folder, "pages"))
+
+
+def embedding_whitening(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's coordinates along the 16 main directions, at unit variance."""
+    return whitened(spark, _table(spark, folder, "embeddings"), components=16)
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return collocations(spark, _table(spark, folder, "documents"), least=100, top=2000)
