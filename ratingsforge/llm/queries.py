@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ratingsforge.llm.contamination import contaminated_documents
 from ratingsforge.llm.licenses import license_labels
+from ratingsforge.llm.line_rules import fit_lines, line_rules
 from ratingsforge.llm.main_text import page_texts
 from ratingsforge.llm.near_duplicates import near_duplicates
 from ratingsforge.llm.neighbours import nearest
@@ -107,3 +108,9 @@ def embedding_whitening(spark: SparkSession, folder: str) -> DataFrame:
 def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 strongest phrases of each language."""
     return collocations(spark, _table(spark, folder, "documents"), least=100, top=2000)
+
+
+def document_line_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Plain measures of every document, and whether its lines are worth keeping."""
+    documents = _table(spark, folder, "documents")
+    return line_rules(documents, fit_lines(documents, _table(spark, folder, "labels")))
