@@ -37,7 +37,8 @@ INDICATOR_SCHEMA = T.StructType(
 )
 
 
-def _order(when: Column | None = None) -> Column:
+def source_order_of_years(when: Column | None = None) -> Column:
+    """Sort key of a row among all years' sheets, null where ``when`` doesn't hold."""
     order = F.struct("sheet", "SRC_FILE", "SRC_ROW")
     return order if when is None else F.when(when, order)
 
@@ -54,9 +55,9 @@ def yearly_indicators(school_rows: DataFrame) -> DataFrame:
     """Per school and year with an achievement row for all students: the
     measures of its latest achievement, growth and readiness rows."""
     picked = school_rows.where(is_ach() | is_gro() | is_pwr()).groupBy(F.col("SCH_NUMBER").alias("school_code"), "academic_year").agg(
-        F.max_by(F.struct("DIST_NUMBER", "PCT_PTS_EARN"), _order(is_ach())).alias("ach"),
-        F.max_by(F.struct("GRO_MEDIAN_SGP"), _order(is_gro())).alias("gro"),
-        F.max_by(F.struct("PWR_GRAD_RATE_4YR", "PWR_DROPOUT_RATE", "PWR_RATE"), _order(is_pwr())).alias("pwr"),
+        F.max_by(F.struct("DIST_NUMBER", "PCT_PTS_EARN"), source_order_of_years(is_ach())).alias("ach"),
+        F.max_by(F.struct("GRO_MEDIAN_SGP"), source_order_of_years(is_gro())).alias("gro"),
+        F.max_by(F.struct("PWR_GRAD_RATE_4YR", "PWR_DROPOUT_RATE", "PWR_RATE"), source_order_of_years(is_pwr())).alias("pwr"),
     )
     return picked.where("ach IS NOT NULL").select(
         "school_code", "academic_year", F.col("ach.DIST_NUMBER").alias("district_code"),
@@ -84,7 +85,7 @@ def yearly_gaps(school_rows: DataFrame) -> DataFrame:
     ach = F.col("INDICATOR") == "ACH"
     groups = {"all": ALL_STUDENTS} | GAP_GROUPS
     first = [
-        F.min_by("PCT_PTS_EARN", _order(ach & (F.col("SUBCATEGORY") == group))).alias(name) for name, group in groups.items()
+        F.min_by("PCT_PTS_EARN", source_order_of_years(ach & (F.col("SUBCATEGORY") == group))).alias(name) for name, group in groups.items()
     ]
     picked = school_rows.groupBy(F.col("SCH_NUMBER").alias("school_code"), "academic_year").agg(
         F.coalesce(F.bool_or(ach & (F.col("SUBCATEGORY") == ALL_STUDENTS)), F.lit(False)).alias("reported"), *first
@@ -113,7 +114,7 @@ def school_versions(school_rows: DataFrame) -> DataFrame:
         F.col("SCH_NAME").alias("school_name"), F.col("DIST_NUMBER").alias("district_code"), F.col("CHARTER_YN").alias("charter_yn")
     )
     yearly = school_rows.groupBy(F.col("SCH_NUMBER").alias("school_code"), "academic_year").agg(
-        F.min_by(attributes, _order()).alias("is")
+        F.min_by(attributes, source_order_of_years()).alias("is")
     )
     ordered = Window.partitionBy("school_code").orderBy("academic_year")
     changed = (~F.col("is").eqNullSafe(F.lag("is").over(ordered))).cast("int")

@@ -23,6 +23,7 @@ from ratingsforge.operators import anomalies as an
 from ratingsforge.operators import equity as eq
 from ratingsforge.operators import history as hi
 from ratingsforge.operators import loading as ld
+from ratingsforge.operators import suppression as su
 from ratingsforge.operators import trends as tr
 from ratingsforge.operators import years as yr
 from ratingsforge.plans.model import AccountabilityModel
@@ -166,6 +167,15 @@ def key_findings_by_year(spark: SparkSession, folder: str, out_dir: str | None =
     return yr.key_findings(history, anomalies, gaps)
 
 
+def publish_student_counts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Publication job: tested students per group for schools, districts and the state,
+    with small counts protected, stored by year. Returns the stored table."""
+    out = _out(spark, "student_counts", folder, out_dir)
+    counts = su.student_counts(ld.school_detail(YearlySheets.from_dir(spark, folder).rows)).checkpoint()
+    published = store_table(su.published_counts(counts), f"{out}/student_counts", "academic_year")
+    return published.select(*su.PUBLISHED_COLUMNS)
+
+
 def dashboard_datasets(model: AccountabilityModel) -> dict[str, DataFrame]:
     """The ten dashboard datasets by their export names."""
     return {
