@@ -25,6 +25,7 @@ from ratingsforge.operators import history as hi
 from ratingsforge.operators import loading as ld
 from ratingsforge.operators import suppression as su
 from ratingsforge.operators import trends as tr
+from ratingsforge.operators import versions as ve
 from ratingsforge.operators import years as yr
 from ratingsforge.plans.model import AccountabilityModel
 from ratingsforge.plans.storage import job_dir, read_table, shared_root, store_table, write_table
@@ -134,6 +135,18 @@ def store_fact_anomaly(spark: SparkSession, folder: str, out_dir: str | None = N
     return _stored_fact(spark, folder, "fact_anomaly", "year_to", out_dir)
 
 
+def store_fact_versions(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write every version of the school performance fact and return them as stored."""
+    out = _out(spark, "fact_versions", folder, out_dir)
+    model = AccountabilityModel.from_dir(spark, folder)
+    return store_table(ve.fact_versions(model.sheets, model.year), f"{out}/fact_versions").select(*ve.VERSION_COLUMNS)
+
+
+def fact_on(spark: SparkSession, folder: str, day: str, out_dir: str | None = None) -> DataFrame:
+    """The school performance fact as it stood on ``day``, from the stored versions."""
+    return ve.as_of(spark.read.parquet(f"{_out(spark, 'fact_versions', folder, out_dir)}/fact_versions"), day)
+
+
 def load_yearly_indicators(sheets: YearlySheets, out: str, years: list[int]) -> None:
     """Load the given report years into the stored indicator table under
     ``out`` and their rejected rows into its quarantine. Each year is a
