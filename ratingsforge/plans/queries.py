@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratingsforge.operators import adjusted as ad
 from ratingsforge.operators import anomalies as an
 from ratingsforge.operators import equity as eq
+from ratingsforge.operators import intervals as iv
 from ratingsforge.operators import loading as ld
 from ratingsforge.operators import quality as qa
 from ratingsforge.operators import reports as rp
@@ -20,7 +22,9 @@ from ratingsforge.operators import views as vw
 from ratingsforge.operators import years as yr
 from ratingsforge.plans import jobs
 from ratingsforge.plans.model import AccountabilityModel
+from ratingsforge.plans.storage import shared_root
 from ratingsforge.plans.yearly import YearlySheets
+from ratingsforge.shipping import ship_package
 
 
 def _m(spark: SparkSession, folder: str) -> AccountabilityModel:
@@ -145,6 +149,22 @@ def school_versions(spark: SparkSession, folder: str) -> DataFrame:
     return yr.school_versions(_school_years(spark, folder))
 
 
+def adjusted_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """School growth beyond what the demographics of its district explain."""
+    shared_root(spark)
+    m = _m(spark, folder)
+    return ad.adjusted_growth(m.fact_performance, m.fact_district_performance)
+
+
+def mean_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """District means of indicators and achievement gaps with 95% intervals."""
+    shared_root(spark)
+    ship_package(spark)
+    sheets = YearlySheets.from_dir(spark, folder)
+    rows = ld.school_detail(sheets.rows)
+    return iv.mean_intervals(yr.with_ratings(yr.yearly_indicators(rows), sheets.history), yr.yearly_gaps(rows))
+
+
 def district_score_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Year-over-year changes of district composite scores."""
     return yr.district_score_changes(spark.read.parquet(f"{folder.rstrip('/')}/district_scores_wide.parquet"))
