@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +27,8 @@ from ratingsforge.plans.storage import shared_root
 
 LONGEST = 5  # words
 CHUNK_WORDS = 2_000_000
-RANGE_ENTRIES = 4_000_000  # entries that one task merges, about 100 MB
+SLICE_WORDS = 500_000  # words of a chunk counted at once, which bounds a task's memory
+RANGE_ENTRIES = 1_000_000  # entries that one task merges, about 25 MB before they are sorted
 PRUNING_RUNS = 8_000_000  # frequent runs sent to every task, 64 MB at most
 
 # Upper to lower case, blanks to a space, and what ends a piece to a full stop.
@@ -55,33 +57,36 @@ class _Chunk:
         self.codes.append(np.array([*codes, 0], np.uint32))
         self.size += len(codes) + 1
 
-    def row(self, lang: str) -> dict:
+    def row(self, lang: str) -> pa.RecordBatch:
         codes = np.concatenate(self.codes)
-        words = [w.decode() for w in self.known][1:]
         counts = np.bincount(codes, minlength=len(self.known))[1:]
         kind = "<u2" if len(self.known) <= 1 << 16 else "<u4"
-        return {"chunk": uuid.uuid4().hex, "lang": lang, "words": words, "counts": counts, "codes": codes.astype(kind).tobytes()}
+        words = pa.array(list(self.known)[1:], pa.string())
+        columns = {"chunk": [uuid.uuid4().hex], "lang": [lang], "codes": [codes.astype(kind).tobytes()]}
+        lists = {"words": words, "counts": pa.array(counts)}
+        columns |= {k: pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for k, v in lists.items()}
+        return pa.RecordBatch.from_pydict(columns)
 
 
 def _chunks(texts: DataFrame) -> DataFrame:
     """The texts (lang, text) as coded chunks."""
 
-    def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        open_chunks: dict[str, _Chunk] = {}
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks: dict[str, _Chunk] = {}
         for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"]):
-                chunk = open_chunks.setdefault(lang, _Chunk())
-                chunk.add(text)
+            for lang, text in zip(*batch.columns):
+                chunk = chunks.setdefault(lang.as_py(), _Chunk())
+                chunk.add(text.as_py())
                 if chunk.size >= CHUNK_WORDS:
-                    yield pd.DataFrame([open_chunks.pop(lang).row(lang)])
-            if sum(c.size for c in open_chunks.values()) >= 4 * CHUNK_WORDS:
-                while open_chunks:
-                    lang, chunk = open_chunks.popitem()
-                    yield pd.DataFrame([chunk.row(lang)])
-        for lang, chunk in open_chunks.items():
-            yield pd.DataFrame([chunk.row(lang)])
+                    yield chunks.pop(lang.as_py()).row(lang.as_py())
+            while sum(c.size for c in chunks.values()) >= 2 * CHUNK_WORDS:
+                lang = max(chunks, key=lambda x: chunks[x].size)
+                yield chunks.pop(lang).row(lang)
+        while chunks:
+            lang, chunk = chunks.popitem()
+            yield chunk.row(lang)
 
-    return texts.mapInPandas(code, "chunk string, lang string, words array<string>, counts array<long>, codes binary")
+    return texts.mapInArrow(code, "chunk string, lang string, codes binary, words array<string>, counts array<long>")
 
 
 def _numbered(words: DataFrame) -> DataFrame:
@@ -109,16 +114,10 @@ def _frequent_runs(chunks: DataFrame, words: int, least: int, bits: int, shorter
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for codes, wide, ids in zip(batch["codes"], batch["wide"], batch["ids"]):
-                numbers = np.concatenate(([0], ids)).astype(np.uint32)[np.frombuffer(codes, "<u4" if wide else "<u2")]
-                starts = np.flatnonzero(_all(numbers > 0, words))
-                if sent.value is not None and len(starts):
-                    found = np.zeros(len(numbers), bool)
-                    known = np.flatnonzero(_all(numbers > 0, words - 1))
-                    found[known] = _among(quotients(_windows(numbers, known, words - 1)), sent.value)
-                    starts = starts[found[starts] & found[starts + 1]]
-                windows = _windows(numbers, starts, words)
-                for part, entries in Filter.of(quotients(windows), windows[2:]).split(bits):
-                    yield pd.DataFrame({"part": [part], "entries": [entries.stored()]})
+                numbers = _numbers(np.frombuffer(codes, "<u4" if wide else "<u2"), np.asarray(ids, np.uint64))
+                for at in range(0, len(numbers), SLICE_WORDS):
+                    parts = _counted(numbers[at : at + SLICE_WORDS + words - 1], words, sent.value).split(bits)
+                    yield pd.DataFrame([(part, entries.stored()) for part, entries in parts], columns=["part", "entries"])
 
     def merge(stored: pd.DataFrame) -> pd.DataFrame:
         total = Filter.merged([Filter.restored(data, words) for data in stored["entries"]])
@@ -131,6 +130,26 @@ def _frequent_runs(chunks: DataFrame, words: int, least: int, bits: int, shorter
     return filters.groupBy("part").applyInPandas(merge, "run array<long>, n long, quotient long")
 
 
+def _numbers(codes: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The words' numbers in place of their codes; 0 for rare words and ends of pieces.
+    A pair holds a code in its upper half and the number in its lower."""
+    of = np.zeros(int(codes.max()) + 1, np.uint32)
+    of[(pairs >> np.uint64(32)).astype(np.int64)] = pairs & np.uint64(0xFFFFFFFF)
+    return of[codes]
+
+
+def _counted(numbers: np.ndarray, words: int, shorter: np.ndarray | None) -> Filter:
+    """The runs of ``words`` frequent words; only those made of ``shorter`` runs, if given."""
+    starts = np.flatnonzero(_all(numbers > 0, words))
+    if shorter is not None and len(starts):
+        found = np.zeros(len(numbers), bool)
+        known = np.flatnonzero(_all(numbers > 0, words - 1))
+        found[known] = _among(quotients(_windows(numbers, known, words - 1)), shorter)
+        starts = starts[found[starts] & found[starts + 1]]
+    windows = _windows(numbers, starts, words)
+    return Filter.of(quotients(windows), windows[2:])
+
+
 def _all(flags: np.ndarray, words: int) -> np.ndarray:
     """Where ``words`` flags in a row are set."""
     runs = flags[: max(0, len(flags) - words + 1)].copy()
@@ -204,14 +223,14 @@ def collocations(
     chunks = spark.read.parquet(f"{root}/chunks")
     listed = chunks.select("chunk", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w"))
     listed = listed.select("chunk", "lang", (F.col("at") + 1).alias("code"), F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
-    counted = listed.groupBy("lang", "word").agg(F.sum("n").alias("n")).checkpoint()
-    totals = counted.groupBy("lang").agg(F.sum("n").alias("total")).checkpoint()
+    counted = listed.groupBy("lang", "word").agg(F.sum("n").alias("n"))
     words = _numbered(counted.where(F.col("n") >= least)).checkpoint()
+    size_of = F.aggregate("counts", F.lit(0).cast("long"), lambda total, n: total + n)
+    totals = chunks.groupBy("lang").agg(F.sum(size_of).alias("total")).checkpoint()
 
-    # every chunk with the numbers of its own words, 0 for rare ones
-    numbers = listed.join(words.select("lang", "word", "id"), ["lang", "word"], "left").groupBy("chunk").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("code", F.coalesce("id", F.lit(0)).alias("id")))), lambda w: w.id).alias("ids")
-    )
+    # every chunk with the numbers of its frequent words, each behind its code
+    pairs = F.shiftleft(F.col("code").cast("long"), 32).bitwiseOR(F.col("id"))
+    numbers = listed.join(words.select("lang", "word", "id"), ["lang", "word"]).groupBy("chunk").agg(F.collect_list(pairs).alias("ids"))
     coded = chunks.select("chunk", "codes", (F.size("words") >= 1 << 16).alias("wide"))
     coded.join(numbers, "chunk").select("codes", "wide", "ids").write.parquet(f"{root}/numbered")
     numbered = spark.read.schema("codes binary, wide boolean, ids array<long>").parquet(f"{root}/numbered")

@@ -47,7 +47,7 @@ def test_phrases_equal_brute_force(spark, monkeypatch):
     found = lambda **how: sorted(map(tuple, phrases.collocations(spark, docs, **how).collect()))
     assert found(least=6, top=50) == expected(rows, 6, 50)
     # many small chunks, several ranges of quotients, and no pruning by shorter runs
-    for name, value in {"CHUNK_WORDS": 300, "RANGE_ENTRIES": 3000, "PRUNING_RUNS": 0}.items():
+    for name, value in {"CHUNK_WORDS": 300, "SLICE_WORDS": 100, "RANGE_ENTRIES": 3000, "PRUNING_RUNS": 0}.items():
         monkeypatch.setattr(phrases, name, value)
     assert found(least=6, top=10_000) == expected(rows, 6, 10_000)
 
