@@ -8,7 +8,8 @@ of the item must be one value in the document, too. Words may be missing or adde
 between windows, so each slot is looked up where a found window covers it.
 
 A text in capitals shows no names, so items are also posted with their names as
-ordinary words.
+ordinary words. Items too short or too full of numbers for a template that says anything
+are looked up word by word instead.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from ratingsforge.llm.columns import bind
 
 WINDOW = 8  # words
 LEAST_WORDS = 4  # of them that are no placeholders
+SHORTEST_ITEM = 3  # words; fewer are no evidence
 LEAST_COVERAGE = 0.5  # of an item's windows
 LEAST_CONSISTENCY = 0.75
 BROADCAST_WINDOWS = 1_000_000  # about 50 MB; a larger benchmark is joined by shuffle
@@ -44,27 +46,39 @@ def template_words(words: Column, names: bool = True) -> Column:
     return F.split(F.regexp_replace(F.lower(named), rf"(?<={NUMBER}\x20)(?:{UNITS})(?=\x20|$)", UNIT), " ")
 
 
-def window_hashes(template: Column) -> Column:
-    """One hash per run of ``WINDOW`` template words."""
+def window_hashes(template: Column, width: int = WINDOW) -> Column:
+    """One hash per run of ``width`` words."""
 
     def windows(t: Column) -> Column:
-        last = F.size(t) - WINDOW + 1
-        hashes = F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(t, i, F.lit(WINDOW))))
+        last = F.size(t) - width + 1
+        hashes = F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(t, i, F.lit(width))))
         return F.when(last >= 1, hashes).otherwise(F.array().cast("array<bigint>"))
 
     return bind(template, windows)
 
 
-def _item_windows(items: DataFrame) -> DataFrame:
-    """Rows (hash, item, place, n_windows) of windows with enough ordinary words."""
+def literal_hashes(words: Column, width: int) -> Column:
+    """One hash per run of ``width`` words as they stand, but for case."""
+    return F.transform(window_hashes(F.split(F.lower(words), " "), width), lambda h: F.xxhash64(F.lit("literal"), h))
+
+
+def _item_windows(items: DataFrame) -> tuple[DataFrame, list[int]]:
+    """Rows (hash, item, place, n_windows) of windows with enough ordinary words, or of
+    all literal windows of items that have none; and the widths of the literal ones."""
     both = items.select("item", template_words(F.col("words")).alias("t")).union(
         items.select("item", template_words(F.col("words"), names=False).alias("t"))
     )
     windows = both.select("item", "t", F.posexplode(window_hashes(F.col("t"))).alias("place", "hash"))
     ordinary = F.size(F.filter(F.slice("t", F.col("place") + 1, F.lit(WINDOW)), lambda w: ~w.startswith("#")))
-    kept = windows.where(ordinary >= LEAST_WORDS).select("item", "place", "hash").distinct()
+    kept = windows.where(ordinary >= LEAST_WORDS).select("item", "place", "hash").distinct().checkpoint()
+    others = items.join(kept, "item", "left_anti").withColumn("width", F.least(F.size(F.split("words", " ")), F.lit(WINDOW)))
+    others = others.where(F.col("width") >= SHORTEST_ITEM).checkpoint()
+    widths = sorted(r["width"] for r in others.select("width").distinct().collect())
+    for width in widths:
+        literal = others.where(F.col("width") == width).select("item", F.posexplode(literal_hashes(F.col("words"), width)).alias("place", "hash"))
+        kept = kept.union(literal)
     sizes = kept.groupBy("item").agg(F.count_distinct("place").alias("n_windows"))
-    return kept.join(sizes, "item")
+    return kept.join(sizes, "item"), widths
 
 
 def _slots(template: Column, words: Column) -> Column:
@@ -90,27 +104,35 @@ def contaminated_documents(
     the document), ``slots`` (placeholders of the item) and ``consistency`` (share of
     those in found windows that agree with one replacement per value).
 
-    Clean documents have no row. Null texts and items with fewer than eight words match
-    nothing. Rows that repeat a key count as one document; other columns are ignored.
+    Clean documents have no row. Null texts and items of one or two words match nothing.
+    A window counts once, however often a document repeats it. Rows that repeat a key count as one document; other columns are ignored.
     """
     items = benchmark.select(
         F.col(item_key).alias("item"), plain_words(F.coalesce(F.col(item_text), F.lit(""))).alias("words")
     )
-    windows = _item_windows(items).checkpoint()
+    windows, widths = _item_windows(items)
+    windows = windows.checkpoint()
     if windows.count() <= BROADCAST_WINDOWS:
         windows = F.broadcast(windows)
     rows = documents.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    posted = rows.select("id", F.posexplode(window_hashes(template_words(plain_words(F.col("text"))))).alias("at", "hash"))
+    words = plain_words(F.col("text"))
+    posted = rows.select("id", F.posexplode(window_hashes(template_words(words))).alias("at", "hash"))
+    for width in widths:
+        posted = posted.union(rows.select("id", F.posexplode(literal_hashes(words, width)).alias("at", "hash")))
     candidates = (
         posted.join(windows, "hash")
         .groupBy("id", "item", "n_windows", (F.col("at") - F.col("place")).alias("start"))
         .agg(F.collect_set("place").alias("places"))
         .groupBy("id", "item", "n_windows")
-        .agg(F.collect_list(F.struct(F.size("places").alias("found"), "start", "places")).alias("runs"), F.sum(F.size("places")).alias("found"))
-        .select("id", "item", F.least(F.col("found") / F.col("n_windows"), F.lit(1.0)).alias("coverage"),
+        .agg(F.collect_list(F.struct(F.size("places").alias("found"), "start", "places")).alias("runs"), F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"))
+        .select("id", "item", (F.col("found") / F.col("n_windows")).alias("coverage"),
                 F.sort_array("runs", asc=False).alias("runs"))
         .where(F.col("coverage") >= LEAST_COVERAGE)
+        .checkpoint()
     )
+    # only texts of candidates move; where even their keys are many, all do
+    keys = candidates.select("id").distinct()
+    rows = rows.join(F.broadcast(keys) if candidates.count() <= BROADCAST_WINDOWS else keys, "id", "left_semi")
     of_items = items.select("item", _slots(template_words(F.col("words")), F.split("words", " ")).alias("slots"))
     checked = candidates.join(of_items, "item").join(rows, "id").withColumn("words", plain_words(F.col("text")))
     # (item value, document value) for every slot in a found window, by the longest run of windows that covers it
