@@ -53,8 +53,17 @@ def text_bytes(text: str | None) -> np.ndarray:
     return np.frombuffer(data.ljust(WIDTH, b"\0"), dtype=np.uint8)
 
 
-def train(texts: list[str], labels: list[int], steps: int = 900, batch: int = 96, seed: int = 7) -> Network:
-    """Fit a network to texts labelled 0 or 1 by Adam on random chunks.
+def training_chunks(text: str | None, most: int) -> list[bytes]:
+    """Chunks from all over a text: half overlapping ones that cover it, or ``most`` of
+    them at even distances."""
+    data, span = text_bytes(text).tobytes(), CHUNK + WIDTH - 1
+    last = max(0, len(data) - span)
+    starts = np.linspace(0, last, min(most, 1 + -(-2 * last // span))).astype(int)
+    return [data[at : at + span] for at in dict.fromkeys(starts.tolist())]
+
+
+def train(texts: list[list[bytes]], labels: list[int], steps: int = 900, batch: int = 96, seed: int = 7) -> Network:
+    """Fit a network to the chunks of texts labelled 0 or 1 by Adam on random chunks.
 
     Only the strongest place of each filter in a chunk carries a gradient. With no
     texts the network gives 0.5 for every text.
@@ -67,7 +76,7 @@ def train(texts: list[str], labels: list[int], steps: int = 900, batch: int = 96
     )
     if not texts:
         return net
-    data, truth = [text_bytes(t) for t in texts], np.asarray(labels, np.float32)
+    data, truth = [[np.frombuffer(c, np.uint8) for c in t] for t in texts], np.asarray(labels, np.float32)
     span = CHUNK + WIDTH - 1
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in net.weights()]
     for step in range(1, steps + 1):
@@ -75,8 +84,7 @@ def train(texts: list[str], labels: list[int], steps: int = 900, batch: int = 96
         chunks = np.zeros((batch, span), np.uint8)
         places = np.empty(batch, np.int64)
         for row, i in enumerate(picked):
-            start = rng.integers(0, max(1, len(data[i]) - span + 1))
-            piece = data[i][start : start + span]
+            piece = data[i][rng.integers(len(data[i]))]
             chunks[row, : len(piece)] = piece
             places[row] = len(piece) - WIDTH + 1
         seen = net.embed[chunks].reshape(batch, -1)
@@ -103,15 +111,20 @@ def train(texts: list[str], labels: list[int], steps: int = 900, batch: int = 96
 
 
 def labelled_sample(
-    documents: DataFrame, labels: DataFrame, rows: int, chars: int, key: str, text: str, label: str
-) -> tuple[list[str], list[int]]:
-    """At most ``rows`` labelled texts, chosen by a hash of their key, of each at
-    most ``chars`` characters: what the driver may hold, whatever the input."""
+    documents: DataFrame, labels: DataFrame, rows: int, chunks: int, key: str, text: str, label: str
+) -> tuple[list[list[bytes]], list[int]]:
+    """At most ``rows`` labelled texts, chosen by a hash of their key, each as at most
+    ``chunks`` chunks from all over it: what the driver may hold, whatever the input."""
     chosen = labels.where(F.col(label).isNotNull()).select(F.col(key).alias("id"), F.col(label).alias("label"))
     chosen = chosen.orderBy(F.xxhash64("id"), "id").limit(rows)
-    texts = documents.select(F.col(key).alias("id"), F.substring(text, 1, chars).alias("text"))
-    found = sorted(map(tuple, texts.join(F.broadcast(chosen), "id").collect()), key=lambda r: (r[0], r[1] or "", r[2]))
-    return [t or "" for _, t, _ in found[:rows]], [int(y) for *_, y in found[:rows]]
+
+    @F.pandas_udf("array<binary>")
+    def drawn(texts: pd.Series) -> pd.Series:
+        return pd.Series([training_chunks(t, chunks) for t in texts], dtype=object)
+
+    texts = documents.select(F.col(key).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
+    found = sorted(map(tuple, texts.select("id", drawn("text"), "label").collect()))
+    return [[bytes(c) for c in t] for _, t, _ in found[:rows]], [int(y) for *_, y in found[:rows]]
 
 
 def quality_score(net: Network, text: Column) -> Column:
@@ -130,11 +143,11 @@ def in_fold(key: Column, folds: int = 5) -> Column:
 
 
 def fit_quality(
-    documents: DataFrame, labels: DataFrame, rows: int = 6000, chars: int = 20_000,
+    documents: DataFrame, labels: DataFrame, rows: int = 6000, chunks: int = 48,
     key: str = "doc_id", text: str = "text", label: str = "quality",
 ) -> Network:
     """A network fitted to labelled rows that are not held out."""
-    return train(*labelled_sample(documents, labels.where(~in_fold(F.col(key))), rows, chars, key, text, label))
+    return train(*labelled_sample(documents, labels.where(~in_fold(F.col(key))), rows, chunks, key, text, label))
 
 
 def scored_documents(documents: DataFrame, net: Network, threshold: float = 0.3, key: str = "doc_id", text: str = "text") -> DataFrame:

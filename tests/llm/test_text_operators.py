@@ -6,6 +6,8 @@ All texts, addresses, card numbers and pages here are made up for the tests.
 import os
 import re
 import zlib
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -16,9 +18,20 @@ from ratingsforge.llm import queries
 from ratingsforge.llm.contamination import contaminated_documents
 from ratingsforge.llm.licenses import license_labels
 from ratingsforge.llm.main_text import main_text, page_texts
-from ratingsforge.llm.packing import pack, packed_sequences
+from ratingsforge.llm.packing import completion, pack, packed_sequences
 from ratingsforge.llm.personal_data import personal_data, without_personal_data
-from ratingsforge.llm.quality import fit_quality, in_fold, scored_documents, train
+from ratingsforge.llm.quality import (
+    BYTE_SIZE,
+    CHUNK,
+    FILTERS,
+    WIDTH,
+    Network,
+    fit_quality,
+    in_fold,
+    scored_documents,
+    train,
+    training_chunks,
+)
 from ratingsforge.llm.token_counts import with_token_counts
 
 ODD_TEXTS = [
@@ -85,6 +98,28 @@ def test_packing_is_close_to_the_least_number_of_sequences():
     assert sequence.max() + 1 <= 1.002 * -(-lengths.sum() // 2048) + 1
 
 
+def test_completion_equals_trying_all_fillings():
+    rng = np.random.default_rng(7)
+    for _ in range(400):
+        counts = Counter(rng.integers(1, 30, rng.integers(1, 9)).tolist())
+        room = int(rng.integers(min(counts), 70))
+        pieces = list(counts.elements())
+        sums = {sum(c) for k in range(len(pieces) + 1) for c in combinations(pieces, k)}
+        found = completion(sorted(counts), counts, room, nodes=10_000)
+        assert sum(found) == max(s for s in sums if s <= room) and not Counter(found) - counts
+        assert found == sorted(found, reverse=True)
+        unused, waste = counts - Counter(found), room - sum(found)
+        assert not any(x + y <= z <= x + y + waste for x, y in combinations(found, 2) for z in unused)
+
+
+def test_packing_of_very_many_short_texts(spark):
+    rows = spark.range(100_000).select(F.col("id").alias("doc_id"), F.lit(None).cast("string").alias("text"))
+    got = packed_sequences(spark, rows.coalesce(1), vocabulary(), 2048)
+    sizes = [r["n"] for r in got.groupBy("sequence_id").agg(F.sum("length").alias("n")).collect()]
+    tasks = got.select(F.shiftright("sequence_id", 40)).distinct().count()
+    assert sum(sizes) == 100_000 and max(sizes) == 2048 and len(sizes) < 100_000 / 2048 + 1 + tasks
+
+
 def test_personal_data_spans_and_checks(spark, odd, none):
     text = "mail a@b.co, c@d.ef_g@h.ij 4111 1111 1111 1111 or 4111 1111 1111 1112; 10.2.3.4, 300.1.1.1 +1 (017) 555-7713 IBAN GB82 WEST 1234 5698 7654 32."
     docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
@@ -177,6 +212,25 @@ def test_quality_on_held_out_documents(spark, data_root, odd, none):
     assert fold == {i: zlib.crc32(str(i).encode()) % 5 == 0 for i in range(50)}
 
 
+def test_training_chunks_come_from_all_over_a_text():
+    for size in (0, 3, 389, 390, 5000, 1_000_000):
+        text = "".join(chr(97 + i % 23) for i in range(size))
+        chunks = training_chunks(text, 48)
+        assert 1 <= len(chunks) <= 48 and all(c.decode().rstrip("\0") in text for c in chunks)
+        assert chunks[0].startswith(text[:389].encode()) and chunks[-1].rstrip(b"\0").endswith(text[-389:].encode())
+        assert size > 9000 or size <= sum(map(len, chunks))
+
+
+def test_scores_equal_a_plain_convolution():
+    rng = np.random.default_rng(2)
+    net = Network(*(rng.standard_normal(s) for s in ((256, BYTE_SIZE), (WIDTH * BYTE_SIZE, FILTERS), FILTERS, FILTERS, 1)))
+    for text in ("", "short", "é" * 700, "some words, " * 3000):
+        data = text.encode().ljust(WIDTH, b"\0")
+        found = np.array([np.concatenate([net.embed[b] for b in data[i : i + WIDTH]]) @ net.filters for i in range(len(data) - WIDTH + 1)])
+        logits = [np.maximum(found[i : i + CHUNK].max(0) + net.bias, 0) @ net.out + net.offset[0] for i in range(0, len(found), CHUNK)]
+        assert np.isclose(net.score(text), 1 / (1 + np.exp(-np.clip(np.mean(logits), -30, 30))))
+
+
 def test_quality_without_labels():
     assert train([], []).score("anything") == 0.5
 
