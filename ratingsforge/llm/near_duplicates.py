@@ -8,17 +8,15 @@ coordinates.
    posted, and long posting lists are skipped wherever rarer ones suffice.
 3. Classes that meet are compared on their full signatures (collisions are
    counted), and those with ``t`` matches or more on their full shingle sets.
-4. A long posting list is never paired out. Its members are compared with its
-   hub, the most central document that has the pair, however little they agree with
-   it. Two members can be similar without being similar to the hub only if they share
-   a shingle that the hub lacks, or if both are nearly contained in it. So members are
-   posted again under such shingles, and the same steps follow, until all lists are short.
+4. A long posting list is never paired out. Classes that meet in long lists form a
+   cloud: mostly copies of one text. All are compared with the cloud's most central
+   member, which links those that are near it. Only the others are compared with the
+   whole cloud, block by block, and a block sends no more links than it has members.
 5. Links are joined to components by repeated exchanges of smallest neighbours.
 """
 
 from __future__ import annotations
 
-import functools
 import math
 
 import numpy as np
@@ -26,10 +24,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingsforge.llm.shingles import digest, packed, shingle_set, signature, unpacked
+from ratingsforge.llm.shingles import digest, shingle_set, signature
 from ratingsforge.plans.storage import shared_root
 
 SHORT_LIST = 128  # lists up to this length are paired out
+BLOCK_SHINGLES = 200_000  # of a cloud's members in one block, 1.6 MB
+COLUMNS = 4096  # shingles that two blocks are compared on at once
 
 
 def least_matches(coordinates: int, similarity: float, missed: float = 1e-4) -> int:
@@ -59,17 +59,22 @@ def _signed(rows: DataFrame, words: int, coordinates: int) -> DataFrame:
     return rows.select("id", sign("text").alias("s")).select("id", "s.*")
 
 
-def _sets(rows: DataFrame, words: int) -> DataFrame:
-    @F.pandas_udf("binary")
-    def shingles(texts: pd.Series) -> pd.Series:
-        return pd.Series([packed(shingle_set(t, words)) for t in texts])
+def _sets(rows: DataFrame, needed: DataFrame, words: int) -> DataFrame:
+    """The full shingle sets (``node``, ``shingles``) of the classes ``needed``, from the
+    text of their first document; a key may repeat with another text."""
 
-    return rows.select("id", shingles("text").alias("shingles"))
+    @F.pandas_udf("digest binary, shingles binary")
+    def shingles(texts: pd.Series) -> pd.DataFrame:
+        sets = [shingle_set(t, words) for t in texts]
+        return pd.DataFrame([(digest(x), x.tobytes()) for x in sets], columns=["digest", "shingles"])
 
+    first = needed.select(F.col("first"), F.col("digest").alias("of"), "node")
+    texts = rows.join(first, F.col("id").eqNullSafe(F.col("first"))).select("node", "of", shingles("text").alias("s"))
+    return texts.where("s.digest = of").select("node", "s.shingles").dropDuplicates(["node"])
 
-def _rarest(classes: DataFrame, matches: int) -> tuple[DataFrame, DataFrame]:
-    """Postings (key, id, weight, sketch) under each class's rarest pairs, and
-    the hub (key, b) of every pair that many classes have.
+
+def _rarest(classes: DataFrame, matches: int) -> DataFrame:
+    """Postings (key, id, weight, sketch) under each class's rarest pairs.
 
     A pair that only one class has needs no posting but takes its place in the
     prefix. ``weight`` is high for classes whose pairs are frequent.
@@ -79,15 +84,10 @@ def _rarest(classes: DataFrame, matches: int) -> tuple[DataFrame, DataFrame]:
     own = posted.join(shared, "key").groupBy("id").agg(
         F.sort_array(F.collect_list(F.struct("n", "key"))).alias("pairs"), F.sum(F.log("n")).alias("weight")
     )
-    own = own.join(classes.select("id", "sketch"), "id").checkpoint()
-    frequent = own.select("id", "weight", F.explode(F.filter("pairs", lambda p: p.n > SHORT_LIST)).alias("pair"))
+    own = own.join(classes.select("id", "sketch"), "id")
     room = F.size("pairs") - (matches - 1)  # prefix length less the pairs of this class alone
-    postings = (
-        own.where(room > 0)
-        .select(F.explode(F.slice("pairs", F.lit(1), room)).alias("pair"), "id", "weight", "sketch")
-        .select("pair.key", "id", "weight", "sketch")
-    )
-    return postings, _central(frequent.select("pair.key", "id", "weight"))
+    posted = own.where(room > 0).select(F.explode(F.slice("pairs", F.lit(1), room)).alias("pair"), "id", "weight", "sketch")
+    return posted.select("pair.key", "id", "weight", "sketch")
 
 
 def _central(lists: DataFrame) -> DataFrame:
@@ -108,17 +108,6 @@ def _paired(lists: DataFrame, matches: int) -> DataFrame:
     return met.select("a", "b").distinct()
 
 
-def _star(lists: DataFrame, hubs: DataFrame) -> DataFrame:
-    """Every member ``a`` of a list with the list's hub ``b``."""
-    return lists.join(hubs, "key").where("id != b").select(F.col("id").alias("a"), "b").distinct()
-
-
-def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    return pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a").join(
-        sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b"
-    )
-
-
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets reach the similarity."""
 
@@ -126,74 +115,109 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def similar(of_a: pd.Series, of_b: pd.Series) -> pd.Series:
         found = []
         for x, y in zip(of_a, of_b):
-            x, y = unpacked(x), unpacked(y)
+            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
             both = len(np.intersect1d(x, y, assume_unique=True))
             found.append(100 * both >= percent * (len(x) + len(y) - both))
         return pd.Series(found, dtype=bool)
 
-    return _with_sets(pairs, sets).where(similar("of_a", "of_b")).select("a", "b")
-
-
-def _against_hubs(star: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Members ``a`` compared with their hub ``b``: sizes, overlap, and the
-    shingles by which two members similar to each other but not to the hub can meet."""
-
-    @F.pandas_udf("n long, n_hub long, both long, outside array<long>")
-    def compare(of_a: pd.Series, of_b: pd.Series) -> pd.DataFrame:
-        found = []
-        for x, y in zip(of_a, of_b):
-            x, y = unpacked(x), unpacked(y)
-            outside = np.setdiff1d(x, y, assume_unique=True)
-            prefix = len(x) - -(-percent * len(x) // 100) + 1
-            found.append((len(x), len(y), len(x) - len(outside), outside[:prefix]))
-        return pd.DataFrame(found, columns=["n", "n_hub", "both", "outside"])
-
-    return _with_sets(star, sets).select("a", "b", compare("of_a", "of_b").alias("c")).select("a", "b", "c.*")
-
-
-def _contained_pairs(compared: DataFrame, percent: int) -> DataFrame:
-    """Pairs under one hub that may be similar without a common shingle outside it.
-
-    Their overlap is at most the smaller overlap with the hub, which bounds the
-    size of a partner. At least one of the two isn't similar to the hub; it looks
-    up partners by size.
-    """
-    largest = F.floor(F.col("both") * (100 + percent) / percent) - F.col("n")
-    rows = compared.withColumn("largest", largest).where(F.col("largest") * 100 >= F.col("n") * percent)
-    apart = rows.where(F.col("both") * 100 < (F.col("n") + F.col("n_hub") - F.col("both")) * percent)
-    asking = apart.select(
-        "b", F.col("a").alias("x"), F.col("n").alias("nx"),
-        F.explode(F.sequence(F.ceil(F.col("n") * percent / 100).cast("long"), "largest")).alias("n"),
-    )
-    met = asking.join(rows, ["b", "n"]).where((F.col("x") != F.col("a")) & (F.col("nx") <= F.col("largest")))
-    return met.select(F.least("x", "a").alias("a"), F.greatest("x", "a").alias("b")).distinct()
+    of = lambda side: sets.select(F.col("node").alias(side), F.col("shingles").alias(f"of_{side}"))
+    return pairs.join(of("a"), "a").join(of("b"), "b").where(similar("of_a", "of_b")).select("a", "b")
+
+
+def overlaps(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """How many members each set of ``a`` shares with each of ``b``."""
+    owner = np.repeat(np.arange(len(a) + len(b)), [len(x) for x in (*a, *b)])
+    values, column = np.unique(np.concatenate([*a, *b]), return_inverse=True)
+    of_a = owner < len(a)
+    in_both = (np.bincount(column[of_a], minlength=len(values)) > 0) & (np.bincount(column[~of_a], minlength=len(values)) > 0)
+    number = np.cumsum(in_both) - 1
+    kept = in_both[column]
+    owner, column = owner[kept], number[column[kept]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(a), len(b)), np.float32)
+    for at in range(0, int(in_both.sum()), COLUMNS):
+        part = slice(*np.searchsorted(column, (at, at + COLUMNS)))
+        has = np.zeros((len(a) + len(b), COLUMNS), np.float32)
+        has[owner[part], column[part] - at] = 1
+        shared += has[: len(a)] @ has[len(a) :].T
+    return shared.astype(np.int64)
+
+
+def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
+    """Of a table of links between rows and columns, enough to keep the same
+    components, at most one per row and column."""
+    parent, found = list(range(sum(linked.shape))), []
+
+    def root(x: int) -> int:
+        while parent[x] != x:
+            parent[x] = x = parent[parent[x]]
+        return x
+
+    for i, j in zip(*(x.tolist() for x in np.nonzero(linked))):
+        u, v = root(i), root(linked.shape[0] + j)
+        if u != v:
+            parent[u] = v
+            found.append((i, j))
+    return found
+
+
+def _clouds(lists: DataFrame) -> DataFrame:
+    """The classes in long lists with their ``cloud``: those that meet, directly or through
+    others, share one. ``hub`` is the member of greatest weight."""
+    star = lists.join(_central(lists), "key").where("id != b").select(F.col("id").alias("a"), "b").distinct()
+    joined = components(star).select(F.explode(F.array("id", "component")).alias("id"), "component").distinct()
+    members = joined.join(lists.groupBy("id").agg(F.max("weight").alias("weight")), "id").select("id", F.col("component").alias("cloud"), "weight")
+    return members.join(members.groupBy("cloud").agg(F.max_by("id", F.struct("weight", "id")).alias("hub")), "cloud")
+
+
+def _links_in_clouds(clouds: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the members of each cloud, enough to join all that are similar."""
+    to_hub = clouds.where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b"))
+    near = _similar(to_hub, sets, percent).checkpoint()
+    rows = clouds.select("cloud", "id", "hub").join(sets.withColumnRenamed("node", "id"), "id")
+    rows = rows.join(near.select(F.col("a").alias("id"), F.lit(True).alias("near")), "id", "left")
+    apart = F.col("near").isNull() & (F.col("id") != F.col("hub"))
+    size = F.sum(F.octet_length("shingles") / 8)
+    blocks = rows.groupBy("cloud").agg(
+        F.ceil(size / BLOCK_SHINGLES).alias("n_all"), F.ceil(F.sum(F.when(apart, F.octet_length("shingles") / 8)) / BLOCK_SHINGLES).alias("n_apart")
+    ).where("n_apart > 0")
+    placed = rows.withColumn("apart", apart).join(blocks, "cloud")
+    each = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+    own = lambda n, seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.col(n))
+    # every block of members that stand apart meets every block of the cloud
+    asking = placed.where("apart").select("cloud", own("n_apart", 1).alias("i"), F.explode(each("n_all")).alias("j"), F.lit(True).alias("asks"), "id", "shingles")
+    asked = placed.select("cloud", F.explode(each("n_apart")).alias("i"), own("n_all", 2).alias("j"), F.lit(False).alias("asks"), "id", "shingles")
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("id")
+        a, b = block[block["asks"]], block[~block["asks"]]
+        if a.empty or b.empty:
+            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+        x, y = ([np.frombuffer(s, np.uint64) for s in side["shingles"]] for side in (a, b))
+        both = overlaps(x, y)
+        either = np.array([len(s) for s in x])[:, None] + np.array([len(s) for s in y]) - both
+        linked = (100 * both >= percent * either) & (a["id"].to_numpy()[:, None] != b["id"].to_numpy())
+        links = spanning_links(linked)
+        return pd.DataFrame({"a": a["id"].to_numpy()[[i for i, _ in links]], "b": b["id"].to_numpy()[[j for _, j in links]]}, dtype="int64")
+
+    return near.union(asking.union(asked).groupBy("cloud", "i", "j").applyInPandas(compare, "a long, b long"))
 
 
 def _links(rows: DataFrame, classes: DataFrame, words: int, percent: int, coordinates: int) -> DataFrame:
+    """Links between classes, enough to join all that are similar."""
     matches = least_matches(coordinates, percent / 100)
-    postings, hubs = _rarest(classes, matches)
-
-    def by_length(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
-        lengths = postings.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-        sized = postings.join(lengths, "key").checkpoint()
-        return sized.where(F.col("n") <= SHORT_LIST), sized.where(F.col("n") > SHORT_LIST)
-
-    short, long = by_length(postings)
-    pairs, star = _paired(short, matches).checkpoint(), _star(long, hubs).checkpoint()
-    needed = pairs.union(star).select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = _sets(rows.join(needed, "id", "left_semi"), words).checkpoint()
-    links, candidates = [], [pairs]
-    while not star.isEmpty():
-        compared = _against_hubs(star, sets, percent).checkpoint()
-        linked = F.col("both") * 100 >= (F.col("n") + F.col("n_hub") - F.col("both")) * percent
-        links.append(compared.where(linked).select("a", "b"))
-        members = long.groupBy("id").agg(F.max("weight").alias("weight"), F.max("sketch").alias("sketch"))
-        outside = compared.select(F.col("a").alias("id"), "b", F.explode("outside").alias("shingle"))
-        short, long = by_length(outside.select(F.xxhash64("b", "shingle").alias("key"), "id").join(members, "id"))
-        candidates += [_paired(short, matches), _contained_pairs(compared, percent)]
-        star = _star(long, _central(long)).checkpoint()
-    every = functools.reduce(DataFrame.union, candidates).distinct()
-    return functools.reduce(DataFrame.union, links, _similar(every, sets, percent))
+    postings = _rarest(classes.select(F.col("node").alias("id"), "signature", "sketch"), matches)
+    lengths = postings.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    sized = postings.join(lengths, "key").checkpoint()
+    pairs = _paired(sized.where(F.col("n") <= SHORT_LIST), matches).checkpoint()
+    long = sized.where(F.col("n") > SHORT_LIST)
+    clouds = None if long.isEmpty() else _clouds(long.select("key", "id", "weight")).checkpoint()
+    met = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    met = (met if clouds is None else met.union(clouds.select("id"))).distinct()
+    sets = _sets(rows, classes.join(met, "node").select("first", "digest", "node"), words).checkpoint()
+    found = _similar(pairs, sets, percent)
+    return found if clouds is None else found.union(_links_in_clouds(clouds, sets, percent))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -202,15 +226,15 @@ def components(links: DataFrame) -> DataFrame:
     Each round ties every node's larger neighbours, then its smaller ones, to
     its smallest neighbour, until each component is a star around its smallest id.
     """
+    tie = lambda a, b: F.struct(F.col(a).alias("u"), F.col(b).alias("v"))
     edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct().checkpoint()
     state = None
     while True:
-        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        both = edges.select(F.inline(F.array(tie("u", "v"), tie("v", "u"))))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         larger = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = larger.groupBy("u").agg(F.min("v").alias("m"))
-        smaller = larger.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u != v")
-        edges = smaller.union(least.select("u", F.col("m").alias("v"))).distinct().checkpoint()
+        edges = larger.join(least, "u").select(F.inline(F.array(tie("v", "m"), tie("u", "m")))).where("u != v").distinct().checkpoint()
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == state:
             return edges.select(F.col("u").alias("id"), F.col("v").alias("component"))
@@ -233,14 +257,15 @@ def near_duplicates(
     rows = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
     signed = _signed(rows, words, coordinates).checkpoint()
     filled = signed.where("n_shingles > 0")
-    classes = filled.groupBy("digest").agg(F.min("id").alias("first"))
-    standing = filled.join(
-        classes.select(F.col("first").alias("id"), "digest"), ["id", "digest"], "left_semi"
-    ).select("id", "signature", "sketch")
-    linked = components(_links(rows, standing, words, percent, coordinates))
-    labels = classes.join(linked.withColumnRenamed("id", "first"), "first", "left").select(
-        "digest", F.coalesce("component", "first").alias("component")
+    # equal sets have equal signatures, so any will do
+    classes = filled.groupBy("digest").agg(F.min("id").alias("first"), F.first(F.struct("signature", "sketch")).alias("s"))
+    classes = classes.select("digest", "first", "s.*", F.monotonically_increasing_id().alias("node")).checkpoint()
+    linked = components(_links(rows, classes, words, percent, coordinates))
+    named = classes.select("node", "digest", "first").join(linked.withColumnRenamed("id", "node"), "node", "left").select(
+        "digest", "first", F.coalesce("component", "node").alias("component")
     )
+    smallest = named.groupBy("component").agg(F.min("first").alias("smallest"))
+    labels = named.join(smallest, "component").select("digest", F.col("smallest").alias("component"))
     return (
         filled.select("id", "n_shingles", "digest").join(labels, "digest").select("id", "n_shingles", "component")
         .union(signed.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component")))

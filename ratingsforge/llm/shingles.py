@@ -80,15 +80,3 @@ def signature(shingles: np.ndarray, coordinates: int) -> np.ndarray:
     least = np.array([(shingles * f).min() for f in factors], dtype=np.uint64)
     return mix(least ^ mix(factors)).view(np.int64)
 
-
-def packed(shingles: np.ndarray) -> bytes:
-    """The upper 40 bits of each hash. Two sets of some hundred shingles then have a
-    chance below one in a million to seem to share one more than they do."""
-    return (shingles >> np.uint64(24)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
-
-
-def unpacked(data: bytes) -> np.ndarray:
-    """The sorted set that ``packed`` stored."""
-    wide = np.zeros((len(data) // 5, 8), dtype=np.uint8)
-    wide[:, :5] = np.frombuffer(data, dtype=np.uint8).reshape(-1, 5)
-    return wide.view("<u8").ravel().astype(np.int64)

@@ -58,8 +58,34 @@ def test_near_duplicates_equal_all_pairs(spark, texts):
     assert result(nd.near_duplicates(spark, docs)) == expected_groups(texts)
 
 
-def test_long_posting_lists_lose_no_link(spark, texts, monkeypatch):
+def test_repeated_and_missing_keys(spark):
+    """Every row is judged by its own text, also where a key repeats or is missing."""
+    base = " ".join(f"w{i}" for i in range(60))
+    rows = [(5, base), (5, "something else entirely"), (7, base + " end"), (3, "something else entirely"), (None, base), (None, "x y"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(((r.doc_id, r.n_shingles, r.component_id, r.kept) for r in nd.near_duplicates(spark, docs).collect()), key=str)
+    want = [(5, 56, 5, True), (5, 1, 3, False), (7, 57, 5, False), (3, 1, 3, True), (None, 56, 5, False), (None, 1, None, True), (None, 0, None, True)]
+    assert got == sorted(want, key=str)
+
+
+def test_overlaps_and_spanning_links():
+    rng = np.random.default_rng(1)
+    for _ in range(20):
+        sets = [np.unique(rng.integers(0, 50, rng.integers(1, 40)).astype(np.uint64)) for _ in range(14)]
+        want = [[len(set(x) & set(y)) for y in sets[8:]] for x in sets[:8]]
+        assert nd.overlaps(sets[:8], sets[8:]).tolist() == want
+        linked = np.array(want) > 12
+        kept = np.zeros_like(linked)
+        kept[tuple(np.array(nd.spanning_links(linked), int).reshape(-1, 2).T)] = True
+        assert (kept <= linked).all() and kept.sum() < 14
+        reach = lambda m: np.linalg.matrix_power(np.block([[np.eye(8), m], [m.T, np.eye(6)]]).astype(float), 14) > 0
+        assert (reach(kept) == reach(linked)).all()
+
+
+@pytest.mark.parametrize("block", [200_000, 2000])
+def test_long_posting_lists_lose_no_link(spark, texts, monkeypatch, block):
     monkeypatch.setattr(nd, "SHORT_LIST", 4)
+    monkeypatch.setattr(nd, "BLOCK_SHINGLES", block)
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     assert result(nd.near_duplicates(spark, docs)) == expected_groups(texts)
 
