@@ -16,10 +16,29 @@ from pyspark.sql import functions as F
 
 from ratingsforge.plans.storage import shared_root
 
-PARTS = 1024  # at the start; one part's keys are sorted in one task
+PART_ROWS = 500_000  # at the start; one part is sorted in one task
+LEAST_PARTS = 1024
 BLOCKS = 64  # per shard, at the end
 
 
+def hypergeometric(rng: np.random.Generator, good: int, bad: int, sample: int) -> int:
+    """How many of ``sample`` rows drawn from ``good + bad`` are good.
+
+    numpy draws from up to 10**9 rows. Beyond, the distribution function is summed up
+    around its mean, as far as it differs from 0 and 1 in double precision.
+    """
+    if max(good, bad) < 10**9:
+        return int(rng.hypergeometric(good, bad, sample))
+    share = good / (good + bad)
+    mean, spread = sample * share, np.sqrt(sample * share * (1 - share))
+    least = max(0, sample - bad, int(mean - 12 * spread - 20))
+    k = np.arange(least, min(sample, good, int(mean + 12 * spread + 20)) + 1, dtype=float)
+    steps = np.log(good - k[:-1]) + np.log(sample - k[:-1]) - np.log(k[1:]) - np.log(bad - sample + k[1:])
+    chances = np.concatenate(([0.0], np.cumsum(steps)))
+    total = np.cumsum(np.exp(chances - chances.max()))
+    return least + int(np.searchsorted(total, rng.random() * total[-1], side="right"))
+
+
 def communication_matrix(parts: np.ndarray, shards: np.ndarray, seed: int) -> np.ndarray:
     """Random counts with the given row sums and column sums, distributed as in
     a uniform permutation of all rows."""
@@ -30,27 +49,27 @@ def communication_matrix(parts: np.ndarray, shards: np.ndarray, seed: int) -> np
         rest, others = int(size), int(left.sum())
         for j, room in enumerate(left):  # one hypergeometric draw per shard, given the draws before
             others -= int(room)
-            # numpy draws up to 10**9 rows exactly; a part is far smaller than what is left
-            counts[i, j] = rest if not others else rng.hypergeometric(int(room), others, rest) if rest and room else 0
+            counts[i, j] = rest if not others else hypergeometric(rng, int(room), others, rest) if rest and room else 0
             rest -= int(counts[i, j])
         left -= counts[i]
     return counts
 
 
 def shuffled_shards(
-    spark: SparkSession, rows: DataFrame, shards: int, key: str = "doc_id", seed: int = 1, parts: int = PARTS
+    spark: SparkSession, rows: DataFrame, shards: int, key: str = "doc_id", seed: int = 1
 ) -> DataFrame:
     """``rows`` with their ``shard`` (from 0) and ``slot`` in it (gapless from 0).
 
     Shard sizes differ by one row at most; the first ones are the larger ones. The
-    result depends on the keys, the seed and the number of shards, not on how the
-    rows were stored. Null and repeated keys are rows like any other, and columns of
-    ``rows`` named shard or slot are replaced.
+    result depends on the rows, the seed and the number of shards, not on how the
+    rows were stored. Null and repeated keys are rows like any other: their places follow from
+    their other columns, too. Columns of ``rows`` named shard or slot are replaced.
     """
     shared_root(spark)  # checkpoints go there
+    parts = max(LEAST_PARTS, rows.count() // PART_ROWS)
     row = F.struct(*(F.col(c) for c in rows.columns if c not in ("shard", "slot")))
     drawn = rows.select(
-        row.alias("row"), F.xxhash64(F.lit(seed), key).alias("first"), F.xxhash64(F.lit(seed + 1), key).alias("second")
+        row.alias("row"), F.xxhash64(F.lit(seed), key, row).alias("first"), F.xxhash64(F.lit(seed + 1), key, row).alias("second")
     ).withColumn("part", F.pmod("first", F.lit(parts)).cast("int"))
     sizes = np.zeros(parts, dtype=np.int64)
     for part, n in drawn.groupBy("part").count().collect():  # one number per part

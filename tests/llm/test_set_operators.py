@@ -8,7 +8,7 @@ import pytest
 
 from ratingsforge.llm import near_duplicates as nd
 from ratingsforge.llm.neighbours import nearest
-from ratingsforge.llm.shards import communication_matrix, shuffled_shards, write_shards
+from ratingsforge.llm.shards import communication_matrix, hypergeometric, shuffled_shards, write_shards
 
 
 def shingles(text, words=5):
@@ -163,3 +163,24 @@ def test_communication_matrix_sums():
     draws = np.array([communication_matrix(parts, shards, seed) for seed in range(400)])
     assert (draws.sum(2) == parts).all() and (draws.sum(1) == shards).all()
     assert np.allclose(draws.mean(0), np.outer(parts, shards) / 30, atol=0.35)
+
+
+def test_draws_from_very_many_rows():
+    rng = np.random.default_rng(5)
+    for good, bad, sample in ((3 * 10**9, 10**10, 10**6), (10**12, 5, 10), (7, 2 * 10**9, 10**9), (2 * 10**9, 2 * 10**9, 4 * 10**9 - 3)):
+        drawn = np.array([hypergeometric(rng, good, bad, sample) for _ in range(400)])
+        share, n = good / (good + bad), good + bad
+        spread = np.sqrt(sample * share * (1 - share) * (n - sample) / (n - 1))
+        assert (drawn >= max(0, sample - bad)).all() and (drawn <= min(good, sample)).all()
+        assert abs(drawn.mean() - sample * share) <= 0.25 * spread + 1e-4 and abs(drawn.std() - spread) <= 0.15 * spread + 1e-4
+    sizes = communication_matrix(np.array([2 * 10**9, 10**9, 5]), np.array([10**9 + 5, 2 * 10**9]), 1)
+    assert sizes.sum(1).tolist() == [2 * 10**9, 10**9, 5] and sizes.sum(0).tolist() == [10**9 + 5, 2 * 10**9]
+
+
+def test_rows_with_one_key_are_shuffled_like_others(spark):
+    rows = spark.createDataFrame([(1 if i % 3 else None, i) for i in range(3000)], "doc_id long, n long")
+    placed = shuffled_shards(spark, rows, 10)
+    found = sorted((r.shard, r.slot) for r in placed.collect())
+    assert found == [(s, i) for s in range(10) for i in range(300)]
+    in_shards = [r["count"] for r in placed.where("doc_id IS NULL").groupBy("shard").count().collect()]
+    assert len(in_shards) == 10 and min(in_shards) > 60 and max(in_shards) < 140
