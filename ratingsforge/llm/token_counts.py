@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ratingsforge.llm.words import SPECIAL, Table, byte_letters, chunks_of, words_of
 
@@ -84,11 +85,21 @@ class ChunkCounts(Table):
 
     def __init__(self, vocabulary_file: str):
         self.words = WordCounts(vocabulary_file)
+        self.tokenizer = Tokenizer.from_file(vocabulary_file)
+        self.byte_of = {letter: byte for byte, letter in enumerate(byte_letters())}
+
+    def spelled(self, part: str) -> list[str]:
+        """The words of a part in the tokenizer's own version of Unicode, which may
+        know other letters and other lower cases than Python's."""
+        cut = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(part))
+        return [bytes(map(self.byte_of.__getitem__, word)).decode() for word, _ in cut]
 
     def value(self, chunk: str) -> int:
         specials = len(SPECIAL.findall(chunk)) if "<|" in chunk else 0
         parts = SPECIAL.split(chunk) if specials else [chunk]
-        return specials + sum(self.words[w] for part in parts for w in words_of(part))
+        # letters up to U+024F are the same in every version
+        cut = words_of if chunk.isascii() or max(chunk) < "\u0250" else self.spelled
+        return specials + sum(self.words[w] for part in parts for w in cut(part))
 
 
 @functools.cache

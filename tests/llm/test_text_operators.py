@@ -32,7 +32,7 @@ from ratingsforge.llm.quality import (
     train,
     training_chunks,
 )
-from ratingsforge.llm.token_counts import with_token_counts
+from ratingsforge.llm.token_counts import count_tokens, with_token_counts
 
 ODD_TEXTS = [
     None, "", " \n ", "a", "It's 'SErve; we'll", "x\x1cy \x85 z\xa0w", "<|endoftext|>hi<|startoftext|> x", "ΑΣ ς İstanbul ½ 漢字 🙂",
@@ -212,6 +212,14 @@ def test_quality_on_held_out_documents(spark, data_root, odd, none):
     assert fold == {i: zlib.crc32(str(i).encode()) % 5 == 0 for i in range(50)}
 
 
+def test_token_counts_of_rare_letters():
+    """Letters whose case or kind depends on the version of Unicode."""
+    tokenizer = Tokenizer.from_file(vocabulary())
+    for c in [*range(0x1C80, 0x1CC0), *range(0xA7A0, 0xA800), *range(0x10570, 0x105C0), 0x130, 0x1E9E, 0x3A3, 0x1F600]:
+        text = f"a{chr(c)}B {chr(c)}"
+        assert count_tokens(text, vocabulary()) == len(tokenizer.encode(text, add_special_tokens=False).ids), hex(c)
+
+
 def test_training_chunks_come_from_all_over_a_text():
     for size in (0, 3, 389, 390, 5000, 1_000_000):
         text = "".join(chr(97 + i % 23) for i in range(size))
