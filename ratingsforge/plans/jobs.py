@@ -15,7 +15,7 @@ back to the raw sheets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -147,20 +147,28 @@ def fact_on(spark: SparkSession, folder: str, day: str, out_dir: str | None = No
     return ve.as_of(spark.read.parquet(f"{_out(spark, 'fact_versions', folder, out_dir)}/fact_versions"), day)
 
 
+def _replace_years(table: DataFrame, path: str, years: list[int]) -> None:
+    """Replace the given years of a table stored by year with ``table``, in one pass;
+    other years stay as they are."""
+    seen = Observation()
+    rows = table.observe(seen, F.collect_set("academic_year").alias("years"))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("academic_year").parquet(path)
+    for year in set(years) - set(seen.get["years"]):  # a year without rows now may have had some
+        write_table(table.limit(0).drop("academic_year"), f"{path}/academic_year={year}")
+
+
 def load_yearly_indicators(sheets: YearlySheets, out: str, years: list[int]) -> None:
     """Load the given report years into the stored indicator table under
     ``out`` and their rejected rows into its quarantine. Each year is a
     partition that its load replaces; other years stay as they are."""
-    for year in years:
-        rows = sheets.rows.where(F.col("academic_year") == year)
-        loaded = yr.with_ratings(yr.yearly_indicators(ld.school_detail(rows)), sheets.history)
-        write_table(loaded.drop("academic_year"), f"{out}/indicators/academic_year={year}")
-        write_table(yr.rejected_rows(rows).drop("academic_year"), f"{out}/quarantine/academic_year={year}")
+    rows = sheets.rows.where(F.col("academic_year").isin(years))
+    _replace_years(yr.with_ratings(yr.yearly_indicators(ld.school_detail(rows)), sheets.history), f"{out}/indicators", years)
+    _replace_years(yr.rejected_rows(rows), f"{out}/quarantine", years)
 
 
 def yearly_indicator_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Load every report year's detail sheets, year by year, into one stored
-    table of school indicators. Returns the stored table."""
+    """Load every report year's detail sheets into one stored table of school
+    indicators, kept by year. Returns the stored table."""
     out = _out(spark, "yearly_indicators", folder, out_dir)
     sheets = YearlySheets.from_dir(spark, folder)
     years = [r.academic_year for r in sheets.rows.select("academic_year").distinct().collect()]

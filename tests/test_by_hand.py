@@ -169,6 +169,11 @@ def test_a_year_loaded_again_replaces_only_itself(spark, data_root, scratch):
     jobs.load_yearly_indicators(sheets, f"{scratch}", [2023])
     again = jobs.read_table(spark, f"{scratch}/indicators", yr.INDICATOR_SCHEMA)
     assert {tuple(r) for r in again.collect()} == first and {r[1] for r in first} == {2022, 2023, 2024}
+    # a year that is delivered again without rows is empty, as is its quarantine
+    without = jobs.YearlySheets(sheets.rows.where("academic_year != 2022"), sheets.history)
+    jobs.load_yearly_indicators(without, scratch, [2022])
+    assert {r[1] for r in again.collect()} == {2023, 2024}
+    assert spark.read.parquet(f"{scratch}/quarantine").where("academic_year = 2022").count() == 0
 
 
 def test_a_year_the_state_could_not_rate_pauses_the_clock(spark):

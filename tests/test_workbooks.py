@@ -6,10 +6,12 @@ reference and a header on the second row."""
 import os
 import zipfile
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ratingsforge.sources.sheets import CELL
-from ratingsforge.sources.workbooks import column_index, read_workbooks
+from ratingsforge.sources.sheets import CELL, DETAIL_SCHEMA, RawSheets, published_header
+from ratingsforge.sources.workbook_export import as_workbooks
+from ratingsforge.sources.workbooks import column_index, read_workbooks, workbook_rows
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -65,3 +67,15 @@ def test_reads_typed_cells_by_header(spark, scratch):
     assert r5.CODE == "0000420" and r5.PCT is None and r5.SHARE.num != r5.SHARE.num and r5.NOTE == "1"
     assert (r6.CODE, r6.PCT.txt) == ("0000418", "tab\there")
     assert r8.CODE == "0000419" and r8.ABSENT is None
+
+
+def test_exported_sheets_read_back(spark, data_root):
+    """Every row and cell of a sheet survives the way through workbooks; NaN comes back blank."""
+    detail = RawSheets.from_dir(spark, f"{data_root}/odd").detail
+    files = as_workbooks(detail, "INDICATOR_DETAIL", 1)
+    columns = T.StructType([f for f in DETAIL_SCHEMA.fields if not f.name.startswith("SRC_")])
+    got = workbook_rows(files, "INDICATOR_DETAIL", columns, 1, published_header)
+    blank = [F.when(F.isnan(F.col(f"{f.name}.num")), F.lit(None)).otherwise(F.col(f.name)).alias(f.name) if f.dataType == CELL else f.name for f in DETAIL_SCHEMA]
+    want = detail.select(*blank)
+    assert got.schema == detail.schema and files.count() > 1
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
