@@ -14,6 +14,7 @@ from ratingsforge.operators import anomalies as an
 from ratingsforge.operators import equity as eq
 from ratingsforge.operators import intervals as iv
 from ratingsforge.operators import loading as ld
+from ratingsforge.operators import peers as pe
 from ratingsforge.operators import quality as qa
 from ratingsforge.operators import reports as rp
 from ratingsforge.operators import scoring as sc
@@ -156,6 +157,13 @@ def adjusted_growth(spark: SparkSession, folder: str) -> DataFrame:
     return ad.adjusted_growth(m.fact_performance, m.fact_district_performance)
 
 
+def similar_schools(spark: SparkSession, folder: str) -> DataFrame:
+    """Each school's achievement next to that of the schools most like it."""
+    shared_root(spark)
+    m = _m(spark, folder)
+    return pe.similar_schools(pe.school_profiles(m.fact_subgroup, m.dim_school))
+
+
 def mean_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """District means of indicators and achievement gaps with 95% intervals."""
     shared_root(spark)

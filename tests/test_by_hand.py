@@ -172,7 +172,7 @@ def test_a_year_loaded_again_replaces_only_itself(spark, data_root, scratch):
     # a year that is delivered again without rows is empty, as is its quarantine
     without = jobs.YearlySheets(sheets.rows.where("academic_year != 2022"), sheets.history)
     jobs.load_yearly_indicators(without, scratch, [2022])
-    assert {r[1] for r in again.collect()} == {2023, 2024}
+    assert {r[1] for r in jobs.read_table(spark, f"{scratch}/indicators", yr.INDICATOR_SCHEMA).collect()} == {2023, 2024}
     assert spark.read.parquet(f"{scratch}/quarantine").where("academic_year = 2022").count() == 0
 
 
