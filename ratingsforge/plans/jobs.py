@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from ratingsforge.operators import anomalies as an
 from ratingsforge.operators import equity as eq
+from ratingsforge.operators import forecast as fc
 from ratingsforge.operators import history as hi
 from ratingsforge.operators import loading as ld
 from ratingsforge.operators import suppression as su
@@ -176,6 +177,12 @@ def yearly_indicator_load(spark: SparkSession, folder: str, out_dir: str | None
     return read_table(spark, f"{out}/indicators", yr.INDICATOR_SCHEMA)
 
 
+def concern_forecast(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Early-warning job: load every report year, and estimate from the stored table each
+    school's risk of a rating of concern in the year after, for past years as well."""
+    return fc.concern_forecast(yearly_indicator_load(spark, folder, out_dir and f"{out_dir}/yearly_indicators"))
+
+
 def key_findings_by_year(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Store the school rating history, the anomalies and the yearly achievement
     gaps, and answer the headline findings of every year from them alone."""
