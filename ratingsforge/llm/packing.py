@@ -9,6 +9,7 @@ branch-and-bound search over the lengths left picks what completes it.
 from __future__ import annotations
 
 import functools
+import itertools
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
@@ -22,6 +23,7 @@ from tokenizers import Tokenizer
 
 from ratingsforge.llm.words import Table, byte_letters, chunks_of, words_of
 
+BLOCK_PIECES = 200_000  # packed at once, which bounds a task's memory
 PIECE = "piece int, start long, length long, ids_crc32 long"
 
 
@@ -66,49 +68,52 @@ def token_ids(text: str, tokenizer_file: str) -> bytes:
 def completion(lengths: list[int], counts: dict[int, int], room: int, nodes: int = 400) -> list[int]:
     """Lengths, largest first, that fill ``room`` best.
 
-    ``lengths`` holds the distinct lengths left in ascending order, ``counts``
-    how many pieces have each. The search goes depth first from the largest
-    length that fits, so a filling met first is not dominated by a later one of
-    the same waste (its pieces are larger). The first descent is the best-fit
-    filling; a branch ends when it cannot waste less than the best one so far,
-    and the search ends at no waste or after ``nodes`` branches, with the best
-    filling found.
+    ``lengths`` holds the distinct lengths left in ascending order, ``counts`` how many
+    pieces have each. The search goes depth first and takes as many pieces of each length
+    as fit, longest first, so the first incumbent is the best-fit filling. It steps back by one piece
+    at a time, gives a branch up when nothing shorter is left to fill it, and ends at no waste
+    or after ``nodes`` fillings; then the best one found holds.
     """
-    best, least = [], room
-    chosen: list[int] = []
-
-    def fill(room: int, top: int) -> bool:
-        nonlocal best, least, nodes
-        k = bisect_right(lengths, min(room, top)) - 1
-        if k < 0 or room == 0:
-            if room < least or not best:
-                best, least = chosen.copy(), room
-            return least == 0
-        smallest = lengths[0]
-        first = k
-        while k >= 0:
-            length = lengths[k]
+    best: list[tuple[int, int]] = []
+    least, left, k = room + 1, room, len(lengths) - 1
+    chosen: list[tuple[int, int]] = []  # (place in lengths, pieces)
+    while True:
+        while left >= lengths[0] and (k := min(k, bisect_right(lengths, left) - 1)) >= 0:
+            pieces = min(counts[lengths[k]], left // lengths[k])
+            chosen.append((k, pieces))
+            left -= pieces * lengths[k]
             k -= 1
-            if counts[length] <= chosen.count(length):
-                continue
-            if nodes <= 0 and best:
-                return True
-            # alone, this piece leaves no place for another and more waste than the best filling
-            rest = room - length
-            if rest < smallest and rest >= least and k < first - 1:
+        if left < least:
+            best, least = chosen.copy(), left
+        nodes -= 1
+        while chosen and chosen[-1][0] == 0:  # with fewer of the shortest, there is only more waste
+            left += lengths[0] * chosen.pop()[1]
+        if not least or not chosen or nodes <= 0:
+            return undominated(lengths, counts, {lengths[i]: n for i, n in best}, least)
+        k, pieces = chosen.pop()
+        left += lengths[k]
+        if pieces > 1:
+            chosen.append((k, pieces - 1))
+        k -= 1
+
+
+def undominated(lengths: list[int], counts: dict[int, int], filling: dict[int, int], waste: int) -> list[int]:
+    """The filling, largest piece first, with two pieces replaced by one as long as that is
+    possible without more waste: short pieces are worth more to later sequences."""
+    while True:
+        pairs = ((x, y) for x in filling for y in filling if x > y or (x == y and filling[x] > 1))
+        for x, y in pairs:
+            at = bisect_right(lengths, x + y + waste) - 1
+            while at >= 0 and lengths[at] >= x + y and counts[lengths[at]] == filling.get(lengths[at], 0):
+                at -= 1
+            if at >= 0 and lengths[at] >= x + y:
+                waste -= lengths[at] - x - y
+                for length, more in ((lengths[at], 1), (x, -1), (y, -1)):
+                    filling[length] = filling.get(length, 0) + more
+                filling = {length: n for length, n in filling.items() if n}
                 break
-            nodes -= 1
-            chosen.append(length)
-            done = fill(rest, length)
-            chosen.pop()
-            if done:
-                return True
-        if room < least:
-            best, least = chosen.copy(), room
-        return least == 0
-
-    fill(room, room)
-    return best
+        else:
+            return [length for length in sorted(filling, reverse=True) for _ in range(filling[length])]
 
 
 def pack(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -170,20 +175,25 @@ def packed_sequences(
         return pd.Series(found)
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = pd.concat(batches, ignore_index=True) if (batches := list(batches)) else None
-        if pieces is None or pieces.empty:
-            return
-        # in one order whatever order the shuffle delivers, so that a repeated task gives the same sequences
-        pieces = pieces.sort_values(["length", key, "piece", "ids_crc32"], ignore_index=True)
-        sequence, pieces["offset"] = pack(pieces["length"].to_numpy(), capacity)
-        pieces["sequence_id"] = sequence + (TaskContext.get().partitionId() << 40)
-        for at in range(0, len(pieces), 50_000):
-            yield pieces.iloc[at : at + 50_000]
+        waiting, size, first = [], 0, TaskContext.get().partitionId() << 40
+        for batch in itertools.chain(batches, [None]):
+            if batch is not None:
+                waiting.append(batch)
+                size += len(batch)
+            if size >= BLOCK_PIECES or (batch is None and size):
+                pieces = pd.concat(waiting, ignore_index=True)
+                waiting, size = [], 0
+                sequence, pieces["offset"] = pack(pieces["length"].to_numpy(), capacity)
+                pieces["sequence_id"] = sequence + first
+                first += int(sequence.max()) + 1
+                yield pieces
 
     pieces = documents.select(F.col(key), F.inline(cut(F.col(text))))
     kind = documents.schema[key].dataType.simpleString()
+    # in one mixed order, whatever order the shuffle delivers: a repeated task gives the same sequences
+    mixed = pieces.repartition(key, "piece").sortWithinPartitions(F.xxhash64(key, "piece", "ids_crc32"), key, "piece", "ids_crc32")
     return (
-        pieces.repartition(key, "piece")
+        mixed
         .mapInPandas(fill, f"{key} {kind}, {PIECE}, offset long, sequence_id long")
         .select(key, "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
     )
