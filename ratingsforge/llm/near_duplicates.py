@@ -29,6 +29,7 @@ from ratingsforge.plans.storage import shared_root
 
 SHORT_LIST = 128  # lists up to this length are paired out
 BLOCK_SHINGLES = 200_000  # of a cloud's members in one block, 1.6 MB
+BROADCAST_CLASSES = 1_000_000  # keys and digests, about 60 MB; more are joined by shuffle
 COLUMNS = 4096  # shingles that two blocks are compared on at once
 
 
@@ -63,14 +64,16 @@ def _sets(rows: DataFrame, needed: DataFrame, words: int) -> DataFrame:
     """The full shingle sets (``node``, ``shingles``) of the classes ``needed``, from the
     text of their first document; a key may repeat with another text."""
 
-    @F.pandas_udf("digest binary, shingles binary")
-    def shingles(texts: pd.Series) -> pd.DataFrame:
-        sets = [shingle_set(t, words) for t in texts]
-        return pd.DataFrame([(digest(x), x.tobytes()) for x in sets], columns=["digest", "shingles"])
+    @F.pandas_udf("binary")
+    def shingles(texts: pd.Series, digests: pd.Series) -> pd.Series:
+        sets = (shingle_set(t, words) for t in texts)
+        return pd.Series([x.tobytes() if digest(x) == of else None for x, of in zip(sets, digests)], dtype=object)
 
-    first = needed.select(F.col("first"), F.col("digest").alias("of"), "node")
-    texts = rows.join(first, F.col("id").eqNullSafe(F.col("first"))).select("node", "of", shingles("text").alias("s"))
-    return texts.where("s.digest = of").select("node", "s.shingles").dropDuplicates(["node"])
+    once = shingles.asNondeterministic()  # else Spark computes the sets again for the filter
+    needed = needed.checkpoint()
+    needed = F.broadcast(needed) if needed.count() <= BROADCAST_CLASSES else needed
+    texts = rows.join(needed, F.col("id").eqNullSafe(F.col("first")))
+    return texts.select("node", once("text", "digest").alias("shingles")).where("shingles IS NOT NULL").dropDuplicates(["node"])
 
 
 def _rarest(classes: DataFrame, matches: int) -> DataFrame:
@@ -207,7 +210,7 @@ def _links_in_clouds(clouds: DataFrame, sets: DataFrame, percent: int) -> DataFr
 def _links(rows: DataFrame, classes: DataFrame, words: int, percent: int, coordinates: int) -> DataFrame:
     """Links between classes, enough to join all that are similar."""
     matches = least_matches(coordinates, percent / 100)
-    postings = _rarest(classes.select(F.col("node").alias("id"), "signature", "sketch"), matches)
+    postings = _rarest(classes.select(F.col("node").alias("id"), "signature", "sketch"), matches).checkpoint()
     lengths = postings.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     sized = postings.join(lengths, "key").checkpoint()
     pairs = _paired(sized.where(F.col("n") <= SHORT_LIST), matches).checkpoint()
