@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -39,26 +40,56 @@ ENDS = {
     **dict.fromkeys("p div ul ol dl table section article aside footer header nav form h1 h2 h3 h4 h5 h6 hr pre blockquote".split(), {"p"}),
 }
 CONTAINERS = frozenset("div section article main body table ul ol dl td".split())  # these are not closed from inside
+# Words that name what is no part of an article, and those that may stand with them in a
+# name: related-links is such a name, related-work and has-sidebar are not.
 UNWANTED = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|menu|nav\w*|breadcrumbs?|sidebar|footer|header|cookies?|consent|"
-    r"notice|popup|modal|newsletter|subscribe|share|sharing|social|related|recommended|comments?|disqus|respond|replies)(?:$|[\s_-])",
-    re.IGNORECASE,
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banners?|menus?|nav\w*|breadcrumbs?|sidebars?|footer|header|cookies?|consent|notices?|popup|modal|"
+    r"newsletter|subscribe|share|sharing|social|related|recommended|comments?|disqus|respond|replies",
+)
+BESIDE_UNWANTED = frozenset(
+    "site page main top bottom left right post article entry global primary secondary mobile user reader box bar list links link wrapper wrap "
+    "block section area content contents posts articles items item widget buttons button container inner outer form slot unit text thread".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 
 
+def unwanted(names: str) -> bool:
+    """Whether one of an element's names (classes, id or role) marks it as no part of an article."""
+    for name in names.lower().split():
+        words = [w for w in re.split(r"[-_\d]+", name) if w]
+        marked = [bool(UNWANTED.fullmatch(w)) for w in words]
+        if any(marked) and all(m or w in BESIDE_UNWANTED for w, m in zip(words, marked)):
+            return True
+    return False
+
+
+@dataclass(slots=True)
+class Open:
+    """An open element: its tag, the number of its path, whether it or one above it is
+    never text or a link, and the doubtful ones among them by number."""
+
+    tag: str
+    path: int = 0
+    never: bool = False
+    linked: bool = False
+    doubtful: tuple[int, ...] = ()
+
+
 class Blocks(HTMLParser):
     """Collects the page's blocks of text in order: (path, parts), each part with its
-    text, whether it is in a link, and the doubtful elements around it, outermost first."""
+    text, whether it is in a link, and the doubtful elements around it, outermost first.
+
+    Paths are numbered from 0, the root, so that a path comes after the one above it;
+    ``above`` and ``tags`` have each path's upper path and last tag."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        # tag, whether it or one above it is never text, and the doubtful ones among them by number
-        self.open: list[tuple[str, bool, tuple[int, ...]]] = []
-        self.blocks: list[tuple[tuple[str, ...], list[tuple[str, bool, tuple[int, ...]]]]] = []
+        self.open = [Open("")]
+        self.above, self.tags, self.numbers = [0], [""], {}
+        self.blocks: list[tuple[int, list[tuple[str, bool, tuple[int, ...]]]]] = []
         self.parts: list[tuple[str, bool, tuple[int, ...]]] = []
-        self.path: tuple[str, ...] = ()
+        self.path = 0
         self.doubtful = 0
 
     def end_block(self) -> None:
@@ -66,42 +97,52 @@ class Blocks(HTMLParser):
             self.blocks.append((self.path, self.parts))
         self.parts = []
 
+    def path_below(self, path: int, tag: str) -> int:
+        if tag in INLINE:
+            return path
+        number = self.numbers.setdefault((path, tag), len(self.tags))
+        if number == len(self.tags):
+            self.above.append(path)
+            self.tags.append(tag)
+        return number
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_block()
         if tag in EMPTY:
             return
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] in ENDS.get(tag, ()):
+        for at in range(len(self.open) - 1, 0, -1):
+            if self.open[at].tag in ENDS.get(tag, ()):
                 del self.open[at:]
                 break
-            if self.open[at][0] in CONTAINERS:
+            if self.open[at].tag in CONTAINERS:
                 break
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        _, never, doubtful = self.open[-1] if self.open else ("", False, ())
+        outer = self.open[-1]
+        doubtful = outer.doubtful
         page = tag in ("html", "body", "main", "article")
-        if tag == "form" or (not page and names and UNWANTED.search(names)):
+        if tag == "form" or (not page and names and unwanted(names)):
             self.doubtful += 1
             doubtful = (*doubtful, self.doubtful)
-        self.open.append((tag, never or tag in NEVER, doubtful))
+        self.open.append(Open(tag, self.path_below(outer.path, tag), outer.never or tag in NEVER, outer.linked or tag == "a", doubtful))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
+        for at in range(len(self.open) - 1, 0, -1):
+            if self.open[at].tag == tag:
                 del self.open[at:]
                 break
-            if tag in INLINE and self.open[at][0] in CONTAINERS:
+            if tag in INLINE and self.open[at].tag in CONTAINERS:
                 break
 
     def handle_data(self, data: str) -> None:
-        if self.open and self.open[-1][1]:
+        inner = self.open[-1]
+        if inner.never:
             return
         if not self.parts:
-            self.path = tuple(t for t, *_ in self.open if t not in INLINE)
-        linked = any(t == "a" for t, *_ in self.open)
-        self.parts.append((data, linked, self.open[-1][2] if self.open else ()))
+            self.path = inner.path
+        self.parts.append((data, inner.linked, inner.doubtful))
 
     def wrappers(self) -> set[int]:
         """The doubtful elements that hold most of the page's text and leave too little
@@ -121,7 +162,7 @@ class Blocks(HTMLParser):
                 found.add(element)
         return found
 
-    def wanted(self) -> list[tuple[tuple[str, ...], str, int]]:
+    def wanted(self) -> list[tuple[int, str, int]]:
         """The blocks without unwanted parts: (path, text, characters in links)."""
         wrappers, found = self.wrappers(), []
         for path, parts in self.blocks:
@@ -132,14 +173,25 @@ class Blocks(HTMLParser):
         return found
 
 
-def _article(main: tuple[str, ...]) -> tuple[str, ...]:
+def _article(main: int, above: list[int], tags: list[str]) -> int:
     """The path of the innermost article around a container, else of the main element, else its own."""
     for tag in ("article", "main"):
-        if tag in main:
-            return main[: len(main) - main[::-1].index(tag)]
+        path = main
+        while path and tags[path] != tag:
+            path = above[path]
+        if path:
+            return path
     return main
 
 
+def _within(top: int, above: list[int]) -> list[bool]:
+    """Which paths are ``top`` or below it."""
+    found = [top == 0]
+    for path in range(1, len(above)):
+        found.append(path == top or found[above[path]])
+    return found
+
+
 def main_text(html: str | None) -> str:
     """The page's main text: its blocks joined by blanks, empty if there is none."""
     if not html:
@@ -148,32 +200,33 @@ def main_text(html: str | None) -> str:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    blocks = parser.wanted()
-    weight, total, linked, marks = defaultdict(float), defaultdict(int), defaultdict(int), defaultdict(int)
+    blocks, above, tags = parser.wanted(), parser.above, parser.tags
+    weight, total, linked, marks = ([0] * len(tags) for _ in range(4))
     for path, text, in_links in blocks:
-        plain, found = max(0, len(text) - in_links), len(PUNCTUATION.findall(text))
-        weight[path] += plain * (1 + found)
+        found = len(PUNCTUATION.findall(text))
+        weight[path] += max(0, len(text) - in_links) * (1 + found)
         total[path] += len(text)
         linked[path] += in_links
         marks[path] += found
-    inside = defaultdict(float)
-    for path, w in weight.items():
-        for depth in range(1, len(path)):
-            inside[path[:depth]] += w
-    main = max((c for c, w in inside.items() if 2 * w > sum(weight.values())), key=len, default=())
-    article = _article(main)
-    within = [path for path in weight if path[: len(article)] == article] if main else []
-    density = sum(marks[p] for p in within) / max(1, sum(total[p] for p in within))
-
-    def beside(path: tuple[str, ...]) -> bool:
-        """Whether a path next to the main container is a heading or as dense as prose."""
-        if article != main or len(main) < 2 or path[: len(main) - 1] != main[:-1]:
-            return False
-        return path[-1] in HEADINGS or marks[path] >= LEAST_RATIO * density * total[path] > 0
-
-    fused = {path: inside[article] if main and (path[: len(article)] == article or beside(path)) else w for path, w in weight.items()}
-    least = LEAST_RATIO * max(fused.values(), default=0.0)
-    return " ".join(text for path, text, _ in blocks if fused[path] >= least and linked[path] <= MOST_LINKED * total[path])
+    inside = [0] * len(tags)  # weight below each path
+    for path in range(len(tags) - 1, 0, -1):
+        inside[above[path]] += weight[path] + inside[path]
+    # the innermost path with most of the weight below it; there is one such path per depth
+    main = max((path for path in range(1, len(tags)) if 2 * inside[path] > sum(weight)), default=0)
+    article = _article(main, above, tags)
+    in_article = _within(article, above) if main else [False] * len(tags)
+    density = sum(m for m, x in zip(marks, in_article) if x) / max(1, sum(t for t, x in zip(total, in_article) if x))
+    near = _within(above[main], above) if main and article == main and above[main] else [False] * len(tags)
+
+    def fused(path: int) -> int:
+        """A path's weight, or that of the article it belongs to. Next to the main
+        container, headings and what is as dense as prose belong to it, too."""
+        prose = marks[path] >= LEAST_RATIO * density * total[path] > 0
+        return inside[article] if in_article[path] or (near[path] and (tags[path] in HEADINGS or prose)) else weight[path]
+
+    ratio = {path: fused(path) for path, *_ in blocks}
+    least = LEAST_RATIO * max(ratio.values(), default=0)
+    return " ".join(text for path, text, _ in blocks if ratio[path] >= least and linked[path] <= MOST_LINKED * total[path])
 
 
 def page_texts(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
