@@ -51,6 +51,30 @@ NOTICES = (
     ),
     Template("mpl", "subject to the terms of the mozilla public license", False, "mozilla public license"),
     Template("cc-by", "licensed under a creative commons attribution international license", False, "creative commons attribution"),
+    Template(
+        "lgpl", "under the terms of the gnu lesser general public license as published by the free software foundation", False,
+        "gnu lesser general public license",
+    ),
+    Template(
+        "agpl", "under the terms of the gnu affero general public license as published by the free software foundation", False,
+        "gnu affero general public license",
+    ),
+    Template("epl", "made available under the terms of the eclipse public license", False, "eclipse public license"),
+    Template(
+        "isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", False,
+        "with or without fee",
+    ),
+    Template("unlicense", "this is free and unencumbered software released into the public domain", False, "free and unencumbered software"),
+    Template("cc0", "has waived all copyright and related or neighboring rights to this work", False, "copyright and related or neighboring rights"),
+)
+# License identifiers of source files, as words, and their labels.
+IDENTIFIERS = {
+    "mit": "mit", "apache 2 0": "apache", "gpl 2 0": "gpl", "gpl 3 0": "gpl", "lgpl 2 1": "lgpl", "lgpl 3 0": "lgpl", "agpl 3 0": "agpl",
+    "bsd 2 clause": "bsd", "bsd 3 clause": "bsd", "mpl 2 0": "mpl", "isc": "isc", "unlicense": "unlicense", "epl 2 0": "epl",
+    "cc0 1 0": "cc0", "cc by 4 0": "cc-by",
+}
+NOTICES += tuple(
+    Template(label, f"spdx license identifier {name}", False, f"spdx license identifier {name}") for name, label in IDENTIFIERS.items()
 )
 
 
