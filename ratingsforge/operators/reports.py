@@ -149,6 +149,25 @@ def school_type_summary(schools: DataFrame) -> DataFrame:
     )
 
 
+def tier_cube(schools: DataFrame) -> DataFrame:
+    """Schools, mean composite and tier mix for every combination of district, level and
+    charter status, with all subtotals: ``ALL`` stands where a row spans all values, and null
+    where the value itself is missing. ``n_spanned`` counts the spanned columns."""
+    by = ["district_code", "emh_type", "charter_yn"]
+    counts = ["n_schools", "n_scored", *(name for name, _ in PLAN_TIERS)]
+    score = F.col("composite_score")
+    # one row per combination goes into the subtotals, not every school eight times
+    base = schools.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n_schools"), F.count(score).alias("n_scored"), F.sum(score).alias("scores"), *_tier_counts(F.col("performance_tier"))
+    )
+    cube = base.cube(*by).agg(*(F.sum(c).alias(c) for c in (*counts, "scores")), *(F.grouping(c).alias(f"all_{c}") for c in by))
+    return cube.select(
+        *(F.when(F.col(f"all_{c}") == 1, "ALL").otherwise(F.col(c)).alias(c) for c in by),
+        sum(F.col(f"all_{c}").cast("int") for c in by).alias("n_spanned"),
+        "n_schools", F.try_divide("scores", "n_scored").alias("mean_composite"), *(name for name, _ in PLAN_TIERS),
+    )
+
+
 def growth_flag_counts(breakdown: DataFrame) -> DataFrame:
     """Per district and year: growth bright spots and achievement without growth."""
     return breakdown.groupBy("district_code", "academic_year").agg(

@@ -14,6 +14,7 @@ from ratingsforge.operators import anomalies as an
 from ratingsforge.operators import equity as eq
 from ratingsforge.operators import intervals as iv
 from ratingsforge.operators import loading as ld
+from ratingsforge.operators import medians as me
 from ratingsforge.operators import peers as pe
 from ratingsforge.operators import quality as qa
 from ratingsforge.operators import reports as rp
@@ -135,6 +136,12 @@ def indicator_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return an.indicator_anomalies(yr.yearly_indicators(_school_years(spark, folder)))
 
 
+def robust_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Composite changes measured against each year's median change."""
+    shared_root(spark)
+    return me.robust_anomalies(_m(spark, folder).scored_changes)
+
+
 # ------------------------------------------------------------- several years
 def _school_years(spark: SparkSession, folder: str) -> DataFrame:
     return ld.school_detail(YearlySheets.from_dir(spark, folder).rows)
@@ -315,6 +322,11 @@ def school_type_summary(spark: SparkSession, folder: str) -> DataFrame:
     return rp.school_type_summary(_m(spark, folder).report_schools)
 
 
+def tier_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Tier counts by district, level and charter status with all subtotals."""
+    return rp.tier_cube(_m(spark, folder).report_schools)
+
+
 # ---------------------------------------------------------------- scoring
 def weighted_composite(spark: SparkSession, folder: str) -> DataFrame:
     return sc.weighted_composite(_m(spark, folder).weighted_parts)
