@@ -123,10 +123,12 @@ def nearest(
     of another length than most take no part. Equal vectors are searched as one, and
     of them only the ``k + 1`` smallest keys can be in a result. The trees are fitted on
     at most ``sample_rows`` vectors; every vector is posted, and where there are more
-    than that, each leaf is split into parts so that a part keeps its size.
+    than that, each leaf is split into parts so that a part keeps its size. Of rows that
+    repeat a key the one with the smallest vector takes part; other columns are ignored.
     """
+    stored = "array<float>" if vectors.schema[vector].dataType.simpleString() == "array<float>" else "array<double>"
     rows = vectors.where(usable(F.col(vector))).select(
-        F.col(key).alias("id"), F.col(vector).cast("array<float>").alias("v"), F.coalesce(is_query, F.lit(False)).alias("asks")
+        F.col(key).alias("id"), F.col(vector).cast(stored).alias("v"), F.coalesce(is_query, F.lit(False)).alias("asks")
     )
     sample = rows.select("v", F.xxhash64("id").alias("h")).orderBy("h").limit(sample_rows).select("v").collect()
     lengths = [len(r.v) for r in sample]
@@ -137,6 +139,7 @@ def nearest(
     rng = np.random.default_rng(11)
     forest = spark.sparkContext.broadcast([grow(points, leaf, rng) for _ in range(trees)])
     parts = -(-rows.count() // sample_rows)
+    rows = rows.groupBy("id").agg(F.min(F.struct("v", "asks")).alias("r")).select("id", "r.*")
 
     @F.pandas_udf("array<int>")
     def leaves(v: pd.Series) -> pd.Series:

@@ -143,6 +143,14 @@ def test_nearest_neighbours_recall_and_distances(spark):
     assert nearest(spark, vectors.limit(0), vectors.vec_id == 0).count() == 0
 
 
+def test_neighbours_of_doubles_repeated_keys_and_clashing_columns(spark):
+    third = 1 / 3  # not a float
+    rows = [(0, [third, 1.0], 5), (1, [third, 1.5], 5), (1, [2 * third, 1.0], 5), (2, [9.0, 9.0], 5), (2, [9.0, 9.0], 5), (3, [2 * third, 1.0], 5)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, rank int")
+    got = [tuple(r) for r in nearest(spark, vectors, vectors.vec_id == 0, k=2).orderBy("rank").collect()]
+    assert got == [(0, 1, 3, third), (0, 2, 1, 0.5)]
+
+
 def test_shards_are_exact_and_uniform(spark, scratch):
     rows = spark.createDataFrame([(i, None if i % 7 else "t", -1) for i in range(1003)], "doc_id long, text string, shard int")
     placed = shuffled_shards(spark, rows, 10)
