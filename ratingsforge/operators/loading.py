@@ -4,11 +4,14 @@ Keys are chosen by source order with ``min_by`` / ``max_by`` inside a
 ``groupBy``: the aggregation is partial (map-side) so a key that holds a large
 share of the rows (the metropolitan district, a heavily copied row) is reduced
 on every map task before it is shuffled, and never lands whole in one task.
+Where many detail rows are reduced, :func:`picked_rows` does that by hashing: Spark sorts
+the rows of an aggregation that holds texts, which would spill the whole sheet.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +44,36 @@ def latest(value: Column, when: Column | None = None) -> Column:
     return F.max_by(value, order if when is None else F.when(when, order))
 
 
+class Pick(NamedTuple):
+    """A row to choose per key: the first or last in source order (where ``when`` holds),
+    with some of its texts and with numbers computed from it."""
+
+    texts: Sequence[str]
+    numbers: Mapping[str, Column] = {}
+    when: Column | None = None
+    last: bool = False
+
+
+def picked_rows(rows: DataFrame, keys: Mapping[str, str], picks: Mapping[str, Pick], source: Sequence[str] = ("SRC_FILE",)) -> DataFrame:
+    """Per key, the chosen rows as structs, null where no row fits.
+
+    Rows with the same key, source and texts are first reduced to row numbers and numbers,
+    which Spark aggregates by hashing; what is left is few rows per key.
+    """
+    texts = list(dict.fromkeys(t for p in picks.values() for t in p.texts))
+    reduced, chosen = [], []
+    for name, p in picks.items():
+        fits = F.lit(True) if p.when is None else p.when
+        at = F.when(fits, F.col("SRC_ROW"))
+        best, best_by = (F.max, F.max_by) if p.last else (F.min, F.min_by)
+        reduced += [best(at).alias(f"{name}_at"), *(best_by(F.when(fits, c), at).alias(f"{name}_{n}") for n, c in p.numbers.items())]
+        fields = [*(F.col(f"text_{t}").alias(t) for t in p.texts), *(F.col(f"{name}_{n}").alias(n) for n in p.numbers)]
+        order = F.when(F.col(f"{name}_at").isNotNull(), F.struct(*source, f"{name}_at"))
+        chosen.append(best_by(F.struct(*fields), order).alias(name))
+    by = [*(F.col(c).alias(n) for n, c in keys.items()), *source, *(F.col(t).alias(f"text_{t}") for t in texts)]
+    return rows.groupBy(*by).agg(*reduced).groupBy(*keys).agg(*chosen)
+
+
 # --------------------------------------------------------------------------
 # Quarantine
 
@@ -81,27 +114,15 @@ def quarantine_rows(detail: DataFrame) -> DataFrame:
 
 def dim_district(school_rows: DataFrame) -> DataFrame:
     """One row per district code; the name of its earliest named school row."""
-    return (
-        school_rows.filter(F.col("DIST_NAME").isNotNull())
-        .groupBy(F.col("DIST_NUMBER").alias("district_code"))
-        .agg(earliest(F.col("DIST_NAME")).alias("district_name"))
-    )
-
+    named = school_rows.filter(F.col("DIST_NAME").isNotNull())
+    first = picked_rows(named, {"district_code": "DIST_NUMBER"}, {"first": Pick(["DIST_NAME"])})
+    return first.select("district_code", F.col("first.DIST_NAME").alias("district_name"))
 
-SCHOOL_ATTRIBUTES = ["school_name", "district_code", "emh_type", "charter_yn", "online_yn", "aec_yn"]
 
-
-def _first_row_attributes() -> Column:
-    return earliest(
-        F.struct(
-            F.col("SCH_NAME").alias("school_name"),
-            F.col("DIST_NUMBER").alias("district_code"),
-            F.col("EMH_TYPE").alias("emh_type"),
-            F.col("CHARTER_YN").alias("charter_yn"),
-            F.col("ONLINE_YN").alias("online_yn"),
-            F.col("AEC_YN").alias("aec_yn"),
-        )
-    )
+SCHOOL_ATTRIBUTES = {
+    "school_name": "SCH_NAME", "district_code": "DIST_NUMBER", "emh_type": "EMH_TYPE",
+    "charter_yn": "CHARTER_YN", "online_yn": "ONLINE_YN", "aec_yn": "AEC_YN",
+}
 
 
 def dim_school(school_rows: DataFrame) -> DataFrame:
@@ -110,7 +131,7 @@ def dim_school(school_rows: DataFrame) -> DataFrame:
 
 
 def dim_school_from_rollup(rollup: DataFrame) -> DataFrame:
-    return rollup.select("school_code", *[F.col(f"first.{c}").alias(c) for c in SCHOOL_ATTRIBUTES])
+    return rollup.select("school_code", *[F.col(f"first.{c}").alias(name) for name, c in SCHOOL_ATTRIBUTES.items()])
 
 
 # --------------------------------------------------------------------------
@@ -199,14 +220,6 @@ def is_pwr() -> Column:
     return (F.col("INDICATOR") == "PWR") & (F.col("SUBCATEGORY") == "4 YEAR")
 
 
-def _indicator_pick_columns() -> list[Column]:
-    return [
-        latest(F.struct("DIST_NUMBER", "PCT_PTS_EARN", "ACH_MEAN_SS", "ACH_PERCENTILE", "ACH_N_VALID"), is_ach()).alias("ach"),
-        latest(F.struct("GRO_MEDIAN_SGP", "GRO_N_VALID"), is_gro()).alias("gro"),
-        latest(F.struct("PWR_GRAD_RATE_4YR", "PWR_GRAD_RATE_5YR", "PWR_RATE", "PWR_DROPOUT_RATE"), is_pwr()).alias("pwr"),
-    ]
-
-
 def indicator_picks(school_rows: DataFrame) -> DataFrame:
     """Per school, its latest ACH and GRO All Students rows and latest PWR
     4 YEAR row (raw cells).
@@ -219,46 +232,68 @@ def indicator_picks(school_rows: DataFrame) -> DataFrame:
     return (
         school_rows.filter(is_ach() | is_gro() | is_pwr())
         .groupBy(F.col("SCH_NUMBER").alias("school_code"))
-        .agg(*_indicator_pick_columns())
+        .agg(
+            latest(F.struct("DIST_NUMBER", "PCT_PTS_EARN", "ACH_MEAN_SS", "ACH_PERCENTILE", "ACH_N_VALID"), is_ach()).alias("ach"),
+            latest(F.struct("GRO_MEDIAN_SGP", "GRO_N_VALID"), is_gro()).alias("gro"),
+            latest(F.struct("PWR_GRAD_RATE_4YR", "PWR_GRAD_RATE_5YR", "PWR_RATE", "PWR_DROPOUT_RATE"), is_pwr()).alias("pwr"),
+        )
     )
 
 
+def _measures(kind: str, row: str = "") -> dict[str, Column]:
+    """The numbers in the cells of an achievement, growth or readiness row."""
+    percents, numbers = {
+        "ach": ({"ach_pct_pts_earned": "PCT_PTS_EARN", "ach_percentile": "ACH_PERCENTILE"}, {"ach_mean_ss": "ACH_MEAN_SS", "ach_n": "ACH_N_VALID"}),
+        "gro": ({}, {"gro_median_sgp": "GRO_MEDIAN_SGP", "gro_n": "GRO_N_VALID"}),
+        "pwr": ({"grad_rate_4yr": "PWR_GRAD_RATE_4YR", "grad_rate_5yr": "PWR_GRAD_RATE_5YR", "pwr_rate": "PWR_RATE",
+                 "dropout_rate": "PWR_DROPOUT_RATE"}, {}),
+    }[kind]
+    return {n: parse_percent(row + c) for n, c in percents.items()} | {n: parse_number(row + c) for n, c in numbers.items()}
+
+
 def school_rollup(school_rows: DataFrame) -> DataFrame:
     """Per school, in one aggregation: the attributes of its earliest row
-    (``first``, the school dimension) and the indicator picks of
-    :func:`indicator_picks` (the fact).
+    (``first``, the school dimension) and the measures of its latest ACH and GRO All
+    Students rows and latest PWR 4 YEAR row (the fact).
 
-    Views that need both read and shuffle the detail rows once; a plan that
+    Views that need both read the detail rows once; a plan that
     needs only one side keeps only its aggregates (unused ones are pruned).
     """
-    return school_rows.groupBy(F.col("SCH_NUMBER").alias("school_code")).agg(
-        _first_row_attributes().alias("first"), *_indicator_pick_columns()
-    )
+    return picked_rows(school_rows, {"school_code": "SCH_NUMBER"}, {
+        "first": Pick(list(SCHOOL_ATTRIBUTES.values())),
+        "ach": Pick(["DIST_NUMBER"], _measures("ach"), is_ach(), last=True),
+        "gro": Pick([], _measures("gro"), is_gro(), last=True),
+        "pwr": Pick([], _measures("pwr"), is_pwr(), last=True),
+    })
 
 
-def indicators_from_picks(picked: DataFrame, keep: Sequence[Column] = ()) -> DataFrame:
-    """Parsed measures of the picked rows (plus the ``keep`` columns); schools
-    without an ACH All Students row are left out. Cells are parsed after the
-    pick, on the kept rows only."""
-    ach_n = parse_number("ach.ACH_N_VALID")
+def _indicators(picked: DataFrame, keep: Sequence[Column], measures: Mapping[str, Column]) -> DataFrame:
+    m = measures
     return picked.filter(F.col("ach").isNotNull()).select(
         "school_code",
         *keep,
         F.col("ach.DIST_NUMBER").alias("district_code"),
-        parse_percent("ach.PCT_PTS_EARN").alias("ach_pct_pts_earned"),
-        parse_number("ach.ACH_MEAN_SS").alias("ach_mean_ss"),
-        parse_percent("ach.ACH_PERCENTILE").alias("ach_percentile"),
-        truncate_count(ach_n).alias("ach_n_valid"),
-        parse_number("gro.GRO_MEDIAN_SGP").alias("gro_median_sgp"),
-        truncate_count(parse_number("gro.GRO_N_VALID")).alias("gro_n_valid"),
-        parse_percent("pwr.PWR_GRAD_RATE_4YR").alias("grad_rate_4yr"),
-        parse_percent("pwr.PWR_GRAD_RATE_5YR").alias("grad_rate_5yr"),
-        parse_percent("pwr.PWR_RATE").alias("pwr_rate"),
-        parse_percent("pwr.PWR_DROPOUT_RATE").alias("dropout_rate"),
-        small_n_flag(ach_n).alias("n_size_flag"),
+        *(m[c].alias(c) for c in ("ach_pct_pts_earned", "ach_mean_ss", "ach_percentile")),
+        truncate_count(m["ach_n"]).alias("ach_n_valid"),
+        m["gro_median_sgp"].alias("gro_median_sgp"),
+        truncate_count(m["gro_n"]).alias("gro_n_valid"),
+        *(m[c].alias(c) for c in ("grad_rate_4yr", "grad_rate_5yr", "pwr_rate", "dropout_rate")),
+        small_n_flag(m["ach_n"]).alias("n_size_flag"),
     )
 
 
+def indicators_from_picks(picked: DataFrame, keep: Sequence[Column] = ()) -> DataFrame:
+    """Parsed measures of the picked rows (plus the ``keep`` columns); schools
+    without an ACH All Students row are left out. Cells are parsed after the
+    pick, on the kept rows only."""
+    return _indicators(picked, keep, {n: c for kind in ("ach", "gro", "pwr") for n, c in _measures(kind, f"{kind}.").items()})
+
+
+def indicators_from_rollup(rollup: DataFrame, keep: Sequence[Column] = ()) -> DataFrame:
+    """The same from :func:`school_rollup`, whose measures are parsed."""
+    return _indicators(rollup, keep, {n: F.col(f"{kind}.{n}") for kind in ("ach", "gro", "pwr") for n in _measures(kind)})
+
+
 def school_indicators(school_rows: DataFrame) -> DataFrame:
     """One row per school that has an ACH All Students row, with the measures
     of its latest ACH and GRO All Students rows and latest PWR 4 YEAR row."""
@@ -314,31 +349,23 @@ def fact_subgroup(school_rows: DataFrame, year: int, subgroups: Sequence[str] =
     rows = school_rows.filter(
         F.col("INDICATOR").isin("ACH", "GRO") & F.col("SUBCATEGORY").isin(*subgroups)
     )
-    picked = rows.groupBy(
-        F.col("SCH_NUMBER").alias("school_code"),
-        F.col("INDICATOR").alias("indicator"),
-        F.col("SUBCATEGORY").alias("subgroup"),
-    ).agg(
-        earliest(
-            F.struct("DIST_NUMBER", "PCT_PTS_EARN", "ACH_MEAN_SS", "ACH_PERCENTILE",
-                     "GRO_MEDIAN_SGP", "ACH_N_VALID", "GRO_N_VALID", "RATING_FINAL")
-        ).alias("r")
-    )
-    ach_n = parse_number("r.ACH_N_VALID")
-    n_valid = F.when(F.col("indicator") == "ACH", ach_n).otherwise(parse_number("r.GRO_N_VALID"))
+    keys = {"school_code": "SCH_NUMBER", "indicator": "INDICATOR", "subgroup": "SUBCATEGORY"}
+    numbers = {
+        "ach_pct_pts": parse_percent("PCT_PTS_EARN"), "ach_mean_ss": parse_number("ACH_MEAN_SS"), "ach_percentile": parse_percent("ACH_PERCENTILE"),
+        "gro_median_sgp": parse_number("GRO_MEDIAN_SGP"), "ach_n": parse_number("ACH_N_VALID"), "gro_n": parse_number("GRO_N_VALID"),
+    }
+    picked = picked_rows(rows, keys, {"r": Pick(["DIST_NUMBER", "RATING_FINAL"], numbers)})
+    n_valid = F.when(F.col("indicator") == "ACH", F.col("r.ach_n")).otherwise(F.col("r.gro_n"))
     return picked.select(
         "school_code",
         F.lit(year).cast("int").alias("academic_year"),
         "indicator",
         "subgroup",
         F.col("r.DIST_NUMBER").alias("district_code"),
-        parse_percent("r.PCT_PTS_EARN").alias("ach_pct_pts"),
-        parse_number("r.ACH_MEAN_SS").alias("ach_mean_ss"),
-        parse_percent("r.ACH_PERCENTILE").alias("ach_percentile"),
-        parse_number("r.GRO_MEDIAN_SGP").alias("gro_median_sgp"),
+        "r.ach_pct_pts", "r.ach_mean_ss", "r.ach_percentile", "r.gro_median_sgp",
         truncate_count(n_valid).alias("n_valid"),
         F.col("r.RATING_FINAL").alias("rating_final"),
-        small_n_flag(ach_n).alias("n_size_flag"),
+        small_n_flag(F.col("r.ach_n")).alias("n_size_flag"),
     )
 
 

@@ -84,8 +84,8 @@ class AccountabilityModel:
     def school_performance_wide(self) -> DataFrame:
         """School indicators with totals and rating, carrying the school's
         dimension attributes from the same per-school aggregation."""
-        attrs = [F.col(f"first.{c}").alias(c) for c in vw.SCHOOL_NAME_COLUMNS]
-        indicators = ld.indicators_from_picks(self.school_rollup, keep=attrs)
+        attrs = [F.col(f"first.{ld.SCHOOL_ATTRIBUTES[c]}").alias(c) for c in vw.SCHOOL_NAME_COLUMNS]
+        indicators = ld.indicators_from_rollup(self.school_rollup, keep=attrs)
         return ld.school_performance_wide(indicators, self.school_totals, self.school_history, self.year)
 
     @cached_property

@@ -57,3 +57,18 @@ def test_district_shuffles_are_reduced_first(spark, data_root, name, capsys):
         finer = any(c in ("school_code", "SCH_NUMBER", "SRC_FILE", "SRC_ROW") for c in cols)
         if district and not finer:
             assert child in REDUCING_NODES, f"{name}: exchange {node} on {cols} above {child}"
+
+
+REDUCED_BY_HASHING = ("dim_school", "school_performance", "fact_subgroup", "equity_gaps")
+
+
+@pytest.mark.parametrize("name", REDUCED_BY_HASHING)
+def test_detail_rows_are_not_sorted(spark, data_root, name, capsys):
+    """The many rows of the detail sheet are reduced without sorting them first."""
+    getattr(queries, name)(spark, f"{data_root}/sf0.001").explain()
+    lines = capsys.readouterr().out.splitlines()
+    scans = [i for i, line in enumerate(lines) if "FileScan" in line and "CHARTER_YN" in line or "FileScan" in line and "SUBCATEGORY" in line]
+    assert scans
+    for i in scans:
+        above = next(line for line in reversed(lines[:i]) if "Aggregate" in line or " Sort " in line)
+        assert "HashAggregate" in above, above
