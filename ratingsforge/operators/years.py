@@ -20,7 +20,7 @@ from ratingsforge.functions.cells import (
 )
 from ratingsforge.functions.tiers import tier_label_coarse
 from ratingsforge.operators.history import DISTRICT_CODE_WIDTH
-from ratingsforge.operators.loading import ALL_STUDENTS, is_ach, is_gro, is_pwr, rejection_reason
+from ratingsforge.operators.loading import ALL_STUDENTS, Pick, is_ach, is_gro, is_pwr, picked_rows, rejection_reason
 from ratingsforge.sources.sheets import source_order
 
 LARGE_GAP = 20
@@ -37,6 +37,10 @@ INDICATOR_SCHEMA = T.StructType(
 )
 
 
+SCHOOL_YEAR = {"school_code": "SCH_NUMBER", "academic_year": "academic_year"}
+SOURCE = ("sheet", "SRC_FILE")
+
+
 def source_order_of_years(when: Column | None = None) -> Column:
     """Sort key of a row among all years' sheets, null where ``when`` doesn't hold."""
     order = F.struct("sheet", "SRC_FILE", "SRC_ROW")
@@ -54,18 +58,16 @@ def rejected_rows(rows: DataFrame) -> DataFrame:
 def yearly_indicators(school_rows: DataFrame) -> DataFrame:
     """Per school and year with an achievement row for all students: the
     measures of its latest achievement, growth and readiness rows."""
-    picked = school_rows.where(is_ach() | is_gro() | is_pwr()).groupBy(F.col("SCH_NUMBER").alias("school_code"), "academic_year").agg(
-        F.max_by(F.struct("DIST_NUMBER", "PCT_PTS_EARN"), source_order_of_years(is_ach())).alias("ach"),
-        F.max_by(F.struct("GRO_MEDIAN_SGP"), source_order_of_years(is_gro())).alias("gro"),
-        F.max_by(F.struct("PWR_GRAD_RATE_4YR", "PWR_DROPOUT_RATE", "PWR_RATE"), source_order_of_years(is_pwr())).alias("pwr"),
-    )
+    rows = school_rows.where(is_ach() | is_gro() | is_pwr())
+    percent = lambda **cells: {name: parse_percent(cell) for name, cell in cells.items()}
+    picked = picked_rows(rows, SCHOOL_YEAR, {
+        "ach": Pick(["DIST_NUMBER"], percent(achievement="PCT_PTS_EARN"), is_ach(), last=True),
+        "gro": Pick([], {"growth": parse_number("GRO_MEDIAN_SGP")}, is_gro(), last=True),
+        "pwr": Pick([], percent(graduation="PWR_GRAD_RATE_4YR", dropout="PWR_DROPOUT_RATE", readiness="PWR_RATE"), is_pwr(), last=True),
+    }, SOURCE)
     return picked.where("ach IS NOT NULL").select(
         "school_code", "academic_year", F.col("ach.DIST_NUMBER").alias("district_code"),
-        parse_percent("ach.PCT_PTS_EARN").alias("achievement"),
-        parse_number("gro.GRO_MEDIAN_SGP").alias("growth"),
-        parse_percent("pwr.PWR_GRAD_RATE_4YR").alias("graduation"),
-        parse_percent("pwr.PWR_DROPOUT_RATE").alias("dropout"),
-        parse_percent("pwr.PWR_RATE").alias("readiness"),
+        "ach.achievement", "gro.growth", "pwr.graduation", "pwr.dropout", "pwr.readiness",
     )
 
 
@@ -84,15 +86,12 @@ def yearly_gaps(school_rows: DataFrame) -> DataFrame:
     all students (``reported``), and how far each group's achievement lies below that."""
     ach = F.col("INDICATOR") == "ACH"
     groups = {"all": ALL_STUDENTS} | GAP_GROUPS
-    first = [
-        F.min_by("PCT_PTS_EARN", source_order_of_years(ach & (F.col("SUBCATEGORY") == group))).alias(name) for name, group in groups.items()
-    ]
-    picked = school_rows.groupBy(F.col("SCH_NUMBER").alias("school_code"), "academic_year").agg(
-        F.coalesce(F.bool_or(ach & (F.col("SUBCATEGORY") == ALL_STUDENTS)), F.lit(False)).alias("reported"), *first
-    )
+    picked = picked_rows(school_rows, SCHOOL_YEAR, {
+        name: Pick([], {"is": parse_percent("PCT_PTS_EARN")}, ach & (F.col("SUBCATEGORY") == group)) for name, group in groups.items()
+    }, SOURCE)
     return picked.select(
-        "school_code", "academic_year", "reported",
-        *((parse_percent("all") - parse_percent(g)).alias(f"ach_gap_{g}") for g in GAP_GROUPS),
+        "school_code", "academic_year", F.col("all").isNotNull().alias("reported"),
+        *((F.col("all.is") - F.col(f"{g}.is")).alias(f"ach_gap_{g}") for g in GAP_GROUPS),
     )
 
 
@@ -110,12 +109,11 @@ def subgroup_gap_trend(gaps: DataFrame) -> DataFrame:
 def school_versions(school_rows: DataFrame) -> DataFrame:
     """The school dimension with history: one row per run of years in which a
     school kept its name, district and charter status."""
+    first = picked_rows(school_rows, SCHOOL_YEAR, {"first": Pick(["SCH_NAME", "DIST_NUMBER", "CHARTER_YN"])}, SOURCE)
     attributes = F.struct(
-        F.col("SCH_NAME").alias("school_name"), F.col("DIST_NUMBER").alias("district_code"), F.col("CHARTER_YN").alias("charter_yn")
-    )
-    yearly = school_rows.groupBy(F.col("SCH_NUMBER").alias("school_code"), "academic_year").agg(
-        F.min_by(attributes, source_order_of_years()).alias("is")
+        F.col("first.SCH_NAME").alias("school_name"), F.col("first.DIST_NUMBER").alias("district_code"), F.col("first.CHARTER_YN").alias("charter_yn")
     )
+    yearly = first.select("school_code", "academic_year", attributes.alias("is"))
     ordered = Window.partitionBy("school_code").orderBy("academic_year")
     changed = (~F.col("is").eqNullSafe(F.lag("is").over(ordered))).cast("int")
     runs = yearly.withColumn("changed", changed).withColumn("version", F.sum("changed").over(ordered).cast("int"))

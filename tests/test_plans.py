@@ -59,7 +59,7 @@ def test_district_shuffles_are_reduced_first(spark, data_root, name, capsys):
             assert child in REDUCING_NODES, f"{name}: exchange {node} on {cols} above {child}"
 
 
-REDUCED_BY_HASHING = ("dim_school", "school_performance", "fact_subgroup", "equity_gaps")
+REDUCED_BY_HASHING = ("dim_school", "school_performance", "fact_subgroup", "equity_gaps", "subgroup_gap_trend", "school_versions")
 
 
 @pytest.mark.parametrize("name", REDUCED_BY_HASHING)
