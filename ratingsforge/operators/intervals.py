@@ -10,7 +10,6 @@ sample travel.
 from __future__ import annotations
 
 import math
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,20 +28,28 @@ _MIXERS = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 def interval(means: np.ndarray) -> tuple[float, float]:
     """The means that cut off ``TAIL`` of the samples at either end."""
-    ordered = np.sort(means)
-    at = int(TAIL * len(ordered))
+    at = int(TAIL * len(means))
+    ordered = np.partition(means, (at, len(means) - 1 - at))
     return float(ordered[at]), float(ordered[-1 - at])
 
 
-def resampled_interval(values: list[float], seed: int) -> tuple[float, float]:
+def list_draws(n: int, seed: int) -> np.ndarray:
+    """How often each of ``n`` values occurs in every sample: one row per sample."""
+    places = np.random.default_rng(seed).integers(0, n, (SAMPLES, n)) + n * np.arange(SAMPLES)[:, None]
+    return np.bincount(places.ravel(), minlength=SAMPLES * n).reshape(SAMPLES, n).astype(float)
+
+
+def interval_of(values: list[float], draws: np.ndarray) -> tuple[float, float]:
     """The interval of the mean of ``values``, which may come in any order."""
     x = np.sort(np.asarray(values, float))
     if x[0] == x[-1]:
         return float(x[0]), float(x[0])
-    rng, n = np.random.default_rng(seed), len(x)
-    # drawing how often each value occurs gives samples of the same values the same mean
-    means = [rng.multinomial(n, np.full(n, 1 / n), min(SAMPLES - at, 500)) @ x / n for at in range(0, SAMPLES, 500)]
-    return interval(np.concatenate(means))
+    # counting how often each value occurs gives samples of the same values the same mean
+    return interval(draws @ x / len(x))
+
+
+def resampled_interval(values: list[float], seed: int) -> tuple[float, float]:
+    return interval_of(values, list_draws(len(values), seed))
 
 
 def occurrences(hashes: np.ndarray) -> np.ndarray:
@@ -51,17 +58,29 @@ def occurrences(hashes: np.ndarray) -> np.ndarray:
     for shift, factor in ((30, _MIXERS[1]), (27, _MIXERS[2])):
         x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
     u = (x >> np.uint64(11)) * 2.0**-53
-    chances = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)])
-    return np.searchsorted(chances, u, side="right")
+    times = np.zeros(u.shape, np.int8)
+    for chance in np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)]):
+        times += u >= chance
+    return times
+
+
+def list_intervals(lists: pd.Series) -> pd.DataFrame:
+    """The interval of each list's mean. Lists of the same length share their draws, which
+    take longer than the means."""
+    found = np.empty((len(lists), 2))
+    for n, places in lists.groupby(lists.map(len)).indices.items():
+        draws = list_draws(n, seed=n)
+        for i in places:
+            found[i] = interval_of(lists.iloc[i], draws)
+    return pd.DataFrame(found, columns=["lower", "upper"])
 
 
 def _small(lists: DataFrame) -> DataFrame:
     @F.pandas_udf("lower double, upper double")
-    def resample(names: pd.Series, values: pd.Series) -> pd.DataFrame:
-        found = [resampled_interval(v, zlib.crc32(name.encode())) for name, v in zip(names, values)]
-        return pd.DataFrame(found, columns=["lower", "upper"])
+    def resample(values: pd.Series) -> pd.DataFrame:
+        return list_intervals(values)
 
-    return lists.select(*GROUP, resample(F.concat_ws("|", *GROUP), "values").alias("i")).select(*GROUP, "i.*")
+    return lists.select(*GROUP, resample("values").alias("i")).select(*GROUP, "i.*")
 
 
 def _large(schools: DataFrame) -> DataFrame:

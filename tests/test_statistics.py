@@ -4,6 +4,7 @@ from collections import defaultdict
 from itertools import product
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from ratingsforge.operators import intervals
@@ -68,6 +69,15 @@ def test_intervals_of_small_lists():
     assert intervals.resampled_interval([0.1] * 7, 1) == (0.1, 0.1)
 
 
+def test_lists_of_one_length_share_their_draws(monkeypatch):
+    drawn = []
+    monkeypatch.setattr(intervals, "list_draws", lambda n, seed, make=intervals.list_draws: drawn.append(n) or make(n, seed))
+    lists = pd.Series([[1.0, 2.0, 4.0], [5.0, 9.0], [8.0, 3.0, 3.0], [7.0, 7.0]])
+    found = intervals.list_intervals(lists)
+    assert sorted(drawn) == [2, 3]
+    assert all(within_limits(values, *limits) for values, limits in zip(lists, found.to_numpy()))
+
+
 def test_intervals_of_all_districts(spark, data_root, monkeypatch):
     folder = f"{data_root}/sf0.01"
     first = {tuple(r)[:3]: tuple(r)[3:] for r in queries.mean_intervals(spark, folder).collect()}
