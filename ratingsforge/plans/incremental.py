@@ -29,6 +29,8 @@ from ratingsforge.plans.storage import shared_root, write_table
 from ratingsforge.sources.sheets import RawSheets
 
 BUCKETS = 8  # a changed school rewrites its bucket; use more for larger tables
+PART_ROWS = 1000  # sheet rows whose digests move together
+OWNERS_SENT = 1_000_000  # changed owners up to which they are sent to the sheets' rows, which then stay where they are
 PLACE = [T.StructField("owner", T.StringType()), T.StructField("delivery", T.LongType()), T.StructField("bucket", T.LongType())]
 
 
@@ -65,32 +67,39 @@ def _bucket(owner: str = "owner") -> Column:
 def _digests(sheets: RawSheets) -> DataFrame:
     """Per owner: digests of its accepted detail rows and of all its other rows,
     and the districts of its accepted rows. Copies of a row and the order of rows make no
-    difference."""
+    difference.
 
-    def rows(sheet: DataFrame, name: str, owner: Column, accepted: Column, district: Column) -> DataFrame:
+    Only hashes of the rows move, and they are reduced by hashing: nothing is sorted. An owner's
+    rows lie near each other in a sheet, so they move by owner and part of the sheet, which
+    keeps them together but no owner in one task.
+    """
+
+    def rows(sheet: DataFrame, number: int, owner: Column, accepted: Column, district: Column) -> DataFrame:
         # hashes skip nulls, so the places of the nulls are hashed, too
         values = [*map(F.col, sheet.columns), F.concat(*(F.col(c).isNull().cast("int").cast("string") for c in sheet.columns))]
         return sheet.select(
-            F.lit(name).alias("sheet"), "SRC_FILE", "SRC_ROW", owner.alias("owner"), accepted.alias("accepted"), district.alias("district"),
-            F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values).alias("b"),
+            F.lit(number).alias("sheet"), F.floor(F.col("SRC_ROW") / PART_ROWS).alias("part"), owner.alias("owner"), accepted.alias("accepted"),
+            F.when(accepted, district).alias("district"), F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values).alias("b"),
         )
 
     no = F.lit(False)
     school_row = rejection_reason().isNull() & (F.col("SCH_NUMBER") != DISTRICT_ROW)
     every = [
-        rows(sheets.detail, "detail", _sheet_owner(), F.coalesce(school_row, no), _district("DIST_NUMBER")),
-        rows(sheets.totals, "totals", _sheet_owner(), no, F.lit(None)),
-        rows(sheets.school_wide, "schools", _school_listing(), no, F.lit(None)),
-        rows(sheets.district_wide, "districts", _district_listing(), no, F.lit(None)),
+        rows(sheets.detail, 0, _sheet_owner(), F.coalesce(school_row, no), _district("DIST_NUMBER")),
+        rows(sheets.totals, 1, _sheet_owner(), no, F.lit(None)),
+        rows(sheets.school_wide, 2, _school_listing(), no, F.lit(None)),
+        rows(sheets.district_wide, 3, _district_listing(), no, F.lit(None)),
     ]
-    distinct = functools.reduce(DataFrame.union, every).dropDuplicates(["sheet", "SRC_FILE", "SRC_ROW"])
+    distinct = functools.reduce(DataFrame.union, every).repartition("owner", "part").distinct()
+    places = distinct.groupBy("owner", "accepted", "district").agg(F.count("*").alias("n"), F.bit_xor("a").alias("a"), F.bit_xor("b").alias("b"))
     accepted = F.col("accepted")
 
     def digest(when: Column) -> Column:
-        return F.struct(F.count_if(when).alias("n"), F.bit_xor(F.when(when, F.col("a"))).alias("a"), F.bit_xor(F.when(when, F.col("b"))).alias("b"))
+        n = F.coalesce(F.sum(F.when(when, F.col("n"))), F.lit(0))
+        return F.struct(n.alias("n"), F.bit_xor(F.when(when, F.col("a"))).alias("a"), F.bit_xor(F.when(when, F.col("b"))).alias("b"))
 
-    return distinct.groupBy("owner").agg(
-        digest(accepted).alias("accepted"), digest(~accepted).alias("other"), F.collect_set(F.when(accepted, F.col("district"))).alias("districts")
+    return places.groupBy("owner").agg(
+        digest(accepted).alias("accepted"), digest(~accepted).alias("other"), F.collect_set("district").alias("districts")
     )
 
 
@@ -110,6 +119,13 @@ def _changes(now: DataFrame, before: DataFrame) -> DataFrame:
     )
 
 
+def _owners(changed: DataFrame) -> DataFrame:
+    """The changed owners and their districts. Unless they are very many, joins send them to
+    the rows of the other side instead of moving whole sheets."""
+    owners = changed.select("owner").union(changed.select(F.explode("districts"))).distinct().checkpoint()
+    return F.broadcast(owners) if owners.count() <= OWNERS_SENT else owners
+
+
 # ---------------------------------------------------------------------------
 # What is stored
 
@@ -187,7 +203,7 @@ def deliver(spark: SparkSession, sheets: RawSheets, out_dir: str) -> DataFrame:
     changed = _changes(now, before).checkpoint()
     if changed.isEmpty() and current:
         return changed
-    owners = changed.select("owner").union(changed.select(F.explode("districts"))).distinct().checkpoint() if current else None
+    owners = _owners(changed) if current else None
     buckets = [r["bucket"] for r in owners.select(_bucket()).distinct().collect()] if current else list(range(BUCKETS))
     delivery = last + 1
     years = dict(STAR_TABLES)

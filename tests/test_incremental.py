@@ -58,3 +58,20 @@ def test_deliveries(spark, data_root, scratch, monkeypatch):
     changed = deliver(spark, later, out)
     assert differences(spark, later, out) == {}
     assert {r.owner for r in changed.where("accepted").collect()} == {f"school {s}" for s in gone}
+
+
+def test_sheets_are_neither_sorted_nor_moved(spark, data_root, capsys):
+    """Digests are reduced by hashing, and the rows of changed owners are found where they lie."""
+    sheets = RawSheets.from_dir(spark, f"{data_root}/sf0.001")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the tables were large
+    try:
+        digests = incremental._digests(sheets)
+        digests.explain()
+        changed = digests.select("owner", "districts").limit(5)
+        incremental._tables(sheets, incremental._owners(changed))["quarantine"].explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plans = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plans
+    assert "SortAggregate" not in plans and "SortMergeJoin" not in plans
